@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.session import checkpoint_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -24,27 +26,38 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 
 def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index",
-                   total: str | None = None, partitions: int | None = None) -> DataFrame:
+                   total: str | None = None, partitions: int | None = None,
+                   materialize: bool = False) -> DataFrame:
     """Add the 0-based position of each row in ``order`` (and optionally the row count).
 
-    The rows are range-partitioned and sorted, each partition counts its rows,
-    and the running sum of those counts (one row per partition, broadcast)
-    shifts the local positions.  No step sees more than one partition of rows.
-    Ties in ``order`` are placed arbitrarily but consistently.
+    The rows are range-partitioned; each partition counts its rows, and the
+    running sum of those counts (one row per partition, broadcast) shifts the
+    positions within the sorted partitions.  No step sees more than one
+    partition of rows.  Ties in ``order`` are placed arbitrarily but
+    consistently.
+
+    Counting and numbering read the partitioned rows twice, so the partitioning
+    must come out the same both times.  That holds for a file scan; for an input
+    whose row order may change between evaluations (a streaming micro-batch,
+    say) pass ``materialize=True`` to checkpoint the partitioned rows reliably
+    first.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_ri_rid", F.monotonically_increasing_id()))
-    ordered = (ordered.withColumn("_ri_part", F.shiftright(F.col("_ri_rid"), _POSITION_BITS))
-               .withColumn("_ri_pos", F.col("_ri_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    counts = ordered.groupBy("_ri_part").agg(F.count(F.lit(1)).alias("_ri_n"))
+    parted = df.repartitionByRange(n, *order)
+    if materialize:
+        checkpoint_dir(spark)
+        parted = parted.checkpoint()
+    counts = parted.groupBy(F.spark_partition_id().alias("_ri_part")).agg(F.count(F.lit(1)).alias("_ri_n"))
     before = Window.orderBy("_ri_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_ri_part",
         F.coalesce(F.sum("_ri_n").over(before), F.lit(0)).alias("_ri_offset"),
         F.sum("_ri_n").over(Window.partitionBy()).alias("_ri_total"),
     )
+    ordered = parted.sortWithinPartitions(*order).withColumn("_ri_rid", F.monotonically_increasing_id())
+    ordered = (ordered.withColumn("_ri_part", F.shiftright(F.col("_ri_rid"), _POSITION_BITS).cast("int"))
+               .withColumn("_ri_pos", F.col("_ri_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
     out = ordered.join(F.broadcast(offsets), "_ri_part").withColumn(name, F.col("_ri_offset") + F.col("_ri_pos"))
     if total:
         out = out.withColumn(total, F.col("_ri_total"))

@@ -227,3 +227,37 @@ walk(source, vertex_id, distance) AS (
 )
 SELECT source, vertex_id, CAST(min(distance) AS INTEGER) AS distance FROM walk GROUP BY source, vertex_id
 """
+
+
+def _separation_sql(pairs: str) -> str:
+    """Distances and arrivals for the (source, target) rows of ``pairs`` (over CTE ``ids``)."""
+    return f"""
+WITH RECURSIVE e_rows AS ({_EDGES_SQL}),
+e AS (SELECT DISTINCT src, dst FROM e_rows WHERE dst IS NOT NULL),
+deg AS (SELECT src AS vertex_id, count(dst) AS degree FROM e_rows GROUP BY src),
+ids AS (SELECT vertex_id, row_number() OVER (ORDER BY degree DESC, vertex_id) AS pos FROM deg QUALIFY pos <= 20),
+pairs AS ({pairs}),
+v AS (SELECT src AS id FROM e_rows UNION SELECT dst FROM e),
+walk(source, vertex_id, distance) AS (
+  SELECT DISTINCT source, source, 0 FROM pairs WHERE source IN (SELECT id FROM v)
+  UNION
+  SELECT w.source, e.dst, w.distance + 1 FROM walk w JOIN e ON e.src = w.vertex_id WHERE w.distance < 10
+),
+d AS (SELECT source, vertex_id, min(distance) AS distance FROM walk GROUP BY ALL),
+pd AS (SELECT p.source, p.target, CASE WHEN p.source = p.target THEN 0 ELSE d.distance END AS distance
+       FROM pairs p LEFT JOIN d ON d.source = p.source AND d.vertex_id = p.target),
+arr AS (SELECT pd.source, pd.target, count(*) AS arrivals
+        FROM pd JOIN e_rows r ON r.dst = pd.target
+        JOIN d ON d.source = pd.source AND d.vertex_id = r.src AND d.distance = pd.distance - 1
+        WHERE pd.distance > 0 GROUP BY ALL)
+SELECT pd.source, pd.target, CAST(pd.distance AS INTEGER) AS distance,
+       CAST(coalesce(arr.arrivals, 0) AS BIGINT) AS arrivals
+FROM pd LEFT JOIN arr ON arr.source = pd.source AND arr.target = pd.target
+"""
+
+
+DEGREES_OF_SEPARATION_SQL = _separation_sql(
+    "SELECT a.vertex_id AS source, b.vertex_id AS target FROM ids a, ids b WHERE a.pos = 1 AND b.pos = 20")
+
+PAIRWISE_SEPARATION_SQL = _separation_sql(
+    "SELECT j.vertex_id AS source, i.vertex_id AS target FROM ids i JOIN ids j ON i.pos < j.pos")

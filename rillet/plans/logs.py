@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.ranking import top_k_per_group
-from rillet.sources.ingest import ingest_access_logs
+from rillet.sources.ingest import INGEST_ACCESS_LOGS_SQL, ingest_access_logs
 from rillet.sources.tables import read_table
 
 
@@ -53,3 +53,32 @@ def run_host_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_endpoints_per_window(spark: SparkSession, root: str) -> DataFrame:
     return top_endpoints_per_window(clean_log(spark, root))
+
+
+def window_counts_sql(rows: str, slide_s: int, size_s: int) -> str:
+    k = size_s // slide_s
+    return f"""
+SELECT to_timestamp(b - j * {slide_s}) AS window_start, to_timestamp(b - j * {slide_s} + {size_s}) AS window_end,
+       endpoint, count(*) AS n
+FROM (SELECT endpoint, floor(epoch(event_time) / {slide_s}) * {slide_s} AS b FROM ({rows})
+      WHERE event_time IS NOT NULL AND endpoint IS NOT NULL) r, range(0, {k}) w(j)
+GROUP BY ALL
+"""
+
+
+ENDPOINT_STATUS_COUNTS_SQL = f"""
+SELECT endpoint, status, count(*) AS n FROM ({INGEST_ACCESS_LOGS_SQL}) GROUP BY endpoint, status
+"""
+
+HOST_TRAFFIC_SQL = f"""
+SELECT host, count(*) AS requests, CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes,
+       count(DISTINCT endpoint) AS endpoints, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM ({INGEST_ACCESS_LOGS_SQL}) GROUP BY host
+"""
+
+TOP_ENDPOINTS_PER_WINDOW_SQL = f"""
+SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, endpoint, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, endpoint) AS rank
+  FROM ({window_counts_sql(INGEST_ACCESS_LOGS_SQL, 3600, 10800)})
+) WHERE rank <= 5
+"""

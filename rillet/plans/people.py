@@ -93,3 +93,5 @@ TEEN_PEOPLE_SQL = "SELECT person_id, name, age, friends FROM people WHERE age BE
 PEOPLE_UNDER_21_SQL = "SELECT name, age FROM people WHERE age < 21"
 
 PEOPLE_AGE_IN_TEN_YEARS_SQL = "SELECT name, CAST(age + 10 AS INTEGER) AS age_plus_10 FROM people"
+
+PEOPLE_PREVIEW_SQL = "SELECT person_id, name, age, friends FROM people ORDER BY person_id LIMIT 20"

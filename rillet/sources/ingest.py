@@ -174,3 +174,56 @@ def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def run_parse_adjacency_edges(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, "edges", parse_adjacency(read_table(spark, root, "graph_lines")))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------
+
+INGEST_RATINGS_SQL = """
+SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5 AND rated_at IS NOT NULL
+"""
+
+INGEST_PEOPLE_SQL = "SELECT DISTINCT person_id, name, age, friends FROM people WHERE person_id IS NOT NULL"
+
+INGEST_PURCHASES_SQL = """
+SELECT customer_id, order_id,
+       CAST(round(CAST(CAST(amount AS DOUBLE) AS DECIMAL(38,18)), 2) AS DECIMAL(12,2)) AS amount
+FROM purchases WHERE amount IS NOT NULL
+"""
+
+INGEST_WEATHER_READINGS_SQL = """
+SELECT DISTINCT station_id, CAST(try_strptime(CAST(obs_date AS VARCHAR), '%Y%m%d') AS DATE) AS obs_date,
+       kind, value, m_flag, q_flag, s_flag, obs_time
+FROM readings
+WHERE kind IN ('TMAX', 'TMIN', 'PRCP', 'SNOW') AND value IS NOT NULL
+  AND strftime(try_strptime(CAST(obs_date AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(obs_date AS VARCHAR)
+"""
+
+# Every access_log row with its parsed fields (null when the line does not parse).
+PARSED_ACCESS_LOG_SQL = r"""
+WITH g AS (
+  SELECT source_file, received_at, line,
+         regexp_matches(line, '(?s)^(\S+) (\S+) (\S+) \[(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\] "(\S+) (\S+)(?: (\S+))?" (\d{3}) (\d+|-)(?: .*)?$') AS m,
+         regexp_extract(line, '(?s)^(\S+) (\S+) (\S+) \[(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\] "(\S+) (\S+)(?: (\S+))?" (\d{3}) (\d+|-)(?: .*)?$',
+                        ['host', 'ident', 'usr', 'ts', 'off', 'method', 'endpoint', 'protocol', 'status', 'size']) AS f
+  FROM access_log
+), t AS (
+  SELECT *, CAST(try_strptime(f.ts || ' ' || f.off, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMPTZ) AS et FROM g
+), ok AS (
+  SELECT *, m AND et IS NOT NULL AND (f.size = '-' OR TRY_CAST(f.size AS BIGINT) IS NOT NULL) AS parsed FROM t
+)
+SELECT CASE WHEN parsed THEN f.host END AS host,
+       CASE WHEN parsed THEN et END AS event_time,
+       CASE WHEN parsed THEN f.method END AS method,
+       CASE WHEN parsed THEN f.endpoint END AS endpoint,
+       CASE WHEN parsed THEN nullif(f.protocol, '') END AS protocol,
+       CASE WHEN parsed THEN TRY_CAST(f.status AS INTEGER) END AS status,
+       CASE WHEN parsed AND f.size <> '-' THEN TRY_CAST(f.size AS BIGINT) END AS content_size,
+       received_at, source_file, line
+FROM ok
+"""
+
+INGEST_ACCESS_LOGS_SQL = f"""
+SELECT DISTINCT host, event_time, method, endpoint, protocol, status, content_size, received_at, source_file
+FROM (SELECT DISTINCT ON (source_file, received_at, line) * FROM ({PARSED_ACCESS_LOG_SQL}) WHERE event_time IS NOT NULL)
+"""

@@ -129,3 +129,18 @@ def run_readings_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     from rillet.session import workspace
     path = write_readings_csv(_read(spark, root, "readings"), workspace(spark, "readings_csv"), "overwrite")
     return read_readings_csv(spark, path)
+
+
+# ---- reference SQL (DuckDB): each round trip returns its input, projected ----------
+
+RATINGS_DELIMITED_ROUNDTRIP_SQL = """
+SELECT user_id, movie_id, rating, CAST(epoch_us(rated_at) // 1000000 AS BIGINT) AS seconds FROM ratings
+"""
+
+MOVIE_TITLES_LATIN1_ROUNDTRIP_SQL = r"""
+SELECT movie_id, title FROM movies WHERE NOT regexp_matches(title, '[|\r\n]|[^\x00-\xFF]')
+"""
+
+PEOPLE_CSV_HEADER_ROUNDTRIP_SQL = "SELECT person_id, name, age, friends FROM people"
+
+READINGS_CSV_ROUNDTRIP_SQL = "SELECT station_id, obs_date, kind, value FROM readings"

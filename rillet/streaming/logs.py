@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.logs import PARSED_FIELDS
 from rillet.operators.ranking import with_row_index
+from rillet.plans.logs import window_counts_sql
 from rillet.session import workspace
-from rillet.sources.ingest import parse_access_log
+from rillet.sources.ingest import PARSED_ACCESS_LOG_SQL, parse_access_log
 from rillet.sources.tables import ACCESS_LOG_SCHEMA
 
 STREAM_COLUMNS = [*PARSED_FIELDS, "received_at", "line"]
@@ -76,7 +77,7 @@ def latest_epoch(spark: SparkSession, path: str) -> DataFrame:
 def rank_windows(batch: DataFrame) -> DataFrame:
     """All windows ranked together by n desc, window_start, endpoint, without a one-task sort."""
     order = [F.desc("n"), F.asc("window_start"), F.asc("endpoint")]
-    ranked = with_row_index(batch, order, "_i")
+    ranked = with_row_index(batch, order, "_i", materialize=True)
     return ranked.select((F.col("_i") + 1).alias("rank"), "window_start", "window_end", "endpoint", "n")
 
 
@@ -154,3 +155,20 @@ def run_stream_endpoint_windows_watermarked(spark: SparkSession, root: str, dela
              .trigger(availableNow=True).start())
     run_to_end(query)
     return spark.read.parquet(sink).select("window_start", "window_end", "endpoint", "n")
+
+
+# ---- reference SQL (DuckDB) over the table read at once ------------------------------
+
+STREAM_ACCESS_LOG_PARSE_SQL = f"""
+SELECT host, event_time, method, endpoint, protocol, status, content_size, received_at, line
+FROM ({PARSED_ACCESS_LOG_SQL})
+"""
+
+STREAM_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({PARSED_ACCESS_LOG_SQL}) GROUP BY status"
+
+STREAM_ENDPOINT_WINDOWS_SQL = window_counts_sql(PARSED_ACCESS_LOG_SQL, 10, 30)
+
+STREAM_TOP_ENDPOINTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY n DESC, window_start, endpoint) AS rank, window_start, window_end, endpoint, n
+FROM ({STREAM_ENDPOINT_WINDOWS_SQL})
+"""
