@@ -9,6 +9,7 @@ same content, so nothing is deleted and nothing is counted twice.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,32 +103,36 @@ def start_complete(result: DataFrame, name: str, sink: str, checkpoint: str, tra
 
 # ---- jobs ---------------------------------------------------------------------------
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    return workspace(spark, "streams", name, "table"), workspace(spark, "streams", name, "checkpoint")
+def _paths(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Sink and checkpoint of a stream job over ``root``; a second run over the same
+    folder resumes from the checkpoint instead of starting again."""
+    source = hashlib.sha1(root.encode()).hexdigest()[:16]
+    return (workspace(spark, "streams", name, source, "table"),
+            workspace(spark, "streams", name, source, "checkpoint"))
 
 
 def run_stream_access_log_parse(spark: SparkSession, root: str) -> DataFrame:
-    sink, ckpt = _paths(spark, "access_log_parsed")
+    sink, ckpt = _paths(spark, "access_log_parsed", root)
     run_to_end(start_parse_sink(log_stream(spark, root), sink, ckpt))
     return spark.read.parquet(sink).select(*STREAM_COLUMNS)
 
 
 def run_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    sink, ckpt = _paths(spark, "status_counts")
+    sink, ckpt = _paths(spark, "status_counts", root)
     result = status_counts(parsed_stream(log_stream(spark, root)))
     run_to_end(start_complete(result, "status_counts", sink, ckpt))
     return latest_epoch(spark, sink)
 
 
 def run_stream_endpoint_windows(spark: SparkSession, root: str) -> DataFrame:
-    sink, ckpt = _paths(spark, "endpoint_windows")
+    sink, ckpt = _paths(spark, "endpoint_windows", root)
     result = windowed_counts(parsed_stream(log_stream(spark, root)))
     run_to_end(start_complete(result, "endpoint_windows", sink, ckpt))
     return latest_epoch(spark, sink)
 
 
 def run_stream_top_endpoints(spark: SparkSession, root: str) -> DataFrame:
-    sink, ckpt = _paths(spark, "top_endpoints")
+    sink, ckpt = _paths(spark, "top_endpoints", root)
     counts = windowed_counts(parsed_stream(log_stream(spark, root)))
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
     run_to_end(start_complete(ordered, "top_endpoints", sink, ckpt, rank_windows))
@@ -136,7 +141,7 @@ def run_stream_top_endpoints(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str) -> DataFrame:
     """Windows over the time each row is processed, not the time in the line."""
-    sink, ckpt = _paths(spark, "top_endpoints_ingest_time")
+    sink, ckpt = _paths(spark, "top_endpoints_ingest_time", root)
     stamped = parsed_stream(log_stream(spark, root)).withColumn("ingested_at", F.current_timestamp())
     counts = windowed_counts(stamped, "ingested_at")
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
@@ -147,7 +152,7 @@ def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str) -> Data
 def run_stream_endpoint_windows_watermarked(spark: SparkSession, root: str, delay: str = "10 minutes",
                                             size: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
     """Append finished windows; rows later than ``delay`` behind the newest event are dropped."""
-    sink, ckpt = _paths(spark, "endpoint_windows_watermarked")
+    sink, ckpt = _paths(spark, "endpoint_windows_watermarked", root)
     parsed = parsed_stream(log_stream(spark, root)).withWatermark("event_time", delay)
     result = windowed_counts(parsed, "event_time", size, slide)
     query = (result.writeStream.format("parquet").outputMode("append")
