@@ -28,13 +28,16 @@ PARSED_FIELDS = ["host", "event_time", "method", "endpoint", "protocol", "status
 def parse_access_line(line: str | Column) -> Column:
     """Struct of the parsed request fields, or null when the line does not parse.
 
-    One match decides whether the line parses and one rewrite extracts all
-    fields, instead of one regular-expression pass per field.  A line parses
-    when the whole line matches, the stamp is a real time and the size fits a
-    long.
+    A single rewrite both matches the line and extracts every field, instead
+    of one regular-expression pass per field.  A matching line always becomes
+    a strictly shorter record (its ident, user, brackets and quotes are
+    dropped), so "the record differs from the line" means "the line matched".
+    A line parses when the whole line matches, the stamp is a real time and
+    the size fits a long.
     """
     line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(F.regexp_replace(line, ACCESS_LINE_PATTERN, _RECORD), " ")
+    record = F.regexp_replace(line, ACCESS_LINE_PATTERN, _RECORD)
+    parts = F.split(record, " ")
     event_time = F.try_to_timestamp(
         F.concat_ws(" ", F.get(parts, 1), F.get(parts, 2)), F.lit("dd/MMM/yyyy:HH:mm:ss Z")
     )
@@ -49,5 +52,15 @@ def parse_access_line(line: str | Column) -> Column:
         F.get(parts, 6).try_cast("int").alias("status"),
         size.alias("content_size"),
     )
-    ok = line.rlike(ACCESS_LINE_PATTERN) & event_time.isNotNull() & ((size_text == "-") | size.isNotNull())
+    ok = (record != line) & event_time.isNotNull() & ((size_text == "-") | size.isNotNull())
     return F.when(ok, fields)
+
+
+def parsed_only(line: str | Column) -> Column:
+    """Generator of the parsed fields: one row for a parsable line, none otherwise.
+
+    Use as ``select(..., parsed_only("line"))``.  Unlike a filter on the parsed
+    struct, which the optimizer would evaluate once in the filter and again in
+    the projection, a generator parses each line exactly once.
+    """
+    return F.inline(F.array_compact(F.array(parse_access_line(line))))

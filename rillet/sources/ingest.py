@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.adjacency import adjacency_tokens, all_integer_tokens
-from rillet.functions.logs import PARSED_FIELDS, parse_access_line
+from rillet.functions.logs import PARSED_FIELDS, parse_access_line, parsed_only
 from rillet.functions.numeric import to_cents
 from rillet.session import workspace
 from rillet.sources.files import write_parquet
@@ -110,12 +110,16 @@ def parse_access_log(raw: DataFrame) -> DataFrame:
 
 
 def ingest_access_logs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed requests, one per distinct delivery (source_file, received_at, line)."""
-    parsed = parse_access_log(raw)
-    ok = F.col("event_time").isNotNull()
-    clean = (parsed.where(ok).dropDuplicates(["source_file", "received_at", "line"])
+    """Parsed requests, one per distinct delivery (source_file, received_at, line).
+
+    A delivery is the whole raw row, so repeats are dropped on the raw columns
+    with a keys-only hash aggregate before any parsing; unparsable rows go to
+    the quarantine as delivered.
+    """
+    deliveries = raw.select("source_file", "received_at", "line").distinct()
+    clean = (deliveries.select("received_at", "source_file", parsed_only("line"))
              .select(*PARSED_FIELDS, "received_at", "source_file"))
-    quarantine = parsed.where(~ok).select("source_file", "received_at", "line")
+    quarantine = raw.where(parse_access_line("line").isNull()).select("source_file", "received_at", "line")
     return clean, quarantine
 
 
