@@ -64,14 +64,19 @@ def linear_predictions(points: DataFrame, seed: int = 42) -> tuple[DataFrame, Da
     return pred, train.select("point_id", "label")
 
 
+def fit_tree(train: DataFrame, label: str = "price_per_area", seed: int = 42):
+    """Regression tree: variance impurity, depth 5, 32 bins, one row per leaf at least."""
+    tree = DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=5, maxBins=32,
+                                 minInstancesPerNode=1, minInfoGain=0.0, impurity="variance", seed=seed)
+    return tree.fit(train)
+
+
 def tree_predictions(deals: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """(test predictions, train rows) of a regression tree; a deal's rows share a side."""
     data = train_test_split(deal_features(deals), "deal_id", (0.5, 0.5), seed)
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
-    tree = DecisionTreeRegressor(featuresCol="features", labelCol="price_per_area", maxDepth=5, maxBins=32,
-                                 minInstancesPerNode=1, minInfoGain=0.0, impurity="variance", seed=seed)
-    model = tree.fit(train)
+    model = fit_tree(train, seed=seed)
     pred = model.transform(test).select("deal_id", "price_per_area", "prediction")
     return pred, train.select("deal_id", F.col("price_per_area").alias("label"))
 
