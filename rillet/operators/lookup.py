@@ -1,10 +1,12 @@
-"""Attach labels from a dimension table."""
+"""Attach labels from a dimension table, and joins whose broadcast is checked by size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.session import checkpoint_dir
+
 
 def attach_labels(df: DataFrame, dim: DataFrame, key: str, labels: list[str], bounded: bool = False) -> DataFrame:
     """Left-join ``labels`` of ``dim`` onto ``df`` by ``key``; unknown keys get nulls.
@@ -28,3 +30,19 @@ def rows_for_keys(dim: DataFrame, key: str, ids) -> DataFrame:
         wanted = F.broadcast(ids.select(F.col(ids.columns[0]).alias(key)).distinct())
         return dim.join(wanted, key, "left_semi")
     return dim.where(F.col(key).isin(list(dict.fromkeys(ids))))
+
+
+def join_checked(df: DataFrame, side: DataFrame, on, how: str = "inner",
+                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Join ``side`` onto ``df``, broadcasting ``side`` only when it has at most
+    ``max_broadcast_rows`` rows.
+
+    ``side`` is first written to the session's reliable checkpoint folder, so
+    counting it and joining it do not compute it twice.  Above the bound the
+    join is left to the planner (a shuffle join, with adaptive skew splitting),
+    so a side that grows with the data is never shipped to every executor.
+    """
+    checkpoint_dir(side.sparkSession)
+    side = side.checkpoint()
+    small = side.count() <= max_broadcast_rows
+    return df.join(F.broadcast(side) if small else side, on, how)
