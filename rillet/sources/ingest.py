@@ -123,6 +123,30 @@ def ingest_access_logs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def triage_access_log(raw: DataFrame) -> DataFrame:
+    """Every raw row parsed once and marked ``parsed`` or ``quarantine`` in ``outcome``.
+
+    Repeated deliveries (same source_file, received_at and line) collapse to
+    one parsed row.  A line that does not parse keeps every delivered copy,
+    with its raw text in ``line``; parsed rows carry no raw line.  Parsing runs
+    after the de-duplicating aggregate, in one projection, so each distinct
+    line is matched once.  ``event_date`` is the UTC date of the event.
+    """
+    deliveries = raw.groupBy("source_file", "received_at", "line").agg(F.count(F.lit(1)).alias("_copies"))
+    parsed = deliveries.select("source_file", "received_at", "line", "_copies",
+                               parse_access_line("line").alias("_p"))
+    bad = F.col("_p").isNull()
+    copies = F.when(bad, F.sequence(F.lit(1), F.col("_copies"))).otherwise(F.array(F.lit(1)))
+    return parsed.select(
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("parsed")).alias("outcome"),
+        *[F.col(f"_p.{f}").alias(f) for f in PARSED_FIELDS],
+        "received_at", "source_file",
+        F.when(bad, F.col("line")).alias("line"),
+        F.to_date(F.col("_p.event_time")).alias("event_date"),
+        F.explode(copies).alias("_copy"),
+    ).drop("_copy")
+
+
 # ---- adjacency lines ----------------------------------------------------------------
 
 def parse_adjacency(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -169,11 +193,18 @@ def run_ingest_weather_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Write the log table partitioned by event date; return it without that column."""
-    clean, quarantine = ingest_access_logs(read_table(spark, root, "access_log"))
-    dated = clean.withColumn("event_date", F.to_date("event_time"))
-    out = _run(spark, "access_log", (dated, quarantine), ["event_date"])
-    return out.select(*PARSED_FIELDS, "received_at", "source_file")
+    """Write the log table and its quarantine in one pass; return the clean requests.
+
+    The table is partitioned by outcome and event date: ``outcome=parsed``
+    holds one row per distinct delivery that parses, ``outcome=quarantine``
+    every row that does not, with its raw line.  A rebalance by the partition
+    columns lets adaptive execution size the files of each date, instead of
+    every task writing a small file for every date it saw.
+    """
+    triaged = triage_access_log(read_table(spark, root, "access_log")).hint("rebalance", "outcome", "event_date")
+    path = write_parquet(triaged, workspace(spark, "access_log"), ["outcome", "event_date"], mode="overwrite")
+    table = spark.read.parquet(path)
+    return table.where(F.col("outcome") == "parsed").select(*PARSED_FIELDS, "received_at", "source_file")
 
 
 def run_parse_adjacency_edges(spark: SparkSession, root: str) -> DataFrame:
