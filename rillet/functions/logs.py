@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # English three-letter month names, as they appear in log time stamps.
@@ -56,11 +56,16 @@ def parse_access_line(line: str | Column) -> Column:
     return F.when(ok, fields)
 
 
-def parsed_only(line: str | Column) -> Column:
-    """Generator of the parsed fields: one row for a parsable line, none otherwise.
+def with_parsed_line(df: DataFrame, line: str = "line", name: str = "_p") -> DataFrame:
+    """``df`` with the parsed struct of ``line`` as column ``name`` (null when the line
+    does not parse), computed once per row.
 
-    Use as ``select(..., parsed_only("line"))``.  Unlike a filter on the parsed
-    struct, which the optimizer would evaluate once in the filter and again in
-    the projection, a generator parses each line exactly once.
+    The struct is built in a projection, where Spark evaluates the shared
+    regular-expression rewrite once for all fields.  It is then passed through
+    a one-element generator: the optimizer treats a generator's output as a new
+    column, so a later filter on the parsed fields stays above it instead of
+    being pushed down as a fresh copy of the whole parse.
     """
-    return F.inline(F.array_compact(F.array(parse_access_line(line))))
+    staged = f"{name}_staged"
+    return (df.select("*", parse_access_line(line).alias(staged))
+            .select("*", F.explode(F.array(F.col(staged))).alias(name)).drop(staged))

@@ -21,8 +21,12 @@ def _col(c: str | Column) -> Column:
 
 
 def split_tokens(text: str | Column, separator: str) -> Column:
-    """Array of the non-empty pieces of ``text`` between runs of ``separator``."""
-    return F.filter(F.split(_col(text), separator), lambda t: t != F.lit(""))
+    """Array of the non-empty pieces of ``text`` between runs of ``separator``.
+
+    ``array_remove`` (not a lambda filter) keeps the expression inside
+    generated code; a split never yields null pieces.
+    """
+    return F.array_remove(F.split(_col(text), separator), "")
 
 
 def whitespace_tokens(text: str | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.adjacency import adjacency_tokens, all_integer_tokens
-from rillet.functions.logs import PARSED_FIELDS, parse_access_line, parsed_only
+from rillet.functions.logs import PARSED_FIELDS, parse_access_line, with_parsed_line
 from rillet.functions.numeric import to_cents
 from rillet.session import workspace
 from rillet.sources.files import write_parquet
@@ -104,7 +104,7 @@ def ingest_weather_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_access_log(raw: DataFrame) -> DataFrame:
     """Every row with its parsed fields; unparsable lines keep nulls."""
-    parsed = raw.withColumn("_p", parse_access_line("line"))
+    parsed = with_parsed_line(raw, "line", "_p")
     return parsed.select(*[F.col(f"_p.{f}").alias(f) for f in PARSED_FIELDS],
                          "received_at", "source_file", "line")
 
@@ -117,9 +117,10 @@ def ingest_access_logs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     the quarantine as delivered.
     """
     deliveries = raw.select("source_file", "received_at", "line").distinct()
-    clean = (deliveries.select("received_at", "source_file", parsed_only("line"))
-             .select(*PARSED_FIELDS, "received_at", "source_file"))
-    quarantine = raw.where(parse_access_line("line").isNull()).select("source_file", "received_at", "line")
+    clean = (with_parsed_line(deliveries, "line", "_p").where(F.col("_p").isNotNull())
+             .select(*[F.col(f"_p.{f}").alias(f) for f in PARSED_FIELDS], "received_at", "source_file"))
+    quarantine = (with_parsed_line(raw, "line", "_p").where(F.col("_p").isNull())
+                  .select("source_file", "received_at", "line"))
     return clean, quarantine
 
 
