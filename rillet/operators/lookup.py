@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.session import checkpoint_dir
-
 
 def attach_labels(df: DataFrame, dim: DataFrame, key: str, labels: list[str], bounded: bool = False) -> DataFrame:
     """Left-join ``labels`` of ``dim`` onto ``df`` by ``key``; unknown keys get nulls.
@@ -34,15 +32,14 @@ def rows_for_keys(dim: DataFrame, key: str, ids) -> DataFrame:
 
 def join_checked(df: DataFrame, side: DataFrame, on, how: str = "inner",
                  max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Join ``side`` onto ``df``, broadcasting ``side`` only when it has at most
-    ``max_broadcast_rows`` rows.
-
-    ``side`` is first written to the session's reliable checkpoint folder, so
-    counting it and joining it do not compute it twice.  Above the bound the
-    join is left to the planner (a shuffle join, with adaptive skew splitting),
-    so a side that grows with the data is never shipped to every executor.
+    """Join ``side`` onto ``df``, broadcasting ``side`` only when a count shows it has at
+    most ``max_broadcast_rows`` rows.
+
+    The count stops after ``max_broadcast_rows + 1`` rows.  Above the bound the
+    join is left to the planner (a shuffle join, with adaptive skew
+    splitting), so a side that grows with the data is never shipped to every
+    executor.  ``side`` is evaluated again by the join, so it should be cheap
+    to compute, such as an aggregate over a few columns.
     """
-    checkpoint_dir(side.sparkSession)
-    side = side.checkpoint()
-    small = side.count() <= max_broadcast_rows
+    small = side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     return df.join(F.broadcast(side) if small else side, on, how)
