@@ -41,6 +41,22 @@ def read_ratings_double_colon(spark: SparkSession, path: str) -> DataFrame:
     return scan_delimited(spark, path, RATINGS_TEXT_SCHEMA, sep="::", quote=None)
 
 
+# ---- ratings as tab-separated "user movie rating seconds" ---------------------------
+
+def write_ratings_tab(ratings: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """One tab-separated line per rating: user, movie, rating, whole epoch seconds; no header.
+
+    This is the layout of the classic 100K ratings file; nulls are empty fields.
+    """
+    seconds = F.expr("unix_micros(rated_at) div 1000000")
+    out = ratings.select("user_id", "movie_id", "rating", seconds.alias("seconds"))
+    return write_delimited(out, path, sep="\t", quote=None, mode=mode)
+
+
+def read_ratings_tab(spark: SparkSession, path: str) -> DataFrame:
+    return scan_delimited(spark, path, RATINGS_TEXT_SCHEMA, sep="\t", quote=None)
+
+
 # ---- catalogue as a pipe-separated Latin-1 file -------------------------------------
 
 def latin1_safe(title: F.Column) -> F.Column:
@@ -110,6 +126,13 @@ def run_ratings_delimited_roundtrip(spark: SparkSession, root: str) -> DataFrame
     return read_ratings_double_colon(spark, path)
 
 
+def run_ratings_tab_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Export ratings as tab-separated text and read the files back with the declared schema."""
+    from rillet.session import workspace
+    path = write_ratings_tab(_read(spark, root, "ratings"), workspace(spark, "ratings_tab"), "overwrite")
+    return read_ratings_tab(spark, path)
+
+
 def run_movie_titles_latin1_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Export the catalogue as Latin-1 pipe text and read back id and title."""
     from rillet.session import workspace
@@ -137,6 +160,8 @@ RATINGS_DELIMITED_ROUNDTRIP_SQL = """
 SELECT user_id, movie_id, rating, CAST(epoch_us(rated_at) // 1000000 AS BIGINT) AS seconds FROM ratings
 """
 
+RATINGS_TAB_ROUNDTRIP_SQL = RATINGS_DELIMITED_ROUNDTRIP_SQL
+
 MOVIE_TITLES_LATIN1_ROUNDTRIP_SQL = r"""
 SELECT movie_id, title FROM movies WHERE NOT regexp_matches(title, '[|\r\n]|[^\x00-\xFF]')
 """
