@@ -13,14 +13,20 @@ def bfs_distances(links: DataFrame, sources: DataFrame, max_hops: int = 10,
     """(source, vertex_id, distance) for every vertex within ``max_hops`` links of each source.
 
     ``links`` holds distinct directed (src, dst) pairs; ``sources`` one column
-    ``source``.  Each level joins the frontier to the links, drops vertices
+    ``source``.  The links are written once to the checkpoint folder, hash
+    partitioned by src.  Each level joins the frontier to them, drops vertices
     already reached from the same source, and checkpoints the new level to the
     session's reliable folder, so the plan stays one level deep and a lost
     executor only recomputes one level.  The search stops early when the
     frontier is empty or, given ``targets`` (source, target), when every target
     has been reached.
     """
-    checkpoint_dir(links.sparkSession)
+    spark = links.sparkSession
+    checkpoint_dir(spark)
+    # Every level joins the frontier to the links: keep them once, partitioned by
+    # their source vertex, so each level shuffles only the frontier.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = links.select("src", "dst").repartition(parts, "src").checkpoint()
     level = sources.select("source", F.col("source").alias("vertex_id"),
                            F.lit(0).alias("distance")).distinct().checkpoint()
     reached = [level]
