@@ -67,8 +67,12 @@ def fit_factorisation(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg
     users = dense_index(train, "user_id", "u").cache()
     items = dense_index(train, "movie_id", "i").cache()
     data = train.join(users, "user_id").join(items, "movie_id").select("u", "i", F.col("rating").cast("float"))
+    # Factor blocks follow the session's shuffle width, so a large cluster is not held
+    # to MLlib's default of ten blocks per side.
+    blocks = max(10, int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
-              ratingCol="rating", implicitPrefs=False, coldStartStrategy="drop", nonnegative=False)
+              ratingCol="rating", implicitPrefs=False, coldStartStrategy="drop", nonnegative=False,
+              numUserBlocks=blocks, numItemBlocks=blocks)
     return Factorisation(als.fit(data), users, items)
 
 
