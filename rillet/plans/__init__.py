@@ -1,3 +1,3 @@
 """End-to-end jobs.  Each module holds DataFrame functions and ``run_*`` jobs that
-read a folder of Parquet tables, plus reference SQL (DuckDB dialect) for the jobs
+read a folder of Parquet tables, plus result SQL (DuckDB dialect) for the jobs
 whose result SQL can state."""

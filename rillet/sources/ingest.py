@@ -212,7 +212,7 @@ def run_parse_adjacency_edges(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, "edges", parse_adjacency(read_table(spark, root, "graph_lines")))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- result SQL (DuckDB) ------------------------------------------------------------
 
 INGEST_RATINGS_SQL = """
 SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings

@@ -154,7 +154,7 @@ def run_readings_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return read_readings_csv(spark, path)
 
 
-# ---- reference SQL (DuckDB): each round trip returns its input, projected ----------
+# ---- result SQL (DuckDB): each round trip returns its input, projected -------------
 
 RATINGS_DELIMITED_ROUNDTRIP_SQL = """
 SELECT user_id, movie_id, rating, CAST(epoch_us(rated_at) // 1000000 AS BIGINT) AS seconds FROM ratings

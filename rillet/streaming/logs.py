@@ -162,7 +162,7 @@ def run_stream_endpoint_windows_watermarked(spark: SparkSession, root: str, dela
     return spark.read.parquet(sink).select("window_start", "window_end", "endpoint", "n")
 
 
-# ---- reference SQL (DuckDB) over the table read at once ------------------------------
+# ---- result SQL (DuckDB) over the table read at once ---------------------------------
 
 STREAM_ACCESS_LOG_PARSE_SQL = f"""
 SELECT host, event_time, method, endpoint, protocol, status, content_size, received_at, line
