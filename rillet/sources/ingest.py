@@ -1,9 +1,11 @@
 """Ingestion jobs: validate raw rows, quarantine the bad ones with a reason, drop
 repeated deliveries and write clean tables.
 
-Every ``ingest_*`` function returns ``(clean, quarantine)`` DataFrames; the
-``run_*`` jobs read a folder of raw tables, write both sides under the session
-workspace and return the clean table as written.
+Every ``ingest_*`` function returns ``(clean, quarantine)`` DataFrames for use in
+other plans.  The ``run_*`` jobs read each raw table once: :func:`triage` marks
+every row clean or quarantined in a single pass, and both sides are written as
+one table partitioned by ``outcome``, so a large raw table is not scanned a
+second time for its few bad rows.
 """
 
 from __future__ import annotations
@@ -29,11 +31,57 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
-def _split(raw: DataFrame, reason: Column, clean_cols: list[Column]) -> tuple[DataFrame, DataFrame]:
-    tagged = raw.withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).select(*clean_cols)
+class Rules:
+    """How a raw table is ingested: the reason a row is rejected (null when it passes),
+    the clean columns computed from a passing row (name to expression, in output
+    order), and whether exact repeats of passing rows collapse to one."""
+
+    def __init__(self, reason: Column, clean: dict[str, Column], dedupe: bool):
+        self.reason, self.clean, self.dedupe = reason, clean, dedupe
+
+    @property
+    def clean_names(self) -> list[str]:
+        return list(self.clean)
+
+    def clean_columns(self) -> list[Column]:
+        return [c.alias(name) for name, c in self.clean.items()]
+
+
+def _same(*names: str) -> dict[str, Column]:
+    """Clean columns copied unchanged from the raw row."""
+    return {n: F.col(n) for n in names}
+
+
+def _split(raw: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    tagged = raw.withColumn("reason", rules.reason)
+    clean = tagged.where(F.col("reason").isNull()).select(*rules.clean_columns())
     quarantine = tagged.where(F.col("reason").isNotNull())
-    return clean, quarantine
+    return (clean.dropDuplicates() if rules.dedupe else clean), quarantine
+
+
+def triage(raw: DataFrame, rules: Rules) -> DataFrame:
+    """Every raw row marked ``clean`` or ``quarantine`` in ``outcome``, from one read.
+
+    Clean rows carry the clean columns; with ``rules.dedupe`` exact repeats of
+    them collapse to one row.  Quarantined rows keep every delivered copy, with
+    ``reason`` and the delivered row in the struct column ``raw``.  Repeats are
+    found by one hash aggregate over the raw columns, which combines copies
+    before the shuffle.
+    """
+    cols = raw.columns
+    tagged = raw.select(*cols, rules.reason.alias("reason"))
+    copies = F.array(F.lit(1))
+    if rules.dedupe:
+        tagged = tagged.groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("_copies"))
+        copies = F.when(F.col("reason").isNull(), copies).otherwise(F.sequence(F.lit(1), F.col("_copies")))
+    bad = F.col("reason").isNotNull()
+    clean = [F.when(~bad, c).alias(name) for name, c in rules.clean.items()]
+    return tagged.select(
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("outcome"),
+        *clean, "reason",
+        F.when(bad, F.struct(*[F.col(c) for c in cols])).alias("raw"),
+        F.explode(copies).alias("_copy"),
+    ).drop("_copy")
 
 
 # ---- ratings ------------------------------------------------------------------------
@@ -42,19 +90,21 @@ def rating_is_valid(rating: str = "rating") -> Column:
     return F.coalesce(F.col(rating).between(1, 5), F.lit(False))
 
 
-def ingest_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rating_rules() -> Rules:
     """Valid: ids present, rating an integer in 1..5, rated_at present.
 
     Exact repeats collapse; re-ratings stay separate rows.
     """
-    reason = _first_failure([
+    return Rules(_first_failure([
         (F.col("user_id").isNotNull(), "user_id missing"),
         (F.col("movie_id").isNotNull(), "movie_id missing"),
         (rating_is_valid(), "rating not in 1..5"),
         (F.col("rated_at").isNotNull(), "rated_at missing"),
-    ])
-    clean, quarantine = _split(raw, reason, ["user_id", "movie_id", "rating", "rated_at"])
-    return clean.dropDuplicates(), quarantine
+    ]), _same("user_id", "movie_id", "rating", "rated_at"), dedupe=True)
+
+
+def ingest_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return _split(raw, rating_rules())
 
 
 def valid_ratings(raw: DataFrame) -> DataFrame:
@@ -65,18 +115,25 @@ def valid_ratings(raw: DataFrame) -> DataFrame:
 
 # ---- people -------------------------------------------------------------------------
 
+def people_rules() -> Rules:
+    return Rules(_first_failure([(F.col("person_id").isNotNull(), "person_id missing")]),
+                 _same("person_id", "name", "age", "friends"), dedupe=True)
+
+
 def ingest_people(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    reason = _first_failure([(F.col("person_id").isNotNull(), "person_id missing")])
-    clean, quarantine = _split(raw, reason, ["person_id", "name", "age", "friends"])
-    return clean.dropDuplicates(), quarantine
+    return _split(raw, people_rules())
 
 
 # ---- purchases ----------------------------------------------------------------------
 
-def ingest_purchases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def purchase_rules() -> Rules:
     """Amounts become exact cents; repeated lines are kept, as they may be real."""
-    reason = _first_failure([(F.col("amount").isNotNull(), "amount missing")])
-    return _split(raw, reason, ["customer_id", "order_id", to_cents("amount").alias("amount")])
+    return Rules(_first_failure([(F.col("amount").isNotNull(), "amount missing")]),
+                 {**_same("customer_id", "order_id"), "amount": to_cents("amount")}, dedupe=False)
+
+
+def ingest_purchases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return _split(raw, purchase_rules())
 
 
 # ---- weather readings ---------------------------------------------------------------
@@ -88,16 +145,18 @@ def observation_date(obs_date: str = "obs_date") -> Column:
     return F.when(F.date_format(parsed, "yyyyMMdd") == text, parsed)
 
 
-def ingest_weather_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def reading_rules() -> Rules:
     date = observation_date()
-    reason = _first_failure([
+    return Rules(_first_failure([
         (F.coalesce(F.col("kind").isin(READING_KINDS), F.lit(False)), "kind not an element code"),
         (date.isNotNull(), "obs_date not a calendar date"),
         (F.col("value").isNotNull(), "value missing"),
-    ])
-    clean, quarantine = _split(raw, reason, [
-        "station_id", date.alias("obs_date"), "kind", "value", "m_flag", "q_flag", "s_flag", "obs_time"])
-    return clean.dropDuplicates(), quarantine
+    ]), {**_same("station_id"), "obs_date": date,
+         **_same("kind", "value", "m_flag", "q_flag", "s_flag", "obs_time")}, dedupe=True)
+
+
+def ingest_weather_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return _split(raw, reading_rules())
 
 
 # ---- access logs --------------------------------------------------------------------
@@ -167,30 +226,46 @@ def parse_adjacency(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges, quarantine
 
 
+def triage_adjacency(lines: DataFrame) -> DataFrame:
+    """Edge rows and quarantined lines in one pass, marked by ``outcome``.
+
+    ``clean`` rows are the edge rows of :func:`parse_adjacency`; a quarantined
+    line gives one row with ``raw`` = (line_id, line) and null src and dst.
+    """
+    tok = lines.withColumn("_t", adjacency_tokens("line"))
+    ok = all_integer_tokens(F.col("_t"))
+    neighbours = F.when(ok, F.slice(F.col("_t"), 2, F.greatest(F.size("_t") - 1, F.lit(0))))
+    return tok.select(
+        F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+        F.when(ok, F.col("_t")[0].cast("bigint")).alias("src"),
+        F.explode_outer(neighbours).alias("_d"),
+        "line_id",
+        F.when(~ok, F.struct("line_id", "line")).alias("raw"),
+    ).select("outcome", "src", F.col("_d").cast("bigint").alias("dst"), "line_id", "raw")
+
+
 # ---- jobs ---------------------------------------------------------------------------
 
-def _run(spark: SparkSession, name: str, pair: tuple[DataFrame, DataFrame],
-         partition_by: list[str] | None = None) -> DataFrame:
-    clean, quarantine = pair
-    write_parquet(quarantine, workspace(spark, f"{name}_quarantine"), mode="overwrite")
-    path = write_parquet(clean, workspace(spark, name), partition_by, mode="overwrite")
-    return spark.read.parquet(path)
+def _run(spark: SparkSession, name: str, raw: DataFrame, rules: Rules) -> DataFrame:
+    """Write the triaged table ``name`` (partitioned by outcome); return its clean rows."""
+    path = write_parquet(triage(raw, rules), workspace(spark, name), ["outcome"], mode="overwrite")
+    return spark.read.parquet(path).where(F.col("outcome") == "clean").select(*rules.clean_names)
 
 
 def run_ingest_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, "ratings", ingest_ratings(read_table(spark, root, "ratings")))
+    return _run(spark, "ratings", read_table(spark, root, "ratings"), rating_rules())
 
 
 def run_ingest_people(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, "people", ingest_people(read_table(spark, root, "people")))
+    return _run(spark, "people", read_table(spark, root, "people"), people_rules())
 
 
 def run_ingest_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, "purchases", ingest_purchases(read_table(spark, root, "purchases")))
+    return _run(spark, "purchases", read_table(spark, root, "purchases"), purchase_rules())
 
 
 def run_ingest_weather_readings(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, "readings", ingest_weather_readings(read_table(spark, root, "readings")))
+    return _run(spark, "readings", read_table(spark, root, "readings"), reading_rules())
 
 
 def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +284,10 @@ def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_parse_adjacency_edges(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, "edges", parse_adjacency(read_table(spark, root, "graph_lines")))
+    """Write the edge table with its quarantined lines (partitioned by outcome); return the edges."""
+    triaged = triage_adjacency(read_table(spark, root, "graph_lines"))
+    path = write_parquet(triaged, workspace(spark, "edges"), ["outcome"], mode="overwrite")
+    return spark.read.parquet(path).where(F.col("outcome") == "clean").select("src", "dst", "line_id")
 
 
 # ---- result SQL (DuckDB) ------------------------------------------------------------
