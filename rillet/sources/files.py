@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 # Writing keeps every space; the CSV writer trims by default.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -23,6 +26,15 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def parse_records(lines: DataFrame, sep: str, schema: str, column: str = "value") -> DataFrame:
+    """Split each text line on the literal separator ``sep`` and cast the fields, by
+    position, to the declared ``schema`` ("name type, ...").  A missing or
+    unparsable field is null; fields beyond the schema are ignored."""
+    parts = F.split(F.col(column), re.escape(sep))
+    fields = _parse_datatype_string(schema).fields
+    return lines.select(*[F.get(parts, i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
+
+
 def write_lines(lines: Column, df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write one text line per row; lines are UTF-8 part files."""
     df.select(lines.alias("value")).write.mode(mode).text(path)

@@ -113,3 +113,11 @@ def test_top_k_per_group_keeps_k_rows_with_ties_broken(spark):
     df = spark.createDataFrame(rows, "g string, n int, e string")
     got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], [F.desc("n"), F.asc("e")], 2).collect())
     assert got == [("a", 5, "w", 1), ("a", 5, "x", 2), ("b", 2, "q", 1)]
+
+
+def test_records_split_on_a_literal_separator_and_cast_by_position(spark):
+    from rillet.sources.files import parse_records
+    # Made-up "::"-separated lines: a short one, a bad number and an extra field.
+    lines = _one_col(spark, ["1::2::3.5", "4::x", "5::6::7::extra", ""], "value string")
+    got = [tuple(r) for r in parse_records(lines, "::", "a bigint, b int, c double").collect()]
+    assert got == [(1, 2, 3.5), (4, None, None), (5, 6, 7.0), (None, None, None)]
