@@ -68,11 +68,18 @@ def epoch_table_writer(path: str, transform=None):
 
 
 def latest_epoch(spark: SparkSession, path: str) -> DataFrame:
-    """The most recent complete result written by :func:`epoch_table_writer`."""
+    """The most recent complete result written by :func:`epoch_table_writer`.
+
+    The newest (epoch, attempt) is one value read from the partition columns;
+    filtering on it is a static partition filter, so only that partition's
+    files are read, however many epochs the table holds.
+    """
     table = spark.read.parquet(path)
-    last = table.agg(F.max(F.struct("_epoch", "_attempt")).alias("m")).select(
-        F.col("m._epoch").alias("_epoch"), F.col("m._attempt").alias("_attempt"))
-    return table.join(F.broadcast(last), ["_epoch", "_attempt"]).drop("_epoch", "_attempt")
+    last = table.agg(F.max(F.struct("_epoch", "_attempt")).alias("m")).first().m
+    if last is None:
+        return table.drop("_epoch", "_attempt")
+    chosen = (F.col("_epoch") == F.lit(last["_epoch"])) & (F.col("_attempt") == F.lit(last["_attempt"]))
+    return table.where(chosen).drop("_epoch", "_attempt")
 
 
 def rank_windows(batch: DataFrame) -> DataFrame:
