@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillet.operators.lookup import attach_labels
 from rillet.operators.ranking import with_row_index
 from rillet.plans.splits import holdout_assign, split_input
-from rillet.session import workspace
+from rillet.session import checkpoint_dir, workspace
 from rillet.sources.files import write_parquet
 from rillet.sources.ingest import rating_is_valid
 from rillet.sources.tables import read_table
@@ -64,8 +64,12 @@ def fit_factorisation(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg
                       seed: int = 42) -> Factorisation:
     """ALS on ratings 1..5 (repeats are separate observations)."""
     train = ratings.where(rating_is_valid() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    users = dense_index(train, "user_id", "u").cache()
-    items = dense_index(train, "movie_id", "i").cache()
+    # The id maps are used to build the training set and again to map results back;
+    # keeping them in the reliable checkpoint folder computes each once and holds no
+    # executor memory between jobs.
+    checkpoint_dir(ratings.sparkSession)
+    users = dense_index(train, "user_id", "u").checkpoint()
+    items = dense_index(train, "movie_id", "i").checkpoint()
     data = train.join(users, "user_id").join(items, "movie_id").select("u", "i", F.col("rating").cast("float"))
     # Factor blocks follow the session's shuffle width, so a large cluster is not held
     # to MLlib's default of ten blocks per side.
