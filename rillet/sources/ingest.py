@@ -232,8 +232,10 @@ def triage_adjacency(lines: DataFrame) -> DataFrame:
     ``clean`` rows are the edge rows of :func:`parse_adjacency`; a quarantined
     line gives one row with ``raw`` = (line_id, line) and null src and dst.
     """
-    tok = lines.withColumn("_t", adjacency_tokens("line"))
-    ok = all_integer_tokens(F.col("_t"))
+    # The check is computed once, in its own projection, and then read as a column.
+    tok = (lines.withColumn("_t", adjacency_tokens("line"))
+           .withColumn("_ok", all_integer_tokens(F.col("_t"))))
+    ok = F.col("_ok")
     neighbours = F.when(ok, F.slice(F.col("_t"), 2, F.greatest(F.size("_t") - 1, F.lit(0))))
     return tok.select(
         F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
