@@ -72,6 +72,9 @@ def search(edges: DataFrame, sources: list[int], max_hops: int = 10,
     return bfs_distances(links(edges), present, max_hops, targets)
 
 
+SEPARATION_SCHEMA = "source bigint, target bigint, distance int, arrivals bigint"
+
+
 def degrees_of_separation(edges: DataFrame, source: int, target: int, max_hops: int = 10) -> DataFrame:
     """Hops from source to target and the number of edge rows arriving at that level."""
     return separation_for_pairs(edges, [(int(source), int(target))], max_hops)
@@ -153,9 +156,13 @@ def _ranked_ids(spark: SparkSession, root: str, k: int = 20) -> list[int]:
 
 def run_degrees_of_separation(spark: SparkSession, root: str, source: int | None = None,
                               target: int | None = None, max_hops: int = 10) -> DataFrame:
-    """Job taking source and target; defaults are the vertices ranked 1 and 20 by degree."""
+    """Job taking source and target; defaults are the vertices ranked 1 and 20 by degree
+    (the last ranked when there are fewer).  A graph with no vertex gives one row with
+    no distance."""
     if source is None or target is None:
         ranked = _ranked_ids(spark, root)
+        if not ranked:
+            return spark.createDataFrame([(source, target, None, 0)], SEPARATION_SCHEMA)
         source = ranked[0] if source is None else source
         target = ranked[-1] if target is None else target
     return degrees_of_separation(edge_rows(spark, root), source, target, max_hops)

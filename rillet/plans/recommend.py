@@ -15,7 +15,7 @@ from rillet.operators.lookup import attach_labels
 from rillet.operators.ranking import with_row_index
 from rillet.plans.splits import holdout_assign, split_input
 from rillet.session import checkpoint_dir, workspace
-from rillet.sources.files import write_parquet
+from rillet.sources.files import write_table
 from rillet.sources.ingest import rating_is_valid
 from rillet.sources.tables import read_table
 
@@ -27,14 +27,24 @@ def dense_index(ids: DataFrame, col: str, index: str) -> DataFrame:
     return numbered.select(col, F.col("_i").cast("int").alias(index))
 
 
+RECOMMENDATION_SCHEMA = "user_id bigint, rank int, movie_id bigint, predicted float"
+FACTOR_SCHEMA = "kind string, id bigint, features array<float>"
+
+
 class Factorisation:
-    """A fitted ALS model together with its id maps."""
+    """A fitted ALS model together with its id maps; ``model`` is None when there was
+    nothing to train on, and every result is then empty."""
 
-    def __init__(self, model: ALSModel, users: DataFrame, items: DataFrame):
+    def __init__(self, model: ALSModel | None, users: DataFrame, items: DataFrame):
         self.model, self.users, self.items = model, users, items
 
+    def _empty(self, schema: str) -> DataFrame:
+        return self.users.sparkSession.createDataFrame([], schema)
+
     def recommend(self, users: DataFrame | None, k: int = 10) -> DataFrame:
         """(user_id, rank, movie_id, predicted) for the given users (all users when None)."""
+        if self.model is None:
+            return self._empty(RECOMMENDATION_SCHEMA)
         if users is None:
             recs = self.model.recommendForAllUsers(k)
         else:
@@ -48,6 +58,8 @@ class Factorisation:
 
     def factors(self) -> DataFrame:
         """(kind, id, features) for users and movies."""
+        if self.model is None:
+            return self._empty(FACTOR_SCHEMA)
         u = self.model.userFactors.join(self.users, self.model.userFactors.id == self.users.u).select(
             F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features")
         i = self.model.itemFactors.join(self.items, self.model.itemFactors.id == self.items.i).select(
@@ -56,6 +68,8 @@ class Factorisation:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """rows with a ``prediction`` column; rows with an unknown user or movie are dropped."""
+        if self.model is None:
+            return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("float"))
         indexed = rows.join(self.users, "user_id").join(self.items, "movie_id")
         return self.model.transform(indexed).drop("u", "i")
 
@@ -77,6 +91,8 @@ def fit_factorisation(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
               ratingCol="rating", implicitPrefs=False, coldStartStrategy="drop", nonnegative=False,
               numUserBlocks=blocks, numItemBlocks=blocks)
+    if users.isEmpty():
+        return Factorisation(None, users, items)
     return Factorisation(als.fit(data), users, items)
 
 
@@ -121,15 +137,14 @@ def run_als_recommendations_all_users(spark: SparkSession, root: str, k: int = 1
     fit = fit_factorisation(read_table(spark, root, "ratings"))
     recs = attach_labels(fit.recommend(None, k), read_table(spark, root, "movies"), "movie_id", ["title"])
     table = recs.select("user_id", "rank", "movie_id", "title", "predicted")
-    path = write_parquet(table, workspace(spark, "als_recommendations"), mode="overwrite")
-    return spark.read.parquet(path)
+    return write_table(table, workspace(spark, "als_recommendations"), mode="overwrite")
 
 
 def run_als_model_factors(spark: SparkSession, root: str) -> DataFrame:
     """Save user and movie factor tables; return them as written."""
     fit = fit_factorisation(read_table(spark, root, "ratings"))
-    path = write_parquet(fit.factors(), workspace(spark, "als_factors"), ["kind"], mode="overwrite")
-    return spark.read.parquet(path).select("kind", "id", "features")
+    table = write_table(fit.factors(), workspace(spark, "als_factors"), ["kind"], mode="overwrite")
+    return table.select("kind", "id", "features")
 
 
 def run_als_holdout_rmse(spark: SparkSession, root: str) -> DataFrame:

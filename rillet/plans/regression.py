@@ -54,13 +54,16 @@ def fit_linear(train: DataFrame, max_iter: int = 10, reg: float = 0.3, mix: floa
 
 
 def linear_predictions(points: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(test predictions, train rows) of the elastic-net line on a seeded half split."""
+    """(test predictions, train rows) of the elastic-net line on a seeded half split; with
+    no train rows there is no line and predictions are null."""
     split = train_test_split(points.where(F.col("x").isNotNull()), "point_id", (0.5, 0.5), seed)
     data = assemble(split, ["x"])
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
-    model = fit_linear(train)
-    pred = model.transform(test).select("point_id", "label", "prediction")
+    if train.isEmpty():
+        pred = test.select("point_id", "label", F.lit(None).cast("double").alias("prediction"))
+    else:
+        pred = fit_linear(train).transform(test).select("point_id", "label", "prediction")
     return pred, train.select("point_id", "label")
 
 
@@ -72,12 +75,15 @@ def fit_tree(train: DataFrame, label: str = "price_per_area", seed: int = 42):
 
 
 def tree_predictions(deals: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(test predictions, train rows) of a regression tree; a deal's rows share a side."""
+    """(test predictions, train rows) of a regression tree; a deal's rows share a side.
+    With no train rows there is no tree and predictions are null."""
     data = train_test_split(deal_features(deals), "deal_id", (0.5, 0.5), seed)
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
-    model = fit_tree(train, seed=seed)
-    pred = model.transform(test).select("deal_id", "price_per_area", "prediction")
+    if train.isEmpty():
+        pred = test.select("deal_id", "price_per_area", F.lit(None).cast("double").alias("prediction"))
+    else:
+        pred = fit_tree(train, seed=seed).transform(test).select("deal_id", "price_per_area", "prediction")
     return pred, train.select("deal_id", F.col("price_per_area").alias("label"))
 
 

@@ -21,6 +21,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet and return the table as written.
+
+    The table is read back with the schema it was written with, so a table
+    with no rows (and so no files to infer a schema from) reads as empty.
+    """
+    write_parquet(df, path, partition_by, mode)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, column ``value``."""
     return spark.read.text(path)

@@ -17,7 +17,7 @@ from rillet.functions.adjacency import adjacency_tokens, all_integer_tokens
 from rillet.functions.logs import PARSED_FIELDS, parse_access_line, with_parsed_line
 from rillet.functions.numeric import to_cents
 from rillet.session import workspace
-from rillet.sources.files import write_parquet
+from rillet.sources.files import write_table
 from rillet.sources.tables import read_table
 
 READING_KINDS = ["TMAX", "TMIN", "PRCP", "SNOW"]
@@ -250,8 +250,8 @@ def triage_adjacency(lines: DataFrame) -> DataFrame:
 
 def _run(spark: SparkSession, name: str, raw: DataFrame, rules: Rules) -> DataFrame:
     """Write the triaged table ``name`` (partitioned by outcome); return its clean rows."""
-    path = write_parquet(triage(raw, rules), workspace(spark, name), ["outcome"], mode="overwrite")
-    return spark.read.parquet(path).where(F.col("outcome") == "clean").select(*rules.clean_names)
+    table = write_table(triage(raw, rules), workspace(spark, name), ["outcome"], mode="overwrite")
+    return table.where(F.col("outcome") == "clean").select(*rules.clean_names)
 
 
 def run_ingest_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -280,16 +280,15 @@ def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
     every task writing a small file for every date it saw.
     """
     triaged = triage_access_log(read_table(spark, root, "access_log")).hint("rebalance", "outcome", "event_date")
-    path = write_parquet(triaged, workspace(spark, "access_log"), ["outcome", "event_date"], mode="overwrite")
-    table = spark.read.parquet(path)
+    table = write_table(triaged, workspace(spark, "access_log"), ["outcome", "event_date"], mode="overwrite")
     return table.where(F.col("outcome") == "parsed").select(*PARSED_FIELDS, "received_at", "source_file")
 
 
 def run_parse_adjacency_edges(spark: SparkSession, root: str) -> DataFrame:
     """Write the edge table with its quarantined lines (partitioned by outcome); return the edges."""
     triaged = triage_adjacency(read_table(spark, root, "graph_lines"))
-    path = write_parquet(triaged, workspace(spark, "edges"), ["outcome"], mode="overwrite")
-    return spark.read.parquet(path).where(F.col("outcome") == "clean").select("src", "dst", "line_id")
+    table = write_table(triaged, workspace(spark, "edges"), ["outcome"], mode="overwrite")
+    return table.where(F.col("outcome") == "clean").select("src", "dst", "line_id")
 
 
 # ---- result SQL (DuckDB) ------------------------------------------------------------

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from rillet.functions.logs import PARSED_FIELDS
 from rillet.operators.ranking import with_row_index
@@ -24,6 +26,7 @@ from rillet.sources.ingest import PARSED_ACCESS_LOG_SQL, parse_access_log
 from rillet.sources.tables import ACCESS_LOG_SCHEMA
 
 STREAM_COLUMNS = [*PARSED_FIELDS, "received_at", "line"]
+RANKED_WINDOWS_SCHEMA = "rank bigint, window_start timestamp, window_end timestamp, endpoint string, n bigint"
 
 
 def log_stream(spark: SparkSession, folder: str, glob: str = "access_log.parquet",
@@ -67,14 +70,18 @@ def epoch_table_writer(path: str, transform=None):
     return write
 
 
-def latest_epoch(spark: SparkSession, path: str) -> DataFrame:
+def latest_epoch(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The most recent complete result written by :func:`epoch_table_writer`.
 
     The newest (epoch, attempt) is one value read from the partition columns;
     filtering on it is a static partition filter, so only that partition's
-    files are read, however many epochs the table holds.
+    files are read, however many epochs the table holds.  A stream that has not
+    completed a batch yet has no table, and its result is empty (``schema``).
     """
-    table = spark.read.parquet(path)
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     last = table.agg(F.max(F.struct("_epoch", "_attempt")).alias("m")).first().m
     if last is None:
         return table.drop("_epoch", "_attempt")
@@ -82,6 +89,14 @@ def latest_epoch(spark: SparkSession, path: str) -> DataFrame:
     return table.where(chosen).drop("_epoch", "_attempt")
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows an append-mode file sink has committed, empty before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def rank_windows(batch: DataFrame) -> DataFrame:
     """All windows ranked together by n desc, window_start, endpoint, without a one-task sort."""
     order = [F.desc("n"), F.asc("window_start"), F.asc("endpoint")]
@@ -89,7 +104,7 @@ def rank_windows(batch: DataFrame) -> DataFrame:
     return ranked.select((F.col("_i") + 1).alias("rank"), "window_start", "window_end", "endpoint", "n")
 
 
-def run_to_end(query: StreamingQuery) -> None:
+def await_stream(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
@@ -120,30 +135,31 @@ def _paths(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
 
 def run_stream_access_log_parse(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _paths(spark, "access_log_parsed", root)
-    run_to_end(start_parse_sink(log_stream(spark, root), sink, ckpt))
-    return spark.read.parquet(sink).select(*STREAM_COLUMNS)
+    raw = log_stream(spark, root)
+    await_stream(start_parse_sink(raw, sink, ckpt))
+    return read_sink(spark, sink, parsed_stream(raw).schema).select(*STREAM_COLUMNS)
 
 
 def run_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _paths(spark, "status_counts", root)
     result = status_counts(parsed_stream(log_stream(spark, root)))
-    run_to_end(start_complete(result, "status_counts", sink, ckpt))
-    return latest_epoch(spark, sink)
+    await_stream(start_complete(result, "status_counts", sink, ckpt))
+    return latest_epoch(spark, sink, result.schema)
 
 
 def run_stream_endpoint_windows(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _paths(spark, "endpoint_windows", root)
     result = windowed_counts(parsed_stream(log_stream(spark, root)))
-    run_to_end(start_complete(result, "endpoint_windows", sink, ckpt))
-    return latest_epoch(spark, sink)
+    await_stream(start_complete(result, "endpoint_windows", sink, ckpt))
+    return latest_epoch(spark, sink, result.schema)
 
 
 def run_stream_top_endpoints(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _paths(spark, "top_endpoints", root)
     counts = windowed_counts(parsed_stream(log_stream(spark, root)))
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
-    run_to_end(start_complete(ordered, "top_endpoints", sink, ckpt, rank_windows))
-    return latest_epoch(spark, sink)
+    await_stream(start_complete(ordered, "top_endpoints", sink, ckpt, rank_windows))
+    return latest_epoch(spark, sink, RANKED_WINDOWS_SCHEMA)
 
 
 def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str) -> DataFrame:
@@ -152,8 +168,8 @@ def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str) -> Data
     stamped = parsed_stream(log_stream(spark, root)).withColumn("ingested_at", F.current_timestamp())
     counts = windowed_counts(stamped, "ingested_at")
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
-    run_to_end(start_complete(ordered, "top_endpoints_ingest_time", sink, ckpt, rank_windows))
-    return latest_epoch(spark, sink)
+    await_stream(start_complete(ordered, "top_endpoints_ingest_time", sink, ckpt, rank_windows))
+    return latest_epoch(spark, sink, RANKED_WINDOWS_SCHEMA)
 
 
 def run_stream_endpoint_windows_watermarked(spark: SparkSession, root: str, delay: str = "10 minutes",
@@ -165,8 +181,8 @@ def run_stream_endpoint_windows_watermarked(spark: SparkSession, root: str, dela
     query = (result.writeStream.format("parquet").outputMode("append")
              .option("path", sink).option("checkpointLocation", ckpt)
              .trigger(availableNow=True).start())
-    run_to_end(query)
-    return spark.read.parquet(sink).select("window_start", "window_end", "endpoint", "n")
+    await_stream(query)
+    return read_sink(spark, sink, result.schema).select("window_start", "window_end", "endpoint", "n")
 
 
 # ---- result SQL (DuckDB) over the table read at once ---------------------------------

@@ -66,10 +66,10 @@ def test_parse_sink_survives_a_restart_without_loss_or_repeats(spark):
     out = tempfile.mkdtemp(prefix="rillet-stream-out-")
     sink, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
     _write_log(spark, root, "part-a.parquet", _batch(0, 20) + ODD)
-    stream_logs.run_to_end(stream_logs.start_parse_sink(
+    stream_logs.await_stream(stream_logs.start_parse_sink(
         stream_logs.log_stream(spark, root, "*.parquet", files_per_batch=1), sink, ckpt))
     _write_log(spark, root, "part-b.parquet", _batch(100, 15) + ODD[:1])
-    stream_logs.run_to_end(stream_logs.start_parse_sink(
+    stream_logs.await_stream(stream_logs.start_parse_sink(
         stream_logs.log_stream(spark, root, "*.parquet", files_per_batch=1), sink, ckpt))
     got = spark.read.parquet(sink).select(*stream_logs.STREAM_COLUMNS)
     raw = spark.read.schema(ACCESS_LOG_SCHEMA).parquet(os.path.join(root, "*.parquet"))
@@ -88,8 +88,8 @@ def test_status_counts_resume_from_their_checkpoint(spark):
         _write_log(spark, root, name, rows)
         result = stream_logs.status_counts(stream_logs.parsed_stream(
             stream_logs.log_stream(spark, root, "*.parquet", files_per_batch=1)))
-        stream_logs.run_to_end(stream_logs.start_complete(result, f"status_{name[0]}", sink, ckpt))
-    got = {r.status: r.n for r in stream_logs.latest_epoch(spark, sink).collect()}
+        stream_logs.await_stream(stream_logs.start_complete(result, f"status_{name[0]}", sink, ckpt))
+    got = {r.status: r.n for r in stream_logs.latest_epoch(spark, sink, result.schema).collect()}
     assert got == {200: 17, 304: 1, None: 2}
 
 
@@ -130,7 +130,7 @@ def test_watermark_drops_rows_later_than_the_delay(spark):
     result = stream_logs.windowed_counts(parsed)
     query = (result.writeStream.format("parquet").outputMode("append").option("path", sink)
              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    stream_logs.run_to_end(query)
+    stream_logs.await_stream(query)
     early = spark.read.parquet(sink).where(F.col("window_start") < dt.datetime(2026, 3, 1, 12, 30))
     assert sum(r.n for r in early.collect()) == 3 * 5
 
