@@ -23,10 +23,14 @@ def attach_labels(df: DataFrame, dim: DataFrame, key: str, labels: list[str], bo
 
 
 def rows_for_keys(dim: DataFrame, key: str, ids) -> DataFrame:
-    """Rows of ``dim`` whose key is in ``ids`` (a list or a one-column DataFrame), in one pass."""
+    """Rows of ``dim`` whose key is in ``ids`` (a list or a one-column DataFrame), in one pass.
+
+    A list becomes one ``IN`` filter; a DataFrame of ids is semi-joined, broadcast
+    only when a count shows it is small.
+    """
     if isinstance(ids, DataFrame):
-        wanted = F.broadcast(ids.select(F.col(ids.columns[0]).alias(key)).distinct())
-        return dim.join(wanted, key, "left_semi")
+        wanted = ids.select(F.col(ids.columns[0]).alias(key)).distinct()
+        return join_checked(dim, wanted, key, "left_semi")
     return dim.where(F.col(key).isin(list(dict.fromkeys(ids))))
 
 
