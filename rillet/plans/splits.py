@@ -89,10 +89,10 @@ def train_test_split(df: DataFrame, key: str, weights: tuple[float, float] = (0.
     return df.withColumn("side", F.when(hash_fraction(F.col(key), seed) < cut, "train").otherwise("test"))
 
 
-def write_sorted_tsv(df: DataFrame, path: str, partition_by: list[str]) -> str:
+def write_sorted_tsv(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> str:
     """Tab-separated files per partition value, each file sorted by user then movie."""
     sorted_rows = df.sortWithinPartitions(*partition_by, "user_id", "movie_id")
-    writer = (sorted_rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer = (sorted_rows.write.mode(mode).partitionBy(*partition_by)
               .option("sep", "\t").option("header", "false"))
     writer.csv(path)
     return path
@@ -102,8 +102,8 @@ def run_kfold_splits(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Assign folds, write each fold's test and training files, return the assignment."""
     checkpoint_dir(spark)
     folds = kfold_assign(split_input(read_table(spark, root, "ratings")), k).checkpoint()
-    write_sorted_tsv(folds, workspace(spark, "kfold", "test"), ["fold"])
-    write_sorted_tsv(fold_train_sets(folds, k), workspace(spark, "kfold", "train"), ["train_for"])
+    write_sorted_tsv(folds, workspace(spark, "kfold", "test"), ["fold"], mode="overwrite")
+    write_sorted_tsv(fold_train_sets(folds, k), workspace(spark, "kfold", "train"), ["train_for"], mode="overwrite")
     return folds
 
 
@@ -115,7 +115,7 @@ def run_holdout_splits(spark: SparkSession, root: str) -> DataFrame:
     """Write test and base files per variant and return the assignment."""
     checkpoint_dir(spark)
     out = holdout_assign(split_input(read_table(spark, root, "ratings"))).checkpoint()
-    write_sorted_tsv(out, workspace(spark, "holdout"), ["variant", "side"])
+    write_sorted_tsv(out, workspace(spark, "holdout"), ["variant", "side"], mode="overwrite")
     return out
 
 

@@ -228,3 +228,27 @@ def test_distinct_word_estimates_are_within_five_percent(spark, small):
     assert set(est) == set(exact)
     for book, d in exact.items():
         assert abs(est[book] - d) <= 0.05 * d
+
+
+def _part_files(path):
+    local = path.removeprefix("file:")
+    for root, _, files in os.walk(local):
+        for name in files:
+            if name.startswith("part-"):
+                yield os.path.join(root, name)
+
+
+def test_fold_and_holdout_files_are_sorted_by_user_then_movie(spark, small):
+    from rillet.session import workspace
+    folds = splits.run_kfold_splits(spark, small)
+    holdouts = splits.run_holdout_splits(spark, small)
+    for folder, expected in [(workspace(spark, "kfold", "test"), folds.count()),
+                             (workspace(spark, "kfold", "train"), 4 * folds.count()),
+                             (workspace(spark, "holdout"), holdouts.count())]:
+        total = 0
+        for part in _part_files(folder):
+            with open(part, encoding="utf-8") as fh:
+                keys = [tuple(int(v) for v in line.split("\t")[:2]) for line in fh if line.strip()]
+            assert keys == sorted(keys)
+            total += len(keys)
+        assert total == expected
