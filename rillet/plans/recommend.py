@@ -1,14 +1,17 @@
 """Explicit-feedback matrix factorisation (alternating least squares) for viewers.
 
-MLlib's ALS needs 32-bit ids, while ids in the tables are longs; both id sets are
-mapped to dense 0-based indexes by a distributed row numbering and mapped back
-after scoring, so ids of any size work.
+MLlib's ALS takes 32-bit ids, while ids in the tables are longs.  When every id
+of the training set is a non-negative 32-bit value (one aggregate tells), the ids
+are used as they are.  Otherwise both id sets are mapped to dense 0-based indexes
+by a distributed row numbering and mapped back after scoring, so ids of any size
+work; those maps cost a distinct pass and a join of the ratings each, which the
+direct path avoids.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.lookup import attach_labels
@@ -19,6 +22,8 @@ from rillet.sources.files import write_table
 from rillet.sources.ingest import rating_is_valid
 from rillet.sources.tables import read_table
 
+INT_MAX = 2 ** 31 - 1
+
 
 def dense_index(ids: DataFrame, col: str, index: str) -> DataFrame:
     """(col, index) with index 0..n-1 in id order; fails if n does not fit 32 bits."""
@@ -32,14 +37,34 @@ FACTOR_SCHEMA = "kind string, id bigint, features array<float>"
 
 
 class Factorisation:
-    """A fitted ALS model together with its id maps; ``model`` is None when there was
-    nothing to train on, and every result is then empty."""
+    """A fitted ALS model and how ids map to its 32-bit indexes.
+
+    ``users`` and ``items`` are (id, index) maps, or None when the ids are the
+    indexes.  ``model`` is None when there was nothing to train on, and every
+    result is then empty.
+    """
 
-    def __init__(self, model: ALSModel | None, users: DataFrame, items: DataFrame):
-        self.model, self.users, self.items = model, users, items
+    def __init__(self, spark: SparkSession, model: ALSModel | None,
+                 users: DataFrame | None = None, items: DataFrame | None = None):
+        self.spark, self.model, self.users, self.items = spark, model, users, items
 
     def _empty(self, schema: str) -> DataFrame:
-        return self.users.sparkSession.createDataFrame([], schema)
+        return self.spark.createDataFrame([], schema)
+
+    @staticmethod
+    def _direct(col: str) -> Column:
+        """The id as a 32-bit index; null for an id no 32-bit index can name."""
+        return F.col(col).try_cast("int")
+
+    def _to_index(self, df: DataFrame, col: str, index: str, idmap: DataFrame | None) -> DataFrame:
+        if idmap is None:
+            return df.withColumn(index, self._direct(col)).where(F.col(index).isNotNull())
+        return df.join(idmap, col)
+
+    def _from_index(self, df: DataFrame, index: str, col: str, idmap: DataFrame | None) -> DataFrame:
+        if idmap is None:
+            return df.withColumn(col, F.col(index).cast("bigint"))
+        return df.join(idmap, index)
 
     def recommend(self, users: DataFrame | None, k: int = 10) -> DataFrame:
         """(user_id, rank, movie_id, predicted) for the given users (all users when None)."""
@@ -48,52 +73,58 @@ class Factorisation:
         if users is None:
             recs = self.model.recommendForAllUsers(k)
         else:
-            wanted = self.users.join(users.select("user_id").distinct(), "user_id", "left_semi")
+            wanted = self._to_index(users.select("user_id").distinct(), "user_id", "u", self.users)
             recs = self.model.recommendForUserSubset(wanted.select("u"), k)
         flat = recs.select("u", F.posexplode("recommendations").alias("_p", "_r"))
         flat = flat.select("u", (F.col("_p") + 1).cast("int").alias("rank"),
                            F.col("_r.i").alias("i"), F.col("_r.rating").cast("float").alias("predicted"))
-        return (flat.join(self.users, "u").join(self.items, "i")
-                .select("user_id", "rank", "movie_id", "predicted"))
+        flat = self._from_index(self._from_index(flat, "u", "user_id", self.users), "i", "movie_id", self.items)
+        return flat.select("user_id", "rank", "movie_id", "predicted")
 
     def factors(self) -> DataFrame:
         """(kind, id, features) for users and movies."""
         if self.model is None:
             return self._empty(FACTOR_SCHEMA)
-        u = self.model.userFactors.join(self.users, self.model.userFactors.id == self.users.u).select(
-            F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features")
-        i = self.model.itemFactors.join(self.items, self.model.itemFactors.id == self.items.i).select(
-            F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "features")
-        return u.unionByName(i)
+        u = self._from_index(self.model.userFactors.withColumnRenamed("id", "u"), "u", "user_id", self.users)
+        i = self._from_index(self.model.itemFactors.withColumnRenamed("id", "i"), "i", "movie_id", self.items)
+        return (u.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features")
+                .unionByName(i.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "features")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """rows with a ``prediction`` column; rows with an unknown user or movie are dropped."""
         if self.model is None:
             return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("float"))
-        indexed = rows.join(self.users, "user_id").join(self.items, "movie_id")
+        indexed = self._to_index(self._to_index(rows, "user_id", "u", self.users), "movie_id", "i", self.items)
         return self.model.transform(indexed).drop("u", "i")
 
 
 def fit_factorisation(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
                       seed: int = 42) -> Factorisation:
     """ALS on ratings 1..5 (repeats are separate observations)."""
+    spark = ratings.sparkSession
     train = ratings.where(rating_is_valid() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    # The id maps are used to build the training set and again to map results back;
-    # keeping them in the reliable checkpoint folder computes each once and holds no
-    # executor memory between jobs.
-    checkpoint_dir(ratings.sparkSession)
-    users = dense_index(train, "user_id", "u").checkpoint()
-    items = dense_index(train, "movie_id", "i").checkpoint()
-    data = train.join(users, "user_id").join(items, "movie_id").select("u", "i", F.col("rating").cast("float"))
     # Factor blocks follow the session's shuffle width, so a large cluster is not held
     # to MLlib's default of ten blocks per side.
-    blocks = max(10, int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = max(10, int(spark.conf.get("spark.sql.shuffle.partitions")))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
               ratingCol="rating", implicitPrefs=False, coldStartStrategy="drop", nonnegative=False,
               numUserBlocks=blocks, numItemBlocks=blocks)
-    if users.isEmpty():
-        return Factorisation(None, users, items)
-    return Factorisation(als.fit(data), users, items)
+    lo_u, hi_u, lo_i, hi_i = train.agg(F.min("user_id"), F.max("user_id"),
+                                       F.min("movie_id"), F.max("movie_id")).first()
+    if lo_u is None:
+        return Factorisation(spark, None)
+    rating = F.col("rating").cast("float").alias("rating")
+    if min(lo_u, lo_i) >= 0 and max(hi_u, hi_i) <= INT_MAX:
+        data = train.select(F.col("user_id").cast("int").alias("u"), F.col("movie_id").cast("int").alias("i"), rating)
+        return Factorisation(spark, als.fit(data))
+    # The id maps are used to build the training set and again to map results back;
+    # keeping them in the reliable checkpoint folder computes each once and holds no
+    # executor memory between jobs.
+    checkpoint_dir(spark)
+    users = dense_index(train, "user_id", "u").checkpoint()
+    items = dense_index(train, "movie_id", "i").checkpoint()
+    data = train.join(users, "user_id").join(items, "movie_id").select("u", "i", rating)
+    return Factorisation(spark, als.fit(data), users, items)
 
 
 def most_active_user(ratings: DataFrame) -> DataFrame:
