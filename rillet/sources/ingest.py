@@ -184,7 +184,7 @@ def ingest_access_logs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def triage_access_log(raw: DataFrame) -> DataFrame:
-    """Every raw row parsed once and marked ``parsed`` or ``quarantine`` in ``outcome``.
+    """Every raw row parsed once and marked ``clean`` or ``quarantine`` in ``outcome``.
 
     Repeated deliveries (same source_file, received_at and line) collapse to
     one parsed row.  A line that does not parse keeps every delivered copy,
@@ -198,7 +198,7 @@ def triage_access_log(raw: DataFrame) -> DataFrame:
     bad = F.col("_p").isNull()
     copies = F.when(bad, F.sequence(F.lit(1), F.col("_copies"))).otherwise(F.array(F.lit(1)))
     return parsed.select(
-        F.when(bad, F.lit("quarantine")).otherwise(F.lit("parsed")).alias("outcome"),
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("outcome"),
         *[F.col(f"_p.{f}").alias(f) for f in PARSED_FIELDS],
         "received_at", "source_file",
         F.when(bad, F.col("line")).alias("line"),
@@ -273,7 +273,7 @@ def run_ingest_weather_readings(spark: SparkSession, root: str) -> DataFrame:
 def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
     """Write the log table and its quarantine in one pass; return the clean requests.
 
-    The table is partitioned by outcome and event date: ``outcome=parsed``
+    The table is partitioned by outcome and event date: ``outcome=clean``
     holds one row per distinct delivery that parses, ``outcome=quarantine``
     every row that does not, with its raw line.  A rebalance by the partition
     columns lets adaptive execution size the files of each date, instead of
@@ -281,7 +281,7 @@ def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
     """
     triaged = triage_access_log(read_table(spark, root, "access_log")).hint("rebalance", "outcome", "event_date")
     table = write_table(triaged, workspace(spark, "access_log"), ["outcome", "event_date"], mode="overwrite")
-    return table.where(F.col("outcome") == "parsed").select(*PARSED_FIELDS, "received_at", "source_file")
+    return table.where(F.col("outcome") == "clean").select(*PARSED_FIELDS, "received_at", "source_file")
 
 
 def run_parse_adjacency_edges(spark: SparkSession, root: str) -> DataFrame:
