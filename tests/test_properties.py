@@ -89,3 +89,51 @@ def test_hash_split_ignores_partitioning_and_order(spark, ids, parts):
     assert a == b and set(a) == set(ids)
     test = sum(1 for s in a.values() if s == "test")
     assert abs(test - len(ids) / 2) <= 2 * math.sqrt(len(ids)) + 1
+
+
+events = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 3), st.one_of(st.none(), st.integers(0, 6)),
+                            st.one_of(st.none(), st.integers(0, 4))), min_size=1, max_size=25)
+
+
+@FEW
+@given(rows=events, cut=st.integers(0, 25), reverse=st.booleans())
+def test_current_ratings_do_not_depend_on_batches_or_their_order(spark, rows, cut, reverse):
+    import os
+    import tempfile
+
+    from rillet.plans import ratings as current
+    base = dt.datetime(2026, 1, 1)
+    data = [(u, m, r, None if d is None else base + dt.timedelta(days=d)) for u, m, r, d in rows]
+    schema = "user_id bigint, movie_id bigint, rating int, rated_at timestamp"
+    batches = [data[:cut], data[cut:]]
+    if reverse:
+        batches.reverse()
+    table = os.path.join(tempfile.mkdtemp(prefix="rillet-merge-"), "t")
+    for batch in batches + batches[:1]:
+        if batch:
+            current.merge_batch(spark, table, spark.createDataFrame(batch, schema))
+    got = sorted(tuple(r) for r in current.current_ratings(spark, table).collect())
+    best = {}
+    for u, m, r, t in data:
+        if r is not None and 1 <= r <= 5 and t is not None:
+            n, latest = best.get((u, m), (0, None))
+            best[(u, m)] = (n + 1, max(latest, (t, r)) if latest else (t, r))
+    expected = sorted((u, m, latest[1], latest[0], n) for (u, m), (n, latest) in best.items())
+    assert got == expected
+
+
+@FEW
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.integers(1, 6), st.integers(1, 5), st.integers(0, 30)),
+                     min_size=1, max_size=45))
+def test_holdouts_number_each_viewers_rows_in_time_order(spark, rows):
+    base = dt.datetime(2026, 1, 1)
+    data = [(u, m, r, base + dt.timedelta(hours=h)) for u, m, r, h in rows]
+    df = spark.createDataFrame(data, "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
+    got = collections.Counter(tuple(r) for r in splits.holdout_assign(df).collect())
+    expected = collections.Counter()
+    for user in {u for u, *_ in data}:
+        mine = sorted((r for r in data if r[0] == user), key=lambda r: (r[3], r[1], r[2]))
+        for pos, row in enumerate(mine, start=1):
+            expected[(*row, "ua", "test" if pos <= 10 else "base")] += 1
+            expected[(*row, "ub", "test" if 11 <= pos <= 20 else "base")] += 1
+    assert got == expected
