@@ -63,25 +63,29 @@ def triage(raw: DataFrame, rules: Rules) -> DataFrame:
     """Every raw row marked ``clean`` or ``quarantine`` in ``outcome``, from one read.
 
     Clean rows carry the clean columns; with ``rules.dedupe`` exact repeats of
-    them collapse to one row.  Quarantined rows keep every delivered copy, with
-    ``reason`` and the delivered row in the struct column ``raw``.  Repeats are
-    found by one hash aggregate over the raw columns, which combines copies
-    before the shuffle.
+    them collapse to one row.  Quarantined rows carry ``reason`` and the
+    delivered row in the struct column ``raw``.  ``copies`` counts the delivered
+    rows each output row stands for, so the copies of all rows add up to the
+    input row count.  With ``rules.dedupe`` repeats are found by one hash
+    aggregate over the raw columns, which combines copies before the shuffle;
+    repeated bad rows are kept as one row with their count rather than
+    expanded again, so a row repeated a great many times never lands on one
+    task.
     """
     cols = raw.columns
     tagged = raw.select(*cols, rules.reason.alias("reason"))
-    copies = F.array(F.lit(1))
     if rules.dedupe:
-        tagged = tagged.groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("_copies"))
-        copies = F.when(F.col("reason").isNull(), copies).otherwise(F.sequence(F.lit(1), F.col("_copies")))
+        tagged = tagged.groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("copies"))
+    else:
+        tagged = tagged.withColumn("copies", F.lit(1).cast("bigint"))
     bad = F.col("reason").isNotNull()
     clean = [F.when(~bad, c).alias(name) for name, c in rules.clean.items()]
     return tagged.select(
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("outcome"),
         *clean, "reason",
         F.when(bad, F.struct(*[F.col(c) for c in cols])).alias("raw"),
-        F.explode(copies).alias("_copy"),
-    ).drop("_copy")
+        "copies",
+    )
 
 
 # ---- ratings ------------------------------------------------------------------------
@@ -187,24 +191,23 @@ def triage_access_log(raw: DataFrame) -> DataFrame:
     """Every raw row parsed once and marked ``clean`` or ``quarantine`` in ``outcome``.
 
     Repeated deliveries (same source_file, received_at and line) collapse to
-    one parsed row.  A line that does not parse keeps every delivered copy,
-    with its raw text in ``line``; parsed rows carry no raw line.  Parsing runs
-    after the de-duplicating aggregate, in one projection, so each distinct
-    line is matched once.  ``event_date`` is the UTC date of the event.
+    one row; ``copies`` counts the deliveries it stands for.  A line that does
+    not parse keeps its raw text in ``line``; parsed rows carry no raw line.
+    Parsing runs after the de-duplicating aggregate, in one projection, so each
+    distinct line is matched once.  ``event_date`` is the UTC date of the event.
     """
-    deliveries = raw.groupBy("source_file", "received_at", "line").agg(F.count(F.lit(1)).alias("_copies"))
-    parsed = deliveries.select("source_file", "received_at", "line", "_copies",
+    deliveries = raw.groupBy("source_file", "received_at", "line").agg(F.count(F.lit(1)).alias("copies"))
+    parsed = deliveries.select("source_file", "received_at", "line", "copies",
                                parse_access_line("line").alias("_p"))
     bad = F.col("_p").isNull()
-    copies = F.when(bad, F.sequence(F.lit(1), F.col("_copies"))).otherwise(F.array(F.lit(1)))
     return parsed.select(
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("outcome"),
         *[F.col(f"_p.{f}").alias(f) for f in PARSED_FIELDS],
         "received_at", "source_file",
         F.when(bad, F.col("line")).alias("line"),
         F.to_date(F.col("_p.event_time")).alias("event_date"),
-        F.explode(copies).alias("_copy"),
-    ).drop("_copy")
+        "copies",
+    )
 
 
 # ---- adjacency lines ----------------------------------------------------------------
@@ -231,6 +234,7 @@ def triage_adjacency(lines: DataFrame) -> DataFrame:
 
     ``clean`` rows are the edge rows of :func:`parse_adjacency`; a quarantined
     line gives one row with ``raw`` = (line_id, line) and null src and dst.
+    Lines are unique by line_id, so nothing is collapsed.
     """
     # The check is computed once, in its own projection, and then read as a column.
     tok = (lines.withColumn("_t", adjacency_tokens("line"))
@@ -275,7 +279,8 @@ def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
 
     The table is partitioned by outcome and event date: ``outcome=clean``
     holds one row per distinct delivery that parses, ``outcome=quarantine``
-    every row that does not, with its raw line.  A rebalance by the partition
+    one row per distinct delivery that does not, with its raw line and its
+    number of copies.  A rebalance by the partition
     columns lets adaptive execution size the files of each date, instead of
     every task writing a small file for every date it saw.
     """
