@@ -1,15 +1,15 @@
 """Train/test splits: contiguous k folds in time order, per-viewer holdouts, and a
-repeatable hash split.  None of them uses a window over the whole table."""
+repeatable hash split.  None of them uses a window over the whole table, and none
+lets a group of identical rows become one unsplittable key."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.ranking import top_k_per_group, with_row_index
 from rillet.session import checkpoint_dir, workspace
 from rillet.sources.ingest import rating_is_valid
-from rillet.sources.files import write_delimited
 from rillet.sources.tables import read_table
 
 RATING_COLS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -32,9 +32,26 @@ def block_of(position: Column, total: Column, k: int) -> Column:
             .otherwise(r + F.floor((position - big) / F.nullif(q, F.lit(0)))) + 1).cast("int")
 
 
+def with_position(rows: DataFrame, name: str = "_pos_id") -> DataFrame:
+    """Add a unique row position, used to tell exact repeats apart.
+
+    ``monotonically_increasing_id`` depends only on the input partition and the
+    row's place in it, so it is the same every time a file scan is evaluated.
+    It keeps a key held by a great many identical rows from becoming one
+    unsplittable key.
+    """
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
 def kfold_assign(rows: DataFrame, k: int = 5) -> DataFrame:
-    """Add ``fold`` 1..k: contiguous blocks of the rows in time order."""
-    indexed = with_row_index(rows, [F.col(c) for c in FOLD_ORDER], "_pos", total="_n")
+    """Add ``fold`` 1..k: contiguous blocks of the rows in time order.
+
+    Exact repeats are interchangeable; a row position breaks their ties, so
+    the range partitioning behind the row index can split even a very large
+    group of identical rows.
+    """
+    order = [F.col(c) for c in FOLD_ORDER] + [F.col("_pos_id")]
+    indexed = with_row_index(with_position(rows), order, "_pos", total="_n")
     return indexed.select(*RATING_COLS, block_of(F.col("_pos"), F.col("_n"), k).alias("fold"))
 
 
@@ -47,32 +64,23 @@ def fold_train_sets(folds: DataFrame, k: int = 5) -> DataFrame:
 def holdout_assign(rows: DataFrame, variants: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """(rating columns, variant, side): per user, positions lo..hi in time order are test.
 
-    Exact repeats are collapsed with a multiplicity first, only each user's
-    first ``max(hi)`` distinct rows are ranked (Spark trims every group to that
-    many rows before the shuffle), and copies are split between test and base
-    by their positions, so a very active user costs no more than any other.
+    Every row gets a unique position; each user's first ``max(hi)`` rows are
+    ranked (Spark trims every group to that many rows before the shuffle) and
+    their ranks are joined back on the position.  A very active user, or a row
+    repeated a great many times, costs no more than any other, and no row is
+    ever expanded from a count.
     """
     variants = variants or {"ua": (1, 10), "ub": (11, 20)}
     depth = max(hi for _, hi in variants.values())
-    distinct = rows.groupBy(*RATING_COLS).agg(F.count(F.lit(1)).alias("_copies"))
-    order = [F.col(c) for c in HOLDOUT_ORDER]
-    first = top_k_per_group(distinct, ["user_id"], order, depth, "_r")
-    w = Window.partitionBy("user_id").orderBy("_r").rowsBetween(Window.unboundedPreceding, 0)
-    first = first.withColumn("_end", F.sum("_copies").over(w)).select(*RATING_COLS, "_end", "_copies")
-    placed = distinct.join(first.drop("_copies"), RATING_COLS, "left")
-    start = F.col("_end") - F.col("_copies") + 1
-    parts = []
-    for name, (lo, hi) in variants.items():
-        overlap = F.greatest(F.lit(0), F.least(F.col("_end"), F.lit(hi)) - F.greatest(start, F.lit(lo)) + 1)
-        test = F.when(F.col("_end").isNull(), F.lit(0)).otherwise(overlap)
-        parts.append(F.struct(F.lit(name).alias("variant"), F.lit("test").alias("side"), test.alias("n")))
-        parts.append(F.struct(F.lit(name).alias("variant"), F.lit("base").alias("side"),
-                              (F.col("_copies") - test).alias("n")))
-    spread = placed.select(*RATING_COLS, F.explode(F.array(*parts)).alias("_s"))
-    return (spread.where(F.col("_s.n") > 0)
-            .select(*RATING_COLS, F.col("_s.variant").alias("variant"), F.col("_s.side").alias("side"),
-                    F.explode(F.sequence(F.lit(1), F.col("_s.n"))).alias("_copy"))
-            .drop("_copy"))
+    rows = with_position(rows)
+    order = [F.col(c) for c in HOLDOUT_ORDER] + [F.col("_pos_id")]
+    first = top_k_per_group(rows, ["user_id"], order, depth, "_r").select("_pos_id", "_r")
+    placed = rows.join(first, "_pos_id", "left")
+    sides = [F.struct(F.lit(name).alias("variant"),
+                      F.when(F.col("_r").between(lo, hi), F.lit("test")).otherwise(F.lit("base")).alias("side"))
+             for name, (lo, hi) in variants.items()]
+    return (placed.select(*RATING_COLS, F.explode(F.array(*sides)).alias("_s"))
+            .select(*RATING_COLS, F.col("_s.variant").alias("variant"), F.col("_s.side").alias("side")))
 
 
 def hash_fraction(key: Column, seed: int) -> Column:

@@ -137,3 +137,15 @@ def test_holdouts_number_each_viewers_rows_in_time_order(spark, rows):
             expected[(*row, "ua", "test" if pos <= 10 else "base")] += 1
             expected[(*row, "ub", "test" if 11 <= pos <= 20 else "base")] += 1
     assert got == expected
+
+
+def test_a_huge_group_of_identical_rows_is_split_and_numbered(spark):
+    # Made-up ratings: one event delivered 300 times next to a few others.
+    base = dt.datetime(2026, 1, 1)
+    data = [(1, 5, 4, base)] * 300 + [(1, m, 3, base + dt.timedelta(hours=m)) for m in range(6, 12)]
+    df = spark.createDataFrame(data, "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
+    sizes = collections.Counter(r.fold for r in splits.kfold_assign(df, 5).collect())
+    assert sorted(sizes.values()) == [61, 61, 61, 61, 62]
+    sides = collections.Counter((r.variant, r.side, r.movie_id) for r in splits.holdout_assign(df).collect())
+    assert sides[("ua", "test", 5)] == 10 and sides[("ub", "test", 5)] == 10
+    assert sides[("ua", "base", 5)] == 290 and sum(v for (var, _, _), v in sides.items() if var == "ua") == 306
