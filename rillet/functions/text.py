@@ -47,10 +47,3 @@ def ascii_words(text: str | Column) -> Column:
 def strip_non_ascii(text: str | Column) -> Column:
     """Delete every character above U+007F, keeping the rest in order."""
     return F.regexp_replace(_col(text), NON_ASCII_CHAR, "")
-
-
-TOKENIZERS = {
-    "whitespace": whitespace_tokens,
-    "unicode": unicode_words,
-    "ascii": ascii_words,
-}

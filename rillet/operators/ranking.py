@@ -1,4 +1,4 @@
-"""Top-k, top-k per group, and a row index over a total order without a one-task window."""
+"""Top-k per group, and a row index over a total order without a one-task window."""
 
 from __future__ import annotations
 
@@ -10,11 +10,6 @@ from rillet.session import checkpoint_dir
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
-    """The first k rows in ``order``; Spark plans it as a map-side top-k."""
-    return df.orderBy(*order).limit(k)
-
-
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group.
 
