@@ -3,11 +3,12 @@ breadth-first distances."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
-from rillet.functions.adjacency import INTEGER_TOKEN
 from rillet.operators.bfs import arrivals, bfs_distances
 from rillet.operators.lookup import attach_labels
 from rillet.operators.udfs import expand_rows
@@ -97,15 +98,22 @@ def pairwise_pairs(ids: list[int]) -> list[tuple[int, int]]:
 
 @udtf(returnType="src: bigint, dst: bigint, line_id: bigint", useArrow=True)
 class AdjacencyExpand:
-    """A user table function: one adjacency line to its edge rows."""
+    """A user table function: one adjacency line to its edge rows.
+
+    Tokens are runs of anything but Java's white space (space, tab, line feed,
+    vertical tab, form feed, carriage return), as the built-in tokenizer splits.
+    """
+
+    SEPARATOR = re.compile(r"[ \t\n\x0b\f\r]+")
+    INTEGER = re.compile(r"[+-]?[0-9]+")
+    LONG_RANGE = range(-(1 << 63), 1 << 63)
 
     def eval(self, line_id: int, line: str):
-        import re
-        tokens = [t for t in re.split(r"[ \t\n\x0b\f\r]+", line or "") if t]
-        if not tokens or not all(re.fullmatch(INTEGER_TOKEN[1:-1], t) for t in tokens):
+        tokens = [t for t in self.SEPARATOR.split(line or "") if t]
+        if not tokens or not all(self.INTEGER.fullmatch(t) for t in tokens):
             return
         values = [int(t) for t in tokens]
-        if any(v < -(1 << 63) or v >= (1 << 63) for v in values):
+        if any(v not in self.LONG_RANGE for v in values):
             return
         if len(values) == 1:
             yield values[0], None, line_id

@@ -74,3 +74,17 @@ def test_adjacency_triage_gives_edges_and_one_row_per_bad_line(spark):
     assert sorted(map(tuple, parsed.collect()), key=repr) == \
         sorted(map(tuple, out.where("outcome = 'clean'").select("src", "dst", "line_id").collect()), key=repr)
     assert quarantine.count() == 2
+
+
+def test_table_function_expansion_equals_the_built_in_parse(spark):
+    from rillet.operators.udfs import expand_rows
+    from rillet.plans.graph import AdjacencyExpand
+    # Made-up adjacency lines with tabs, signs, overflow, bad tokens and empty lines.
+    rows = [(1, "1 2 2 3"), (2, "4"), (3, "5 x"), (4, ""), (5, " 6\t7 "), (6, "+8 -9"),
+            (7, "99999999999999999999 1"), (8, "9223372036854775807 1"), (9, "\t\t")]
+    lines = spark.createDataFrame(rows, "line_id bigint, line string")
+    by_udtf = sorted(map(tuple, expand_rows(spark, lines, AdjacencyExpand, ["line_id", "line"], "odd_lines")
+                         .collect()), key=repr)
+    by_parse = sorted(map(tuple, ingest.parse_adjacency(lines)[0].select("src", "dst", "line_id").collect()), key=repr)
+    assert by_udtf == by_parse
+    assert (9223372036854775807, 1, 8) in by_udtf and not any(r[2] == 7 for r in by_udtf)
