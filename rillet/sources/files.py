@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import StructType
 
 # Writing keeps every space; the CSV writer trims by default.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -42,7 +42,7 @@ def parse_records(lines: DataFrame, sep: str, schema: str, column: str = "value"
     position, to the declared ``schema`` ("name type, ...").  A missing or
     unparsable field is null; fields beyond the schema are ignored."""
     parts = F.split(F.col(column), re.escape(sep))
-    fields = _parse_datatype_string(schema).fields
+    fields = StructType.fromDDL(schema).fields
     return lines.select(*[F.get(parts, i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
 
 
