@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+# A whole line of integer tokens separated by white space, with optional white space around;
+# \z is the very end (a final U+2028 or U+0085 does not end the line early as with $).
+INTEGER_LINE = r"^\s*[+-]?[0-9]+(?:\s+[+-]?[0-9]+)*\s*\z"
+# A run of digits long enough to overflow a long.
+LONG_DIGIT_RUN = r"[0-9]{19,}"
 
 
 def adjacency_tokens(line: str | Column) -> Column:
@@ -14,8 +19,18 @@ def adjacency_tokens(line: str | Column) -> Column:
     return F.array_remove(F.split(line, r"\s+"), "")
 
 
-def all_integer_tokens(tokens: Column) -> Column:
-    """True when there is at least one token and every token is a long integer."""
-    return (F.size(tokens) > 0) & F.forall(
+def all_integer_tokens(tokens: Column, line: str | Column | None = None) -> Column:
+    """True when there is at least one token and every token is a long integer.
+
+    Given the ``line`` the tokens came from, the test is one whole-line pattern,
+    which stays in generated code; only a line holding a run of 19 or more
+    digits (the only tokens that can overflow a long) is checked token by
+    token.
+    """
+    exact = (F.size(tokens) > 0) & F.forall(
         tokens, lambda t: t.rlike(INTEGER_TOKEN) & t.try_cast("bigint").isNotNull()
     )
+    if line is None:
+        return exact
+    line = F.col(line) if isinstance(line, str) else line
+    return F.when(line.rlike(LONG_DIGIT_RUN), exact).otherwise(F.coalesce(line.rlike(INTEGER_LINE), F.lit(False)))

@@ -219,7 +219,7 @@ def parse_adjacency(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine.
     """
     tok = lines.withColumn("_t", adjacency_tokens("line"))
-    ok = all_integer_tokens(F.col("_t"))
+    ok = all_integer_tokens(F.col("_t"), "line")
     edges = tok.where(ok).select(
         F.col("_t")[0].cast("bigint").alias("src"),
         F.explode_outer(F.slice(F.col("_t"), 2, F.greatest(F.size("_t") - 1, F.lit(0)))).alias("_d"),
@@ -238,7 +238,7 @@ def triage_adjacency(lines: DataFrame) -> DataFrame:
     """
     # The check is computed once, in its own projection, and then read as a column.
     tok = (lines.withColumn("_t", adjacency_tokens("line"))
-           .withColumn("_ok", all_integer_tokens(F.col("_t"))))
+           .withColumn("_ok", all_integer_tokens(F.col("_t"), "line")))
     ok = F.col("_ok")
     neighbours = F.when(ok, F.slice(F.col("_t"), 2, F.greatest(F.size("_t") - 1, F.lit(0))))
     return tok.select(

@@ -47,17 +47,23 @@ def test_access_lines_parse_whole_or_not_at_all(spark):
 def test_adjacency_lines_tokenise_on_any_white_space(spark):
     # Made-up adjacency lines: tabs, doubled and trailing spaces, bad tokens, a bare vertex.
     rows = [(1, "5 6  7 \t8 "), (2, "9"), (3, "  "), (4, "10 x 11"), (5, "12 12 13"),
-            (6, "99999999999999999999 1"), (7, "\t14\t15")]
+            (6, "99999999999999999999 1"), (7, "\t14\t15"), (8, "16 17\u2028"), (9, "18\u0085"),
+            (10, "9223372036854775807 1"), (11, "-9223372036854775809 1"), (12, "+19 -20\n")]
     lines = spark.createDataFrame(rows, "line_id bigint, line string")
     tokens = lines.select("line_id", adjacency_tokens("line").alias("t"),
-                          all_integer_tokens(adjacency_tokens("line")).alias("ok"))
-    ok = {r.line_id: r.ok for r in tokens.collect()}
-    assert ok == {1: True, 2: True, 3: False, 4: False, 5: True, 6: False, 7: True}
+                          all_integer_tokens(adjacency_tokens("line")).alias("exact"),
+                          all_integer_tokens(adjacency_tokens("line"), "line").alias("ok"))
+    got = tokens.collect()
+    assert all(r.ok == r.exact for r in got)
+    ok = {r.line_id: r.ok for r in got}
+    assert ok == {1: True, 2: True, 3: False, 4: False, 5: True, 6: False, 7: True, 8: False, 9: False,
+                  10: True, 11: False, 12: True}
     edges, quarantine = parse_adjacency(lines)
     got = sorted((r.src, r.dst, r.line_id) for r in edges.collect() if r.dst is not None)
-    assert got == [(5, 6, 1), (5, 7, 1), (5, 8, 1), (12, 12, 5), (12, 13, 5), (14, 15, 7)]
+    assert got == [(5, 6, 1), (5, 7, 1), (5, 8, 1), (12, 12, 5), (12, 13, 5), (14, 15, 7), (19, -20, 12),
+                   (9223372036854775807, 1, 10)]
     assert [(r.src, r.dst) for r in edges.collect() if r.dst is None] == [(9, None)]
-    assert sorted(r.line_id for r in quarantine.collect()) == [3, 4, 6]
+    assert sorted(r.line_id for r in quarantine.collect()) == [3, 4, 6, 8, 9, 11]
 
 
 def test_tokenizers_follow_their_character_classes(spark):
