@@ -40,8 +40,15 @@ def unicode_words(text: str | Column) -> Column:
 
 
 def ascii_words(text: str | Column) -> Column:
-    """Runs of ASCII letters, digits and underscore, lower-cased after splitting."""
-    return F.transform(split_tokens(text, ASCII_NON_WORD_RUN), lambda t: F.lower(t))
+    """Runs of ASCII letters, digits and underscore, lower-cased after splitting.
+
+    Splitting must come first: lower-casing can turn a non-ASCII letter into an
+    ASCII one (the Kelvin sign becomes "k").  The words hold no spaces, so they
+    are joined with spaces, lower-cased as one string and split again, which
+    keeps the whole expression in generated code.
+    """
+    words = split_tokens(text, ASCII_NON_WORD_RUN)
+    return F.array_remove(F.split(F.lower(F.array_join(words, " ")), " "), "")
 
 
 def strip_non_ascii(text: str | Column) -> Column:

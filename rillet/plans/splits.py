@@ -57,7 +57,7 @@ def kfold_assign(rows: DataFrame, k: int = 5) -> DataFrame:
 
 def fold_train_sets(folds: DataFrame, k: int = 5) -> DataFrame:
     """Each row once for every fold it is not in (train_for)."""
-    others = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda i: i != F.col("fold"))
+    others = F.array_remove(F.sequence(F.lit(1), F.lit(k)), F.col("fold"))
     return folds.select(*RATING_COLS, F.explode(others).alias("train_for"))
 
 

@@ -127,3 +127,10 @@ def test_records_split_on_a_literal_separator_and_cast_by_position(spark):
     lines = _one_col(spark, ["1::2::3.5", "4::x", "5::6::7::extra", ""], "value string")
     got = [tuple(r) for r in parse_records(lines, "::", "a bigint, b int, c double").collect()]
     assert got == [(1, 2, 3.5), (4, None, None), (5, 6, 7.0), (None, None, None)]
+
+
+def test_ascii_words_split_before_lower_casing(spark):
+    # Made-up text: a Kelvin sign, a dotted capital I and a line with no word at all.
+    df = _one_col(spark, ["Kelvin İstanbul MIXED_Case 42", "", "--- ...", None])
+    got = [r.a for r in df.select(ascii_words("v").alias("a")).collect()]
+    assert got == [["elvin", "stanbul", "mixed_case", "42"], [], [], None]
