@@ -157,3 +157,18 @@ def test_current_ratings_merge_is_idempotent_and_order_free(spark):
     b = sorted(map(tuple, current.current_ratings(spark, two).collect()))
     assert a == b
     assert a == [(1, 10, 5, base + dt.timedelta(days=1), 3), (2, 10, 4, base, 2), (2, 11, 1, base, 1)]
+
+
+def test_an_uncommitted_attempt_is_never_read(spark):
+    base = dt.datetime(2026, 1, 1)
+    schema = "user_id bigint, movie_id bigint, rating int, rated_at timestamp"
+    table = os.path.join(tempfile.mkdtemp(prefix="rillet-merge-"), "t")
+    current.merge_batch(spark, table, spark.createDataFrame([(1, 10, 3, base)], schema), "b1")
+    # A write that died before its commit record: its rows sit in the table uncommitted.
+    (current.batch_summary(spark.createDataFrame([(1, 10, 5, base + dt.timedelta(days=1))], schema))
+     .withColumn("batch_id", F.lit("b2")).withColumn("attempt", F.lit("lost"))
+     .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{table}/summaries"))
+    assert [tuple(r) for r in current.current_ratings(spark, table).collect()] == [(1, 10, 3, base, 1)]
+    assert current.merge_batch(spark, table, spark.createDataFrame([(1, 10, 5, base + dt.timedelta(days=1))], schema), "b2")
+    assert [tuple(r) for r in current.current_ratings(spark, table).collect()] == \
+        [(1, 10, 5, base + dt.timedelta(days=1), 2)]
