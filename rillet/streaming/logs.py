@@ -2,9 +2,10 @@
 sliding-window endpoint counts, each resumable from its checkpoint.
 
 Complete-mode results are written by ``foreachBatch`` into a Parquet table
-partitioned by (epoch, attempt); the latest epoch is the current result.  A
-batch replayed after a restart writes a new attempt of the same epoch with the
-same content, so nothing is deleted and nothing is counted twice.
+partitioned by (epoch, attempt), each followed by a commit record; the latest
+committed epoch is the current result.  A batch replayed after a restart writes
+a new attempt of the same epoch with the same content, so nothing is deleted,
+nothing is counted twice, and a half-written attempt is never read.
 """
 
 from __future__ import annotations
@@ -58,34 +59,42 @@ def status_counts(parsed: DataFrame) -> DataFrame:
 
 # ---- sinks --------------------------------------------------------------------------
 
+COMMIT_SCHEMA = "epoch bigint, attempt string"
+
+
 def epoch_table_writer(path: str, transform=None):
-    """foreachBatch function writing each complete result as a new (epoch, attempt) partition."""
+    """foreachBatch function writing each complete result as a new (epoch, attempt) partition
+    of ``path``/results, then a commit record (epoch, attempt) to ``path``/commits."""
     attempt = uuid.uuid4().hex
 
     def write(batch: DataFrame, epoch: int) -> None:
         out = transform(batch) if transform else batch
         (out.withColumn("_epoch", F.lit(epoch)).withColumn("_attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("_epoch", "_attempt").parquet(path))
+         .write.mode("append").partitionBy("_epoch", "_attempt").parquet(f"{path}/results"))
+        (batch.sparkSession.createDataFrame([(epoch, attempt)], COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{path}/commits"))
 
     return write
 
 
 def latest_epoch(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The most recent complete result written by :func:`epoch_table_writer`.
+    """The most recent committed complete result written by :func:`epoch_table_writer`.
 
-    The newest (epoch, attempt) is one value read from the partition columns;
-    filtering on it is a static partition filter, so only that partition's
-    files are read, however many epochs the table holds.  A stream that has not
-    completed a batch yet has no table, and its result is empty (``schema``).
+    The newest committed (epoch, attempt) is one value read from the small
+    commit log; filtering the results on it is a static partition filter, so
+    only that partition's files are read, however many epochs the table holds.
+    An attempt that failed before its commit is never read.  A stream that has
+    not completed a batch yet has no result, and it is empty (``schema``).
     """
     try:
-        table = spark.read.parquet(path)
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits")
+        last = commits.agg(F.max(F.struct("epoch", "attempt")).alias("m")).first().m
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    last = table.agg(F.max(F.struct("_epoch", "_attempt")).alias("m")).first().m
+        last = None
     if last is None:
-        return table.drop("_epoch", "_attempt")
-    chosen = (F.col("_epoch") == F.lit(last["_epoch"])) & (F.col("_attempt") == F.lit(last["_attempt"]))
+        return spark.createDataFrame([], schema)
+    table = spark.read.parquet(f"{path}/results")
+    chosen = (F.col("_epoch") == F.lit(last["epoch"])) & (F.col("_attempt") == F.lit(last["attempt"]))
     return table.where(chosen).drop("_epoch", "_attempt")
 
 
