@@ -98,21 +98,28 @@ class Factorisation:
         return self.model.transform(indexed).drop("u", "i")
 
 
+RATINGS_PER_BLOCK = 1_000_000
+
+
+def factor_blocks(spark: SparkSession, ratings: int) -> int:
+    """Factor blocks per side: one per million ratings, at least MLlib's default of ten and
+    at most the cluster's cores.  Recommending for everyone pairs every user block with
+    every movie block, so blocks follow the data, not the shuffle width."""
+    return max(10, min(spark.sparkContext.defaultParallelism, -(-ratings // RATINGS_PER_BLOCK)))
+
+
 def fit_factorisation(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
                       seed: int = 42) -> Factorisation:
     """ALS on ratings 1..5 (repeats are separate observations)."""
     spark = ratings.sparkSession
     train = ratings.where(rating_is_valid() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    # Factor blocks follow the session's shuffle width, so a large cluster is not held
-    # to MLlib's default of ten blocks per side.
-    blocks = max(10, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
-              ratingCol="rating", implicitPrefs=False, coldStartStrategy="drop", nonnegative=False,
-              numUserBlocks=blocks, numItemBlocks=blocks)
-    lo_u, hi_u, lo_i, hi_i = train.agg(F.min("user_id"), F.max("user_id"),
-                                       F.min("movie_id"), F.max("movie_id")).first()
+    n, lo_u, hi_u, lo_i, hi_i = train.agg(F.count(F.lit(1)), F.min("user_id"), F.max("user_id"),
+                                          F.min("movie_id"), F.max("movie_id")).first()
     if lo_u is None:
         return Factorisation(spark, None)
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
+              ratingCol="rating", implicitPrefs=False, coldStartStrategy="drop", nonnegative=False,
+              numUserBlocks=factor_blocks(spark, n), numItemBlocks=factor_blocks(spark, n))
     rating = F.col("rating").cast("float").alias("rating")
     if min(lo_u, lo_i) >= 0 and max(hi_u, hi_i) <= INT_MAX:
         data = train.select(F.col("user_id").cast("int").alias("u"), F.col("movie_id").cast("int").alias("i"), rating)
