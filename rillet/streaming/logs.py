@@ -44,6 +44,11 @@ def parsed_stream(raw: DataFrame) -> DataFrame:
     return parse_access_log(raw).select(*STREAM_COLUMNS)
 
 
+def stamp_ingest_time(rows: DataFrame, name: str = "ingested_at") -> DataFrame:
+    """Stamp each row with the time it is processed (the micro-batch's time in a stream)."""
+    return rows.withColumn(name, F.current_timestamp())
+
+
 def windowed_counts(parsed: DataFrame, time: Column | str = "event_time", size: str = "30 seconds",
                     slide: str = "10 seconds") -> DataFrame:
     t = F.col(time) if isinstance(time, str) else time
@@ -174,7 +179,7 @@ def run_stream_top_endpoints(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str) -> DataFrame:
     """Windows over the time each row is processed, not the time in the line."""
     sink, ckpt = _paths(spark, "top_endpoints_ingest_time", root)
-    stamped = parsed_stream(log_stream(spark, root)).withColumn("ingested_at", F.current_timestamp())
+    stamped = stamp_ingest_time(parsed_stream(log_stream(spark, root)))
     counts = windowed_counts(stamped, "ingested_at")
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
     await_stream(start_complete(ordered, "top_endpoints_ingest_time", sink, ckpt, rank_windows))
