@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.ranking import top_k_per_group
@@ -28,11 +28,13 @@ def host_traffic(log: DataFrame) -> DataFrame:
     )
 
 
-def window_endpoint_counts(log: DataFrame, time: str = "event_time", size: str = "30 seconds",
+def window_endpoint_counts(log: DataFrame, time: Column | str = "event_time", size: str = "30 seconds",
                            slide: str = "10 seconds") -> DataFrame:
-    """Rows per sliding window (aligned to the epoch) and endpoint."""
-    return (log.where(F.col(time).isNotNull() & F.col("endpoint").isNotNull())
-            .groupBy(F.window(time, size, slide).alias("w"), "endpoint")
+    """Rows per sliding window (aligned to the epoch) and endpoint; rows without a time
+    or an endpoint are left out.  Works on a table and on a stream alike."""
+    t = F.col(time) if isinstance(time, str) else time
+    return (log.where(t.isNotNull() & F.col("endpoint").isNotNull())
+            .groupBy(F.window(t, size, slide).alias("w"), "endpoint")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "endpoint", "n"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from rillet.functions.logs import PARSED_FIELDS
 from rillet.operators.ranking import with_row_index
-from rillet.plans.logs import window_counts_sql
+from rillet.plans.logs import window_counts_sql, window_endpoint_counts
 from rillet.session import workspace
 from rillet.sources.ingest import PARSED_ACCESS_LOG_SQL, parse_access_log
 from rillet.sources.tables import ACCESS_LOG_SCHEMA
@@ -49,15 +49,6 @@ def stamp_ingest_time(rows: DataFrame, name: str = "ingested_at") -> DataFrame:
     return rows.withColumn(name, F.current_timestamp())
 
 
-def windowed_counts(parsed: DataFrame, time: Column | str = "event_time", size: str = "30 seconds",
-                    slide: str = "10 seconds") -> DataFrame:
-    t = F.col(time) if isinstance(time, str) else time
-    rows = parsed.where(t.isNotNull() & F.col("endpoint").isNotNull())
-    return (rows.groupBy(F.window(t, size, slide).alias("w"), "endpoint")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "endpoint", "n"))
-
-
 def status_counts(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
@@ -163,14 +154,14 @@ def run_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_endpoint_windows(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _paths(spark, "endpoint_windows", root)
-    result = windowed_counts(parsed_stream(log_stream(spark, root)))
+    result = window_endpoint_counts(parsed_stream(log_stream(spark, root)))
     await_stream(start_complete(result, "endpoint_windows", sink, ckpt))
     return latest_epoch(spark, sink, result.schema)
 
 
 def run_stream_top_endpoints(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _paths(spark, "top_endpoints", root)
-    counts = windowed_counts(parsed_stream(log_stream(spark, root)))
+    counts = window_endpoint_counts(parsed_stream(log_stream(spark, root)))
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
     await_stream(start_complete(ordered, "top_endpoints", sink, ckpt, rank_windows))
     return latest_epoch(spark, sink, RANKED_WINDOWS_SCHEMA)
@@ -180,7 +171,7 @@ def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str) -> Data
     """Windows over the time each row is processed, not the time in the line."""
     sink, ckpt = _paths(spark, "top_endpoints_ingest_time", root)
     stamped = stamp_ingest_time(parsed_stream(log_stream(spark, root)))
-    counts = windowed_counts(stamped, "ingested_at")
+    counts = window_endpoint_counts(stamped, "ingested_at")
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
     await_stream(start_complete(ordered, "top_endpoints_ingest_time", sink, ckpt, rank_windows))
     return latest_epoch(spark, sink, RANKED_WINDOWS_SCHEMA)
@@ -191,7 +182,7 @@ def run_stream_endpoint_windows_watermarked(spark: SparkSession, root: str, dela
     """Append finished windows; rows later than ``delay`` behind the newest event are dropped."""
     sink, ckpt = _paths(spark, "endpoint_windows_watermarked", root)
     parsed = parsed_stream(log_stream(spark, root)).withWatermark("event_time", delay)
-    result = windowed_counts(parsed, "event_time", size, slide)
+    result = window_endpoint_counts(parsed, "event_time", size, slide)
     query = (result.writeStream.format("parquet").outputMode("append")
              .option("path", sink).option("checkpointLocation", ckpt)
              .trigger(availableNow=True).start())

@@ -97,7 +97,7 @@ def test_window_counts_put_each_row_in_three_windows(spark):
     root = tempfile.mkdtemp(prefix="rillet-stream-src-")
     _write_log(spark, root, "a.parquet", _batch(25, 12) + ODD)
     parsed = stream_logs.parsed_stream(spark.read.schema(ACCESS_LOG_SCHEMA).parquet(root))
-    counts = stream_logs.windowed_counts(parsed).collect()
+    counts = stream_logs.window_endpoint_counts(parsed).collect()
     assert sum(r.n for r in counts) == 3 * 13
     starts_of_second_30 = sorted(r.window_start for r in counts
                                  if r.endpoint == "/p1" and r.window_start <= dt.datetime(2026, 3, 1, 12, 0, 30)
@@ -127,7 +127,7 @@ def test_watermark_drops_rows_later_than_the_delay(spark):
                       _write_log(spark, root, "d.parquet", _batch(1, 1, late=True))])
     parsed = stream_logs.parsed_stream(
         stream_logs.log_stream(spark, root, "*.parquet", files_per_batch=1)).withWatermark("event_time", "10 minutes")
-    result = stream_logs.windowed_counts(parsed)
+    result = stream_logs.window_endpoint_counts(parsed)
     query = (result.writeStream.format("parquet").outputMode("append").option("path", sink)
              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     stream_logs.await_stream(query)
