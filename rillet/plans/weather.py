@@ -17,6 +17,15 @@ def station_min_temperature(readings: DataFrame) -> DataFrame:
             .orderBy("min_f", "station_id"))
 
 
+def station_max_temperature(readings: DataFrame) -> DataFrame:
+    """Highest maximum temperature recorded at each station, in Fahrenheit, hottest first
+    (kind matched exactly)."""
+    return (readings.where((F.col("kind") == "TMAX") & F.col("value").isNotNull())
+            .groupBy("station_id").agg(F.max("value").alias("_m"))
+            .select("station_id", to_fahrenheit("_m").alias("max_f"))
+            .orderBy(F.desc("max_f"), "station_id"))
+
+
 def station_extremes(readings: DataFrame) -> DataFrame:
     """Lowest TMIN and highest TMAX of each station side by side, in one pass."""
     kind = F.col("kind")
@@ -37,6 +46,10 @@ def run_station_min_temperature(spark: SparkSession, root: str) -> DataFrame:
     return station_min_temperature(read_table(spark, root, "readings"))
 
 
+def run_station_max_temperature(spark: SparkSession, root: str) -> DataFrame:
+    return station_max_temperature(read_table(spark, root, "readings"))
+
+
 def run_station_extremes(spark: SparkSession, root: str) -> DataFrame:
     return station_extremes(read_table(spark, root, "readings"))
 
@@ -55,6 +68,11 @@ SELECT station_id, {_fahrenheit_sql('min(value)')} AS min_f
 FROM readings WHERE kind = 'TMIN' AND value IS NOT NULL GROUP BY station_id ORDER BY min_f, station_id
 """
 
+STATION_MAX_TEMPERATURE_SQL = f"""
+SELECT station_id, {_fahrenheit_sql('max(value)')} AS max_f
+FROM readings WHERE kind = 'TMAX' AND value IS NOT NULL GROUP BY station_id ORDER BY max_f DESC, station_id
+"""
+
 STATION_EXTREMES_SQL = f"""
 SELECT station_id,
        {_fahrenheit_sql("min(CASE WHEN kind = 'TMIN' THEN value END)")} AS min_f,
