@@ -39,10 +39,16 @@ def elastic_net_line(points: DataFrame, reg: float = 0.3, mix: float = 0.8,
     """
     rows = points.where(F.col(x).isNotNull() & F.col(label).isNotNull())
     s = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("mx"), F.avg(label).alias("my"),
-                 F.stddev_pop(x).alias("sx"), F.stddev_pop(label).alias("sy"), F.corr(x, label).alias("rho"))
-    rho, sx, sy = F.col("rho"), F.col("sx"), F.col("sy")
-    shrunk = F.greatest(F.abs(rho) - F.lit(mix * reg) / sy, F.lit(0.0)) / (F.lit(1.0) + F.lit((1 - mix) * reg) / sy)
-    slope = F.when((sx == 0) | (sy == 0) | sx.isNull(), F.lit(0.0)).otherwise(F.signum(rho) * shrunk * sy / sx)
+                 F.stddev_pop(x).alias("sx"), F.stddev_pop(label).alias("sy"),
+                 F.covar_pop(x, label).alias("cxy"))
+    sx, sy = F.col("sx"), F.col("sy")
+    # With ANSI arithmetic a zero deviation must not reach a division; try_divide gives
+    # null there and the zero-deviation branch below sets the slope to 0.
+    rho = F.try_divide(F.col("cxy"), sx * sy)
+    shrunk = F.try_divide(F.greatest(F.abs(rho) - F.try_divide(F.lit(mix * reg), sy), F.lit(0.0)),
+                          F.lit(1.0) + F.try_divide(F.lit((1 - mix) * reg), sy))
+    slope = (F.when((sx == 0) | (sy == 0) | sx.isNull(), F.lit(0.0))
+             .otherwise(F.signum(rho) * shrunk * F.try_divide(sy, sx)))
     return s.select(slope.alias("slope"), "mx", "my", "n").select(
         "slope", (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"), "n")
 
