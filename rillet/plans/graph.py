@@ -66,10 +66,15 @@ def graph_vertices(edges: DataFrame) -> DataFrame:
 
 def search(edges: DataFrame, sources: list[int], max_hops: int = 10,
            targets: DataFrame | None = None) -> DataFrame:
-    """(source, vertex_id, distance) from each given source that occurs in the graph."""
-    spark = edges.sparkSession
-    wanted = spark.createDataFrame([(int(s),) for s in dict.fromkeys(sources)], "source bigint")
-    present = wanted.join(graph_vertices(edges), wanted.source == F.col("v"), "left_semi")
+    """(source, vertex_id, distance) from each given source that occurs in the graph.
+
+    The sources are a short list, so which of them occur is found by filtering
+    the edge ends on the list before the de-duplication; only matching ends are
+    shuffled.
+    """
+    ids = [int(s) for s in dict.fromkeys(sources)]
+    present = (graph_vertices(edges.where(F.col("src").isin(ids) | F.col("dst").isin(ids)))
+               .where(F.col("v").isin(ids)).select(F.col("v").alias("source")))
     return bfs_distances(links(edges), present, max_hops, targets)
 
 
