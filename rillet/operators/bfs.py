@@ -54,13 +54,18 @@ def bfs_distances(links: DataFrame, sources: DataFrame, max_hops: int = 10,
 
 
 def arrivals(edge_rows: DataFrame, distances: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(source, target, distance, arrivals) for each (source, target) of ``pairs``.
+    """(source, target, distance, arrivals) for each (source, target) of ``pairs``, a short
+    list such as the pairs of twenty vertices.
 
     ``distance`` comes from ``distances`` (null when unreached); ``arrivals``
     counts edge rows, repeats included, from a vertex at distance - 1 into the
     target, and is 0 when the distance is 0 or null.
     """
-    d = pairs.join(distances.withColumnRenamed("vertex_id", "target"), ["source", "target"], "left")
+    # The pair list is short: narrow the distances to it with a broadcast before the
+    # outer join, which could otherwise only build on (and so shuffle) all distances.
+    keys = F.broadcast(pairs.select("source", "target").distinct())
+    reached = distances.withColumnRenamed("vertex_id", "target").join(keys, ["source", "target"])
+    d = pairs.join(reached.select("source", "target", "distance"), ["source", "target"], "left")
     into = edge_rows.where(F.col("dst").isNotNull()).select(F.col("src"), F.col("dst").alias("target"))
     wanted = into.join(F.broadcast(pairs.select("target").distinct()), "target", "left_semi")
     prev = distances.select("source", F.col("vertex_id").alias("src"), F.col("distance").alias("_d_src"))
