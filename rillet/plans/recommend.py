@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rillet.operators.lookup import attach_labels
 from rillet.operators.ranking import with_row_index
 from rillet.plans.splits import holdout_assign, split_input
-from rillet.session import checkpoint_dir, workspace
+from rillet.session import checkpoint_dir, output
 from rillet.sources.files import write_table
 from rillet.sources.ingest import rating_is_valid
 from rillet.sources.tables import read_table
@@ -170,18 +170,21 @@ def run_als_recommendations(spark: SparkSession, root: str, users: list[int] | N
     return als_recommendations(spark, read_table(spark, root, "ratings"), read_table(spark, root, "movies"), users)
 
 
-def run_als_recommendations_all_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def run_als_recommendations_all_users(spark: SparkSession, root: str, k: int = 10,
+                                      out: str | None = None) -> DataFrame:
     """Write ten recommendations for every trained user and return the table as written."""
     fit = fit_factorisation(read_table(spark, root, "ratings"))
     recs = attach_labels(fit.recommend(None, k), read_table(spark, root, "movies"), "movie_id", ["title"])
     table = recs.select("user_id", "rank", "movie_id", "title", "predicted")
-    return write_table(table, workspace(spark, "als_recommendations"), mode="overwrite")
+    path, mode = output(spark, out, "als_recommendations")
+    return write_table(table, path, mode=mode)
 
 
-def run_als_model_factors(spark: SparkSession, root: str) -> DataFrame:
+def run_als_model_factors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Save user and movie factor tables; return them as written."""
     fit = fit_factorisation(read_table(spark, root, "ratings"))
-    table = write_table(fit.factors(), workspace(spark, "als_factors"), ["kind"], mode="overwrite")
+    path, mode = output(spark, out, "als_factors")
+    table = write_table(fit.factors(), path, ["kind"], mode=mode)
     return table.select("kind", "id", "features")
 
 

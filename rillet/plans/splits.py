@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.ranking import top_k_per_group, with_row_index
-from rillet.session import checkpoint_dir, workspace
+from rillet.session import checkpoint_dir, output
 from rillet.sources.ingest import rating_is_valid
 from rillet.sources.tables import read_table
 
@@ -106,12 +106,13 @@ def write_sorted_tsv(df: DataFrame, path: str, partition_by: list[str], mode: st
     return path
 
 
-def run_kfold_splits(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def run_kfold_splits(spark: SparkSession, root: str, k: int = 5, out: str | None = None) -> DataFrame:
     """Assign folds, write each fold's test and training files, return the assignment."""
     checkpoint_dir(spark)
     folds = kfold_assign(split_input(read_table(spark, root, "ratings")), k).checkpoint()
-    write_sorted_tsv(folds, workspace(spark, "kfold", "test"), ["fold"], mode="overwrite")
-    write_sorted_tsv(fold_train_sets(folds, k), workspace(spark, "kfold", "train"), ["train_for"], mode="overwrite")
+    path, mode = output(spark, out, "kfold")
+    write_sorted_tsv(folds, f"{path}/test", ["fold"], mode=mode)
+    write_sorted_tsv(fold_train_sets(folds, k), f"{path}/train", ["train_for"], mode=mode)
     return folds
 
 
@@ -119,12 +120,13 @@ def run_fold_train_sets(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     return fold_train_sets(kfold_assign(split_input(read_table(spark, root, "ratings")), k), k)
 
 
-def run_holdout_splits(spark: SparkSession, root: str) -> DataFrame:
+def run_holdout_splits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write test and base files per variant and return the assignment."""
     checkpoint_dir(spark)
-    out = holdout_assign(split_input(read_table(spark, root, "ratings"))).checkpoint()
-    write_sorted_tsv(out, workspace(spark, "holdout"), ["variant", "side"], mode="overwrite")
-    return out
+    assigned = holdout_assign(split_input(read_table(spark, root, "ratings"))).checkpoint()
+    path, mode = output(spark, out, "holdout")
+    write_sorted_tsv(assigned, path, ["variant", "side"], mode=mode)
+    return assigned
 
 
 def run_train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

@@ -65,3 +65,15 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     """
     base = checkpoint_dir(spark).rstrip("/") + f"/rillet-{_RUN_ID}"
     return "/".join([base, *parts]) if parts else base
+
+
+def output(spark: SparkSession, out: str | None, *parts: str) -> tuple[str, str]:
+    """Where a job writes, and with which save mode.
+
+    A path the caller names is never replaced: writing to it fails if it exists.
+    Without one the job writes to its own folder of this process's workspace,
+    which it may replace when run again.
+    """
+    if out:
+        return out, "errorifexists"
+    return workspace(spark, *parts), "overwrite"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions.adjacency import adjacency_tokens, all_integer_tokens
 from rillet.functions.logs import PARSED_FIELDS, parse_access_line, with_parsed_line
 from rillet.functions.numeric import to_cents
-from rillet.session import workspace
+from rillet.session import output
 from rillet.sources.files import write_table
 from rillet.sources.tables import read_table
 
@@ -252,29 +252,31 @@ def triage_adjacency(lines: DataFrame) -> DataFrame:
 
 # ---- jobs ---------------------------------------------------------------------------
 
-def _run(spark: SparkSession, name: str, raw: DataFrame, rules: Rules) -> DataFrame:
-    """Write the triaged table ``name`` (partitioned by outcome); return its clean rows."""
-    table = write_table(triage(raw, rules), workspace(spark, name), ["outcome"], mode="overwrite")
+def _run(spark: SparkSession, name: str, raw: DataFrame, rules: Rules, out: str | None = None) -> DataFrame:
+    """Write the triaged table (partitioned by outcome) to ``out`` or the workspace folder
+    ``name``; return its clean rows."""
+    path, mode = output(spark, out, name)
+    table = write_table(triage(raw, rules), path, ["outcome"], mode=mode)
     return table.where(F.col("outcome") == "clean").select(*rules.clean_names)
 
 
-def run_ingest_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, "ratings", read_table(spark, root, "ratings"), rating_rules())
+def run_ingest_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _run(spark, "ratings", read_table(spark, root, "ratings"), rating_rules(), out)
 
 
-def run_ingest_people(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, "people", read_table(spark, root, "people"), people_rules())
+def run_ingest_people(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _run(spark, "people", read_table(spark, root, "people"), people_rules(), out)
 
 
-def run_ingest_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, "purchases", read_table(spark, root, "purchases"), purchase_rules())
+def run_ingest_purchases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _run(spark, "purchases", read_table(spark, root, "purchases"), purchase_rules(), out)
 
 
-def run_ingest_weather_readings(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, "readings", read_table(spark, root, "readings"), reading_rules())
+def run_ingest_weather_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _run(spark, "readings", read_table(spark, root, "readings"), reading_rules(), out)
 
 
-def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
+def run_ingest_access_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the log table and its quarantine in one pass; return the clean requests.
 
     The table is partitioned by outcome and event date: ``outcome=clean``
@@ -285,14 +287,16 @@ def run_ingest_access_logs(spark: SparkSession, root: str) -> DataFrame:
     every task writing a small file for every date it saw.
     """
     triaged = triage_access_log(read_table(spark, root, "access_log")).hint("rebalance", "outcome", "event_date")
-    table = write_table(triaged, workspace(spark, "access_log"), ["outcome", "event_date"], mode="overwrite")
+    path, mode = output(spark, out, "access_log")
+    table = write_table(triaged, path, ["outcome", "event_date"], mode=mode)
     return table.where(F.col("outcome") == "clean").select(*PARSED_FIELDS, "received_at", "source_file")
 
 
-def run_parse_adjacency_edges(spark: SparkSession, root: str) -> DataFrame:
+def run_parse_adjacency_edges(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the edge table with its quarantined lines (partitioned by outcome); return the edges."""
     triaged = triage_adjacency(read_table(spark, root, "graph_lines"))
-    table = write_table(triaged, workspace(spark, "edges"), ["outcome"], mode="overwrite")
+    path, mode = output(spark, out, "edges")
+    table = write_table(triaged, path, ["outcome"], mode=mode)
     return table.where(F.col("outcome") == "clean").select("src", "dst", "line_id")
 
 

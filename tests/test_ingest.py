@@ -88,3 +88,19 @@ def test_table_function_expansion_equals_the_built_in_parse(spark):
     by_parse = sorted(map(tuple, ingest.parse_adjacency(lines)[0].select("src", "dst", "line_id").collect()), key=repr)
     assert by_udtf == by_parse
     assert (9223372036854775807, 1, 8) in by_udtf and not any(r[2] == 7 for r in by_udtf)
+
+
+def test_jobs_write_to_a_named_output_and_never_replace_it(spark, data_root):
+    import os
+    import tempfile
+
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    root = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="rillet-out-"), "people")
+    clean = ingest.run_ingest_people(spark, root, out=out)
+    assert clean.count() > 0
+    assert os.path.isdir(os.path.join(out, "outcome=clean"))
+    with pytest.raises(AnalysisException):
+        ingest.run_ingest_people(spark, root, out=out)
