@@ -130,46 +130,53 @@ def start_complete(result: DataFrame, name: str, sink: str, checkpoint: str, tra
 
 # ---- jobs ---------------------------------------------------------------------------
 
-def _paths(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
-    """Sink and checkpoint of a stream job over ``root``; a second run over the same
-    folder resumes from the checkpoint instead of starting again."""
+def _paths(spark: SparkSession, name: str, root: str, out: str | None = None) -> tuple[str, str]:
+    """Sink and checkpoint of a stream job over ``root``.
+
+    Under ``out`` they are stable, so a stream stopped in one process resumes in
+    the next; nothing there is ever deleted, only appended to.  Without ``out``
+    they sit in this process's workspace, where a second run over the same
+    folder resumes from the checkpoint instead of starting again.
+    """
+    if out:
+        return f"{out.rstrip('/')}/table", f"{out.rstrip('/')}/checkpoint"
     source = hashlib.sha1(root.encode()).hexdigest()[:16]
     return (workspace(spark, "streams", name, source, "table"),
             workspace(spark, "streams", name, source, "checkpoint"))
 
 
-def run_stream_access_log_parse(spark: SparkSession, root: str) -> DataFrame:
-    sink, ckpt = _paths(spark, "access_log_parsed", root)
+def run_stream_access_log_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    sink, ckpt = _paths(spark, "access_log_parsed", root, out)
     raw = log_stream(spark, root)
     await_stream(start_parse_sink(raw, sink, ckpt))
     return read_sink(spark, sink, parsed_stream(raw).schema).select(*STREAM_COLUMNS)
 
 
-def run_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    sink, ckpt = _paths(spark, "status_counts", root)
+def run_stream_status_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    sink, ckpt = _paths(spark, "status_counts", root, out)
     result = status_counts(parsed_stream(log_stream(spark, root)))
     await_stream(start_complete(result, "status_counts", sink, ckpt))
     return latest_epoch(spark, sink, result.schema)
 
 
-def run_stream_endpoint_windows(spark: SparkSession, root: str) -> DataFrame:
-    sink, ckpt = _paths(spark, "endpoint_windows", root)
+def run_stream_endpoint_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    sink, ckpt = _paths(spark, "endpoint_windows", root, out)
     result = window_endpoint_counts(parsed_stream(log_stream(spark, root)))
     await_stream(start_complete(result, "endpoint_windows", sink, ckpt))
     return latest_epoch(spark, sink, result.schema)
 
 
-def run_stream_top_endpoints(spark: SparkSession, root: str) -> DataFrame:
-    sink, ckpt = _paths(spark, "top_endpoints", root)
+def run_stream_top_endpoints(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    sink, ckpt = _paths(spark, "top_endpoints", root, out)
     counts = window_endpoint_counts(parsed_stream(log_stream(spark, root)))
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
     await_stream(start_complete(ordered, "top_endpoints", sink, ckpt, rank_windows))
     return latest_epoch(spark, sink, RANKED_WINDOWS_SCHEMA)
 
 
-def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str) -> DataFrame:
+def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Windows over the time each row is processed, not the time in the line."""
-    sink, ckpt = _paths(spark, "top_endpoints_ingest_time", root)
+    sink, ckpt = _paths(spark, "top_endpoints_ingest_time", root, out)
     stamped = stamp_ingest_time(parsed_stream(log_stream(spark, root)))
     counts = window_endpoint_counts(stamped, "ingested_at")
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
@@ -178,9 +185,10 @@ def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str) -> Data
 
 
 def run_stream_endpoint_windows_watermarked(spark: SparkSession, root: str, delay: str = "10 minutes",
-                                            size: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
+                                            size: str = "30 seconds", slide: str = "10 seconds",
+                                            out: str | None = None) -> DataFrame:
     """Append finished windows; rows later than ``delay`` behind the newest event are dropped."""
-    sink, ckpt = _paths(spark, "endpoint_windows_watermarked", root)
+    sink, ckpt = _paths(spark, "endpoint_windows_watermarked", root, out)
     parsed = parsed_stream(log_stream(spark, root)).withWatermark("event_time", delay)
     result = window_endpoint_counts(parsed, "event_time", size, slide)
     query = (result.writeStream.format("parquet").outputMode("append")

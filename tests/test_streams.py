@@ -172,3 +172,13 @@ def test_an_uncommitted_attempt_is_never_read(spark):
     assert current.merge_batch(spark, table, spark.createDataFrame([(1, 10, 5, base + dt.timedelta(days=1))], schema), "b2")
     assert [tuple(r) for r in current.current_ratings(spark, table).collect()] == \
         [(1, 10, 5, base + dt.timedelta(days=1), 2)]
+
+
+def test_a_stream_with_a_named_output_resumes_without_counting_twice(spark):
+    root = tempfile.mkdtemp(prefix="rillet-stream-src-")
+    out = os.path.join(tempfile.mkdtemp(prefix="rillet-stream-out-"), "status")
+    _write_log(spark, root, "access_log.parquet", _batch(0, 12) + ODD)
+    first = sorted((tuple(r) for r in stream_logs.run_stream_status_counts(spark, root, out=out).collect()), key=repr)
+    again = sorted((tuple(r) for r in stream_logs.run_stream_status_counts(spark, root, out=out).collect()), key=repr)
+    assert first == again == sorted([(200, 12), (304, 1), (None, 2)], key=repr)
+    assert os.path.isdir(os.path.join(out, "checkpoint")) and os.path.isdir(os.path.join(out, "table"))
