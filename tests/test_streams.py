@@ -119,7 +119,7 @@ def test_watermark_drops_rows_later_than_the_delay(spark):
     out = tempfile.mkdtemp(prefix="rillet-stream-out-")
     sink, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
     # First file: events at minute 0; the next two: events an hour later, which move the
-    # watermark past the early windows (Spark judges rows as late against the watermark of
+    # watermark past the early windows (Spark treats rows as late against the watermark of
     # the previous batch); last: a row from minute 0 again, far behind the watermark.
     _arrive_in_order([_write_log(spark, root, "a.parquet", _batch(0, 5)),
                       _write_log(spark, root, "b.parquet", _batch(3600, 5)),
