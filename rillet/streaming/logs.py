@@ -145,39 +145,44 @@ def _paths(spark: SparkSession, name: str, root: str, out: str | None = None) ->
             workspace(spark, "streams", name, source, "checkpoint"))
 
 
-def run_stream_access_log_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_stream_access_log_parse(spark: SparkSession, root: str, out: str | None = None,
+                                glob: str = "access_log.parquet") -> DataFrame:
     sink, ckpt = _paths(spark, "access_log_parsed", root, out)
-    raw = log_stream(spark, root)
+    raw = log_stream(spark, root, glob)
     await_stream(start_parse_sink(raw, sink, ckpt))
     return read_sink(spark, sink, parsed_stream(raw).schema).select(*STREAM_COLUMNS)
 
 
-def run_stream_status_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_stream_status_counts(spark: SparkSession, root: str, out: str | None = None,
+                             glob: str = "access_log.parquet") -> DataFrame:
     sink, ckpt = _paths(spark, "status_counts", root, out)
-    result = status_counts(parsed_stream(log_stream(spark, root)))
+    result = status_counts(parsed_stream(log_stream(spark, root, glob)))
     await_stream(start_complete(result, "status_counts", sink, ckpt))
     return latest_epoch(spark, sink, result.schema)
 
 
-def run_stream_endpoint_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_stream_endpoint_windows(spark: SparkSession, root: str, out: str | None = None,
+                                glob: str = "access_log.parquet") -> DataFrame:
     sink, ckpt = _paths(spark, "endpoint_windows", root, out)
-    result = window_endpoint_counts(parsed_stream(log_stream(spark, root)))
+    result = window_endpoint_counts(parsed_stream(log_stream(spark, root, glob)))
     await_stream(start_complete(result, "endpoint_windows", sink, ckpt))
     return latest_epoch(spark, sink, result.schema)
 
 
-def run_stream_top_endpoints(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_stream_top_endpoints(spark: SparkSession, root: str, out: str | None = None,
+                             glob: str = "access_log.parquet") -> DataFrame:
     sink, ckpt = _paths(spark, "top_endpoints", root, out)
-    counts = window_endpoint_counts(parsed_stream(log_stream(spark, root)))
+    counts = window_endpoint_counts(parsed_stream(log_stream(spark, root, glob)))
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
     await_stream(start_complete(ordered, "top_endpoints", sink, ckpt, rank_windows))
     return latest_epoch(spark, sink, RANKED_WINDOWS_SCHEMA)
 
 
-def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str, out: str | None = None,
+                                         glob: str = "access_log.parquet") -> DataFrame:
     """Windows over the time each row is processed, not the time in the line."""
     sink, ckpt = _paths(spark, "top_endpoints_ingest_time", root, out)
-    stamped = stamp_ingest_time(parsed_stream(log_stream(spark, root)))
+    stamped = stamp_ingest_time(parsed_stream(log_stream(spark, root, glob)))
     counts = window_endpoint_counts(stamped, "ingested_at")
     ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
     await_stream(start_complete(ordered, "top_endpoints_ingest_time", sink, ckpt, rank_windows))
@@ -186,10 +191,10 @@ def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str, out: st
 
 def run_stream_endpoint_windows_watermarked(spark: SparkSession, root: str, delay: str = "10 minutes",
                                             size: str = "30 seconds", slide: str = "10 seconds",
-                                            out: str | None = None) -> DataFrame:
+                                            out: str | None = None, glob: str = "access_log.parquet") -> DataFrame:
     """Append finished windows; rows later than ``delay`` behind the newest event are dropped."""
     sink, ckpt = _paths(spark, "endpoint_windows_watermarked", root, out)
-    parsed = parsed_stream(log_stream(spark, root)).withWatermark("event_time", delay)
+    parsed = parsed_stream(log_stream(spark, root, glob)).withWatermark("event_time", delay)
     result = window_endpoint_counts(parsed, "event_time", size, slide)
     query = (result.writeStream.format("parquet").outputMode("append")
              .option("path", sink).option("checkpointLocation", ckpt)

@@ -182,3 +182,11 @@ def test_a_stream_with_a_named_output_resumes_without_counting_twice(spark):
     again = sorted((tuple(r) for r in stream_logs.run_stream_status_counts(spark, root, out=out).collect()), key=repr)
     assert first == again == sorted([(200, 12), (304, 1), (None, 2)], key=repr)
     assert os.path.isdir(os.path.join(out, "checkpoint")) and os.path.isdir(os.path.join(out, "table"))
+
+
+def test_stream_jobs_read_a_folder_of_rotated_log_files(spark):
+    root = tempfile.mkdtemp(prefix="rillet-stream-src-")
+    _write_log(spark, root, "access.log.1.parquet", _batch(0, 5))
+    _write_log(spark, root, "access.log.2.parquet", _batch(100, 4) + ODD[:1])
+    got = {r.status: r.n for r in stream_logs.run_stream_status_counts(spark, root, glob="access.log.*.parquet").collect()}
+    assert got == {200: 9, None: 1}
