@@ -41,3 +41,22 @@ def test_header_names_and_inferred_types_with_quoted_names(spark):
     df = scan_delimited(spark, folder, header=True, infer=True)
     assert [f.name for f in df.schema.fields] == ["person_id", "name", "age"]
     assert [tuple(r) for r in df.orderBy("person_id").collect()] == [(1, "Doe, Jane ", 30), (2, "Bo", None)]
+
+
+def test_catalogue_round_trip_sets_aside_what_latin1_cannot_carry(spark):
+    import datetime as dt
+
+    from rillet.sources.roundtrip import read_catalogue_latin1, write_catalogue_latin1
+    # Made-up catalogue rows: accents, a comma, a ", The" suffix, trailing double spaces,
+    # a pipe and a character outside Latin-1.
+    rows = [(1, "Café, The (1999)  ", dt.date(1999, 1, 2), None, ["Drama", "Noir"]),
+            (2, "Pipe | Dream (2001)", None, "http://x", []),
+            (3, "Łódź Story (2003)", None, None, ["Comedy"]),
+            (4, "Ordinary (2004)", dt.date(2004, 12, 31), "http://y", ["unknown"])]
+    movies = spark.createDataFrame(rows, "movie_id bigint, title string, released date, url string, genres array<string>")
+    out = os.path.join(tempfile.mkdtemp(prefix="rillet-files-"), "items")
+    write_catalogue_latin1(movies, out)
+    got = sorted(tuple(r) for r in read_catalogue_latin1(spark, out).collect())
+    assert got == [(1, "Café, The (1999)  "), (4, "Ordinary (2004)")]
+    raw = b"".join(open(os.path.join(out, f), "rb").read() for f in os.listdir(out) if f.startswith("part-"))
+    assert "Café".encode("iso-8859-1") in raw and b"02-Jan-1999" in raw
