@@ -60,3 +60,17 @@ def test_catalogue_round_trip_sets_aside_what_latin1_cannot_carry(spark):
     assert got == [(1, "Café, The (1999)  "), (4, "Ordinary (2004)")]
     raw = b"".join(open(os.path.join(out, f), "rb").read() for f in os.listdir(out) if f.startswith("part-"))
     assert "Café".encode("iso-8859-1") in raw and b"02-Jan-1999" in raw
+
+
+def test_people_csv_round_trip_keeps_spaces_quotes_and_nulls(spark):
+    from rillet.sources.roundtrip import read_people_csv, write_people_csv
+    # Made-up people: spaces around names, a quote and a comma in a name, Latin-1 letters, nulls.
+    rows = [(1, "  Ann  ", 30, 5), (2, 'Bo "B", Jr', None, 7), (3, "Zoë", 41, None), (3, "Zoë", 41, None)]
+    people = spark.createDataFrame(rows, "person_id bigint, name string, age int, friends int")
+    out = os.path.join(tempfile.mkdtemp(prefix="rillet-files-"), "people")
+    write_people_csv(people, out)
+    got = sorted((tuple(r) for r in read_people_csv(spark, out).collect()), key=repr)
+    assert got == sorted(rows, key=repr)
+    text = b"".join(open(os.path.join(out, f), "rb").read() for f in os.listdir(out) if f.startswith("part-"))
+    # Every field is quoted, the header too; lines end in CRLF.
+    assert text.startswith(b'"person_id","name","age","friends"\r\n')
