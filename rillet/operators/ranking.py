@@ -21,8 +21,7 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 
 def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index",
-                   total: str | None = None, partitions: int | None = None,
-                   materialize: bool = False) -> DataFrame:
+                   total: str | None = None, partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ``order`` (and optionally the row count).
 
     The rows are range-partitioned; each partition counts its rows, and the
@@ -31,18 +30,14 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index",
     partition of rows.  Ties in ``order`` are placed arbitrarily but
     consistently.
 
-    Counting and numbering read the partitioned rows twice, so the partitioning
-    must come out the same both times.  That holds for a file scan; for an input
-    whose row order may change between evaluations (a streaming micro-batch,
-    say) pass ``materialize=True`` to checkpoint the partitioned rows reliably
-    first.
+    Counting and numbering read the partitioned rows twice, and range
+    partitioning samples its input anew each time it runs.  The partitioned rows
+    are therefore checkpointed first, so both see the same partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, *order)
-    if materialize:
-        checkpoint_dir(spark)
-        parted = parted.checkpoint()
+    checkpoint_dir(spark)
+    parted = df.repartitionByRange(n, *order).checkpoint()
     counts = parted.groupBy(F.spark_partition_id().alias("_ri_part")).agg(F.count(F.lit(1)).alias("_ri_n"))
     before = Window.orderBy("_ri_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
