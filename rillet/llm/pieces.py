@@ -77,7 +77,9 @@ class ChunkEncoder:
         return ids, "".join([text for _, text in found])[1:]
 
 
-_encoder = lru_cache(maxsize=2)(ChunkEncoder)
+@lru_cache(maxsize=2)
+def _encoder(model: bytes) -> ChunkEncoder:
+    return ChunkEncoder(model)
 
 
 def default_model() -> str:
