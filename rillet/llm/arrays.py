@@ -15,8 +15,11 @@ import pyarrow as pa
 WORD = r"[^\x20\x09-\x0D]+"
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Byte tables for word_hashes: fold A-Z to a-z, or also read all other ASCII but digits and a-z as white space.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+BARE = LOWER.copy()
+BARE[[b for b in range(128) if not chr(b).isalnum()]] = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CHUNK = 1 << 20
@@ -62,14 +65,16 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of the texts, in order, and each text's offset into them.
 
-    ``lower`` folds A-Z first.  A word's hash depends on its bytes alone: it is a
+    ``fold`` is a table that replaces each byte first.  A word's hash depends on its bytes alone: it is a
     difference of running polynomial sums, shifted back to the word's start.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    if fold is not None:
+        data = fold[data]
     inside = ~_SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -88,8 +93,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
         size = int(stops[last - 1] - at)
         if size > len(up):
             up, down = powers(size), powers(size, inverse=True)
-        part = data[at:at + size]
-        part = (_LOWER[part] if lower else part).astype(np.uint64)
+        part = data[at:at + size].astype(np.uint64)
         part += np.uint64(1)
         part *= up[:size]
         running = np.zeros(size + 1, np.uint64)
