@@ -8,6 +8,7 @@ form feed and carriage return.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+@lru_cache(maxsize=4)
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first n powers, from 0, of the rolling hash's odd base (or its inverse) modulo 2**64."""
     out = np.full(n, _BASE_INVERSE if inverse else _BASE, np.uint64)
@@ -65,25 +67,26 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the texts, in order, and each text's offset into them.
-
-    ``fold`` is a table that replaces each byte first.  A word's hash depends on its bytes alone: it is a
-    difference of running polynomial sums, shifted back to the word's start.
-    """
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends; no word crosses from one text into the next."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    if fold is not None:
-        data = fold[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = ~_SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     begins = inside.copy()
     begins[1:] &= ~inside[:-1] | cut[1:-1]
-    ends = inside.copy()
+    ends = inside
     ends[:-1] &= ~inside[1:] | cut[1:-1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    del inside, cut, begins, ends
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span; spans are in order and don't overlap.
+
+    It is a difference of running polynomial sums, shifted back to the span's start,
+    so it depends on the span's bytes alone.
+    """
     out = np.empty(len(starts), np.uint64)
     up, down = powers(_CHUNK), powers(_CHUNK, inverse=True)
     first = 0
@@ -101,7 +104,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray | None =
         s, e = starts[first:last] - at, stops[first:last] - at
         out[first:last] = mix((running[e] - running[s]) * down[s] + (e - s).astype(np.uint64))
         first = last
-    return out, np.searchsorted(starts, offsets)
+    return out
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, in order, and each text's offset into them.
+
+    ``fold`` is a table that replaces each byte first.
+    """
+    if fold is not None:
+        data = fold[data]
+    starts, stops = word_spans(data, offsets)
+    return hash_spans(data, starts, stops), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
