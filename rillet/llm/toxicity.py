@@ -111,21 +111,21 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float,
     return float(weights[0]), float(weights[1])
 
 
-def fit_toxicity(labelled: DataFrame, max_documents: int = 12_000, prior: float = 0.2, least_z: float = 2.7,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, prior: float = 0.2, least_z: float = 2.7,
                  least_odds: float = 1.5, neutral: float = -0.1, max_words: int = 20_000) -> ToxicityModel:
-    """Learn from rows with doc_id, text and toxic (0 or 1); null labels are passed over.
+    """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 0 or 1); null labels are passed over.
 
-    At most ``max_documents`` rows are used, chosen by a hash of their id.  A word is
+    At most ``max_documents`` labels are used, chosen by a hash of their id; they are few
+    enough to be sent to all tasks, so the texts are not shuffled.  A word is
     counted once for each pair of neighbours it has, so copies of a document count no
     more than the document.  The prior gives each word its share in all labelled texts,
     with the weight of ``prior`` times their size.  A word is toxic if its log-odds are at
     least ``least_odds`` and ``least_z`` standard deviations; the clearest ``max_words``
     are kept.  Without rows of both labels the model knows no words and scores all alike.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1)).select(
-        "doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    ids = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    chosen = labelled.join(F.broadcast(ids), "doc_id").select("text", "toxic")
+    sample = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,15 +204,14 @@ def is_held_out(doc_id: Column | str) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
 
 
-def labelled_documents(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    """The documents with a toxicity label, without the held-out quarter."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~is_held_out("doc_id"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity labels without those of the held-out quarter."""
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~is_held_out("doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Every document's toxicity score, and whether it reaches the threshold."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    scored = score_toxicity(docs, fit_toxicity(labelled_documents(spark, folder, docs)))
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder)))
     return scored.select("doc_id", F.coalesce(is_held_out("doc_id"), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"), "passages")
