@@ -82,7 +82,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; spans are in order and don't overlap.
+    """A 64-bit hash of the bytes of each span; starts and stops are both in ascending order.
 
     It is a difference of running polynomial sums, shifted back to the span's start,
     so it depends on the span's bytes alone.
