@@ -67,7 +67,9 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
     stays null.  ``dropped`` names an added column with the
     number of lines taken out.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", text))
+    # The other columns travel as one, so none of them can clash with those that are added.
+    keyed = docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("_row"), "doc_id",
+                        F.col(text).alias("text"), F.xxhash64("doc_id", text).alias("_key"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,19 +88,19 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
                     names=["template", "doc_id", "_key", "line", "new"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    lines = keyed.select("doc_id", "_key", F.col(text).alias("text")).mapInArrow(
+    lines = keyed.select("doc_id", "_key", "text").mapInArrow(
         parse, f"template bigint, doc_id {id_type}, _key bigint, line int, new int")
     recurring = lines.groupBy("template").agg(F.sum("new").alias("n")).where(F.col("n") >= least_documents)
     marked = (lines.join(recurring, "template", "left_semi").groupBy(F.col("doc_id").alias("_id"), "_key")
               .agg(F.collect_set("line").alias("_lines")).withColumnRenamed("_key", "_marked"))
     joined = keyed.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_marked")), "left")
-    parts = F.split(text, "\n", -1)
-    kept = F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("_lines", i)), "\n")
-    is_copy = F.char_length(text) - F.char_length(kept) >= copy_share * F.char_length(text)
-    shorter = F.when(F.col("_lines").isNotNull() & ~is_copy, kept).otherwise(F.col(text))
-    columns = [shorter.alias(c) if c == text else F.col(c) for c in docs.columns if c != dropped]
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_lines", i)), "\n")
+    is_copy = F.char_length("text") - F.char_length(kept) >= copy_share * F.char_length("text")
+    changes = F.col("_lines").isNotNull() & ~is_copy
+    columns = [F.when(changes, kept).otherwise(F.col("text")).alias(c) if c == text else F.col(f"_row.`{c}`")
+               for c in docs.columns if c != dropped]
     if dropped:
-        columns.append(F.when(F.col("_lines").isNotNull() & ~is_copy, F.size("_lines")).otherwise(0).alias(dropped))
+        columns.append(F.when(changes, F.size("_lines")).otherwise(0).alias(dropped))
     return joined.select(*columns)
 
 

@@ -115,6 +115,8 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
             for first, last in spans_of_texts(offsets):
                 place, value = anchors(data[offsets[first]:offsets[last]], length, gram)
                 text = np.searchsorted(offsets, place + offsets[first], "right") - 1
+                inside = place + offsets[first] + gram <= offsets[text + 1]  # not across the end of a text
+                place, value, text = place[inside], value[inside], text[inside]
                 bucket = (value % np.uint64(buckets)).astype(np.int32)
                 # 32 bits and the bucket tell anchors apart well enough to look for company.
                 short = (value // np.uint64(buckets)).astype(np.uint32).view(np.int32)

@@ -23,16 +23,16 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     new = np.ones(n, bool)
     new[1:] = first[order[1:]] != first[order[:-1]]
     starts = np.flatnonzero(new)
-    rank = np.empty(n + 1, np.int64)
+    rank = np.zeros(n + 1, np.int64)
     rank[order] = np.repeat(starts, np.diff(np.append(starts, n))) + 1
-    rank[n] = 0
     # A group's slots in the order, as long as it has more than one suffix.
     open_ = np.flatnonzero(~(new & np.append(new[1:], True)))
     depth = 8
     while len(open_):
         suffix = order[open_]
-        group, further = rank[suffix], rank[np.minimum(suffix + depth, n)]
-        sorted_ = np.argsort(group * (n + 1) + further)
+        # A suffix that ends within the depth comes before longer ones, and the shorter the earlier.
+        group, further = rank[suffix], np.where(suffix + depth < n, rank[np.minimum(suffix + depth, n)], -suffix)
+        sorted_ = np.argsort(group * (2 * n + 2) + further)
         suffix, group, further = suffix[sorted_], group[sorted_], further[sorted_]
         order[open_] = suffix
         new = np.ones(len(open_), bool)
