@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.arrays import LOWER, mix, shingle_hashes, spans_of_texts, text_bytes, word_hashes
@@ -228,18 +228,21 @@ def split_clusters(sets: DataFrame, percent: int, most_rows: int = 2_048, most_e
     sets = sets.withColumn("class", F.floor(F.log(size.cast("double")) / width))
     parts = F.greatest(F.ceil(F.count(F.lit(1)) / most_rows), F.ceil(F.sum(size) / most_elements)).alias("parts")
     classes = sets.groupBy("component", "class").agg(parts, F.count(F.lit(1)).alias("rows"), F.sum(size).alias("elements"))
-    clusters = classes.groupBy("component").agg(
-        F.map_from_entries(F.collect_list(F.struct("class", "parts"))).alias("parts"),
-        (F.sum("rows") <= most_rows).alias("few"), (F.sum("elements") <= most_elements).alias("short"))
-    of = lambda step: F.coalesce(F.try_element_at("parts", F.col("class") + F.lit(step)), F.lit(0))
+    # A cluster has few classes, as their sizes grow by a constant factor.
+    cluster = Window.partitionBy("component")
+    by_size = cluster.orderBy("class")
+    beside = lambda get, step: F.when(get("class").over(by_size) == F.col("class") + step, get("parts").over(by_size)).otherwise(0)
+    classes = classes.select(
+        "component", "class", "parts", beside(F.lead, 1).alias("larger"), beside(F.lag, -1).alias("smaller"),
+        ((F.sum("rows").over(cluster) <= most_rows) & (F.sum("elements").over(cluster) <= most_elements)).alias("small"))
     numbers = lambda n: F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array().cast("array<bigint>"))
     cell = lambda kind, first, i, j: F.concat_ws(":", F.lit(kind), first, i, j)
     own = F.col("part")
-    cells = F.when(F.col("few") & F.col("short"), F.array(F.lit("all"))).otherwise(F.concat(
-        F.transform(numbers(of(0)), lambda j: cell("within", F.col("class"), F.least(own, j), F.greatest(own, j))),
-        F.transform(numbers(of(1)), lambda j: cell("next", F.col("class"), own, j)),
-        F.transform(numbers(of(-1)), lambda j: cell("next", F.col("class") - 1, j, own))))
-    return (sets.join(clusters, "component").withColumn("part", F.pmod(F.xxhash64("first"), of(0)))
+    cells = F.when(F.col("small"), F.array(F.lit("all"))).otherwise(F.concat(
+        F.transform(numbers(F.col("parts")), lambda j: cell("within", F.col("class"), F.least(own, j), F.greatest(own, j))),
+        F.transform(numbers(F.col("larger")), lambda j: cell("next", F.col("class"), own, j)),
+        F.transform(numbers(F.col("smaller")), lambda j: cell("next", F.col("class") - 1, j, own))))
+    return (sets.join(classes, ["component", "class"]).withColumn("part", F.pmod(F.xxhash64("first"), "parts"))
             .select("component", F.explode(cells).alias("cell"), "first", "shingles"))
 
 
