@@ -15,13 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.arrays import LOWER, mix, text_bytes, word_hashes
 from rillet.llm.toxicity import is_held_out
 
-_COUNTS = "block int, bucket int, grams array<int>, target array<bigint>, every array<bigint>"
+_COUNTS = "block int, bucket int, grams array<int>, target array<int>, every array<int>, ids array<bigint>"
+_TOTALS = "block int, bucket int, size int, at array<int>, target array<bigint>, every array<bigint>, ids array<bigint>"
 _TOTAL = np.uint64(1)  # counts all words
 _SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double"
 
@@ -29,13 +31,15 @@ _SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss do
 class Block(NamedTuple):
     """The n-grams of a block's documents.
 
-    ``grams`` are the distinct ones, ``of`` names the gram of each use, and ``own`` says how
-    often the document has it.  The uses are, for each word, the word, the one before it,
-    and both together, each as one stretch of ``of``.
+    ``grams`` are the distinct ones: words, the start of a text, and pairs of a word with
+    what stands before it.  ``word``, ``before`` and ``both`` name the grams of each word's
+    use, and the three rows of ``own`` say how often the document has them.
     """
 
     grams: np.ndarray
-    of: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    both: np.ndarray
     own: np.ndarray
     n_words: np.ndarray
     target: np.ndarray
@@ -48,24 +52,25 @@ def read_block(texts: pa.ChunkedArray, wanted: np.ndarray) -> Block:
     words, starts = word_hashes(data, offsets, LOWER)
     n_words = np.diff(starts)
     text = np.repeat(np.arange(len(n_words)), n_words)
-    before = np.zeros(len(words), np.uint64)  # zero stands for the start of a text
-    before[1:] = words[:-1]
-    before[starts[:-1][n_words > 0]] = 0
-    uses = np.concatenate([mix(words + np.uint64(2)), mix(before + np.uint64(3)),
-                           mix(mix(before + np.uint64(5)) + words)])
+    place = np.arange(len(words)) + text + 1  # of each word when every text begins with its start
+    tokens = np.zeros(len(words) + len(n_words), np.uint64)
+    tokens[place] = words
+    uses = np.concatenate([mix(tokens + np.uint64(2)), mix(mix(tokens[place - 1] + np.uint64(5)) + words)])
+    owner = np.concatenate([np.repeat(np.arange(len(n_words)), n_words + 1), text])
     order = np.argsort(uses, kind="stable")
     # Uses of a gram stay in the order of the texts, so those of one text are neighbours too.
-    sorted_, owner = uses[order], np.tile(text, 3)[order]
+    sorted_, by = uses[order], owner[order]
     new = np.ones(len(order), bool)
     new[1:] = sorted_[1:] != sorted_[:-1]
     new_text = new.copy()
-    new_text[1:] |= owner[1:] != owner[:-1]
+    new_text[1:] |= by[1:] != by[:-1]
     gram, pair = np.cumsum(new) - 1, np.cumsum(new_text) - 1
     of, own = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
     of[order], own[order] = gram, np.bincount(pair)[pair] if len(order) else 0
     size = int(new.sum())
-    return Block(np.append(sorted_[new], _TOTAL), of, own, n_words,
-                 np.append(np.bincount(gram, wanted[owner], size), n_words[wanted].sum()).astype(np.int64),
+    at = place, place - 1, len(tokens) + np.arange(len(words))
+    return Block(np.append(sorted_[new], _TOTAL), *(of[i] for i in at), np.stack([own[i] for i in at]), n_words,
+                 np.append(np.bincount(gram, wanted[by], size), n_words[wanted].sum()).astype(np.int64),
                  np.append(np.bincount(gram, minlength=size), n_words.sum()).astype(np.int64))
 
 
@@ -78,19 +83,25 @@ def losses(block: Block, wanted: np.ndarray, target: np.ndarray, every: np.ndarr
     share in the target by its share in all documents.
     """
     text = np.repeat(np.arange(len(block.n_words)), block.n_words)
-    n = len(text)
-    inside = wanted[text]
-    word, before, both = (slice(k * n, k * n + n) for k in range(3))
-    seen = [(total[block.of] - block.own * np.tile(mine, 3), total[-1] - block.n_words[text] * mine)
-            for total, mine in ((target, inside), (every, np.ones(n, bool)))]
-    base = np.maximum(seen[1][0][word], 1) / np.maximum(seen[1][1], 1)
+    uses = np.stack([block.word, block.before, block.both])
+    seen = [(total[uses] - block.own * mine, total[-1] - block.n_words[text] * mine)
+            for total, mine in ((target, wanted[text]), (every, np.ones(len(text), bool)))]
+    base = np.maximum(seen[1][0][0], 1) / np.maximum(seen[1][1], 1)
     out = []
-    for (counts, size), smooth in zip(seen, (weight, 0.0)):
-        share = (counts[word] + smooth * base) / (size + smooth) if smooth else base
-        out.append(-np.log((counts[both] + weight * share) / (counts[before] + weight)))
+    for ((word, before, both), size), smooth in zip(seen, (weight, 0.0)):
+        share = (word + smooth * base) / (size + smooth) if smooth else base
+        out.append(-np.log((both + weight * share) / (before + weight)))
     return out[0], out[1]
 
 
+def _table(schema: str, columns: list) -> pa.Table:
+    """A table with the columns that a schema names, in its types."""
+    kinds = {"int": pa.int32(), "bigint": pa.int64(), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64())}
+    names, types = zip(*(field.split(" ") for field in schema.split(", ")))
+    return pa.table([c if isinstance(c, (pa.ChunkedArray, pa.ListArray)) else pa.array(c, kinds[kind])
+                     for c, kind in zip(columns, types)], names=names)
+
+
 def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.0) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, difference) of every document.
 
@@ -107,11 +118,9 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
 
     def count(key: tuple, rows: pa.Table, ids: pa.Table) -> pa.Table:
         """The block's grams with their counts, by bucket; and the target's ids in a bucket below zero."""
-        none = pa.table([pa.array([], t) for t in (pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()),
-                                                   pa.list_(pa.int64()))], names=["block", "bucket", "grams", "target", "every"])
-        if not rows.num_rows:
-            return none
         wanted = np.unique(ids["target_id"].to_numpy()) if ids.num_rows else np.zeros(0, np.int64)
+        if not rows.num_rows:
+            return _table(_COUNTS, [[], [], [], [], [], []])
         found = read_block(rows["text"], np.isin(rows["doc_id"].to_numpy(), wanted))
         bucket = (found.grams % np.uint64(parts)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
@@ -119,40 +128,47 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
         short = (found.grams // np.uint64(parts)).astype(np.uint32).view(np.int32)[order]
         names, at = np.unique(bucket[order], return_index=True)
         at = np.append(at, len(order)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (short, found.target[order], found.every[order])]
-        own = pa.table([pa.array([key[0].as_py()], pa.int32()), pa.array([-1 - key[0].as_py()], pa.int32()),
-                        pa.array([[]], pa.list_(pa.int32())), pa.array([wanted], pa.list_(pa.int64())),
-                        pa.array([[]], pa.list_(pa.int64()))], names=none.schema.names)
-        return pa.concat_tables([own, pa.table(
-            [pa.array(np.full(len(names), key[0].as_py(), np.int32)), pa.array(names), *lists], names=none.schema.names)])
+        lists = [pa.ListArray.from_arrays(at, pa.array(x.astype(np.int32)))
+                 for x in (short, found.target[order], found.every[order])]
+        block = key[0].as_py()
+        return pa.concat_tables([
+            _table(_COUNTS, [[block], [-1 - block], [None], [None], [None], [wanted]]),
+            _table(_COUNTS, [np.full(len(names), block), names, *lists, [None] * len(names)])])
 
     def add_up(rows: pa.Table) -> pa.Table:
-        """Replace each block's counts by the totals over all blocks."""
-        if rows["bucket"][0].as_py() < 0:
-            return rows
+        """What other blocks add to each block's counts; most grams occur in no other and are left out."""
         rows = rows.combine_chunks()
-        lists = rows["grams"].chunk(0)
-        _, gram = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        totals = []
+        n = rows.num_rows
+        if rows["bucket"][0].as_py() < 0:
+            return _table(_TOTALS, [rows["block"], rows["bucket"], [0] * n, *[[None] * n] * 3, rows["ids"]])
+        ends = rows["grams"].chunk(0).offsets.to_numpy()
+        _, gram = np.unique(rows["grams"].chunk(0).flatten().to_numpy(), return_inverse=True)
+        more = []
         for name in ("target", "every"):
+            own = rows[name].chunk(0).flatten().to_numpy().astype(np.int64)
             sums = np.zeros(gram.max() + 1, np.int64)
-            np.add.at(sums, gram, rows[name].chunk(0).flatten().to_numpy())
-            totals.append(pa.ListArray.from_arrays(lists.offsets, pa.array(sums[gram])))
-        empty = pa.ListArray.from_arrays(pa.array(np.zeros(len(rows) + 1, np.int32)), pa.array([], pa.int32()))
-        return pa.table([rows["block"], rows["bucket"], empty, *totals], names=rows.schema.names)
+            np.add.at(sums, gram, own)
+            more.append(sums[gram] - own)
+        some = np.flatnonzero(more[1])
+        cuts = np.searchsorted(some, ends - ends[0]).astype(np.int32)
+        place = some - np.repeat(ends[:-1] - ends[0], np.diff(cuts))
+        lists = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (place.astype(np.int32), *(m[some] for m in more))]
+        return _table(_TOTALS, [rows["block"], rows["bucket"], np.diff(ends), *lists, [None] * n])
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
         names = ["doc_id", "n_words", "target_loss", "background_loss", "difference"]
         if not rows.num_rows:
             return pa.table([pa.array([], pa.int64())] * 2 + [pa.array([], pa.float64())] * 3, names=names)
         totals = totals.sort_by("bucket").combine_chunks()
-        mine = totals["bucket"].to_numpy() < 0
-        wanted = np.isin(rows["doc_id"].to_numpy(), totals["target"].chunk(0).filter(pa.array(mine)).flatten().to_numpy())
+        wanted = np.isin(rows["doc_id"].to_numpy(), totals["ids"].chunk(0).flatten().to_numpy())
         found = read_block(rows["text"], wanted)
         order = np.argsort((found.grams % np.uint64(parts)).astype(np.int32), kind="stable")
-        target, every = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        size, lists = totals["size"].to_numpy(), totals["at"].chunk(0)
+        first = np.repeat(np.cumsum(size) - size, pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        at = order[first + lists.flatten().to_numpy()]
+        target, every = found.target.copy(), found.every.copy()
         for out, name in ((target, "target"), (every, "every")):
-            out[order] = totals[name].chunk(0).filter(pa.array(~mine)).flatten().to_numpy()
+            out[at] += totals[name].chunk(0).flatten().to_numpy()
         text = np.repeat(np.arange(rows.num_rows), found.n_words)
         means = [np.bincount(text, loss, rows.num_rows) / np.maximum(found.n_words, 1)
                  for loss in losses(found, wanted, target, every, weight)]
@@ -160,7 +176,7 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
         return pa.table([rows["doc_id"], pa.array(found.n_words),
                          *(pa.array(x, mask=empty) for x in (*means, means[0] - means[1]))], names=names)
 
-    totals = texts.cogroup(chosen).applyInArrow(count, _COUNTS).groupBy("bucket").applyInArrow(add_up, _COUNTS)
+    totals = texts.cogroup(chosen).applyInArrow(count, _COUNTS).groupBy("bucket").applyInArrow(add_up, _TOTALS)
     return texts.cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
 
 

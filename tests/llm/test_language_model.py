@@ -11,7 +11,7 @@ from tests.llm.frames import DOCS, odd_texts, words
 def expected(data, target, weight):
     """The same losses from plain dictionaries of counts."""
     texts = {i: (t or "").lower().split() for i, t, _ in data}
-    grams = {i: (Counter(w), Counter(["<s>", *w][:-1] if w else []), Counter(zip(["<s>", *w], w))) for i, w in texts.items()}
+    grams = {i: (Counter(w), Counter(["<s>", *w]), Counter(zip(["<s>", *w], w))) for i, w in texts.items()}
     totals = [[sum((g[k] for i, g in grams.items() if i in ids), Counter()) for k in range(3)] for ids in (target, set(texts))]
     out = {}
     for i, text in texts.items():
