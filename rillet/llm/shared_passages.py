@@ -28,8 +28,7 @@ from rillet.llm.arrays import hash_spans, mix, powers, spans_of_texts, text_byte
 from rillet.llm.suffix_arrays import least_owner
 
 _CHUNK = 1 << 18
-_PIECES = ("bucket int, doc_id array<bigint>, text_key array<bigint>, start array<bigint>, size array<int>, "
-           "hash array<bigint>, bytes binary")
+_PIECES = "bucket int, doc_id array<bigint>, text_key array<int>, start array<int>, size array<int>, bytes binary"
 _SPAN = ["doc_id", "text_key", "start", "size"]
 
 
@@ -103,7 +102,7 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
     replaced.
     """
     added = (kept, "n_bytes", "n_removed", "n_spans")
-    docs = docs.drop(*added).withColumn("text_key", F.xxhash64("text"))
+    docs = docs.drop(*added).withColumn("text_key", F.hash("text"))  # tells repeated ids apart
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = length - gram + 1
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text_key", "text")
@@ -111,7 +110,7 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
-            ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
+            ids = batch["doc_id"].to_numpy()
             for first, last in spans_of_texts(offsets):
                 place, value = anchors(data[offsets[first]:offsets[last]], length, gram)
                 text = np.searchsorted(offsets, place + offsets[first], "right") - 1
@@ -120,9 +119,9 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
                 bucket = (value % np.uint64(buckets)).astype(np.int32)
                 # 32 bits and the bucket tell anchors apart well enough to look for company.
                 short = (value // np.uint64(buckets)).astype(np.uint32).view(np.int32)
-                row, columns, _, _ = _lists(bucket, [short, ids[text], keys[text],
-                                                     (place + offsets[first] - offsets[text]).astype(np.int64)])
-                yield pa.RecordBatch.from_arrays([row, *columns], names=["bucket", "anchor", "doc_id", "text_key", "place"])
+                row, columns, _, _ = _lists(bucket, [short, ids[text],
+                                                     (place + offsets[first] - offsets[text]).astype(np.int32)])
+                yield pa.RecordBatch.from_arrays([row, *columns], names=["bucket", "anchor", "doc_id", "place"])
 
     def shared(rows: pa.Table) -> pa.Table:
         anchor, ids = _flat(rows, "anchor"), _flat(rows, "doc_id")
@@ -132,13 +131,12 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
         first = np.flatnonzero(new)
         several = np.minimum.reduceat(ids[order], first) != np.maximum.reduceat(ids[order], first)
         at = order[several[np.cumsum(new) - 1]]
-        return pa.table([ids[at], _flat(rows, "text_key")[at], _flat(rows, "place")[at]],
-                        names=["doc_id", "text_key", "place"])
+        return pa.table([ids[at], _flat(rows, "place")[at]], names=["doc_id", "place"])
 
     places = (narrow.where("doc_id is not null").mapInArrow(
-        find, "bucket int, anchor array<int>, doc_id array<bigint>, text_key array<bigint>, place array<bigint>")
-        .groupBy("bucket").applyInArrow(shared, "doc_id bigint, text_key bigint, place bigint")
-        .groupBy("doc_id", "text_key").agg(F.collect_list("place").alias("places")))
+        find, "bucket int, anchor array<int>, doc_id array<bigint>, place array<int>")
+        .groupBy("bucket").applyInArrow(shared, "doc_id bigint, place int")
+        .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,8 +146,11 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
             for first, last in spans_of_texts(offsets, 2 << 20):
                 lists = batch["places"].slice(first, last - first)
                 text = np.repeat(np.arange(first, last), np.diff(lists.offsets.to_numpy()))
-                place = np.unique(lists.flatten().to_numpy() + offsets[text])
+                place = lists.flatten().to_numpy()
+                place = np.unique((place + offsets[text])[place < np.diff(offsets)[text]])
                 text = np.searchsorted(offsets, place, "right") - 1
+                inside = place + gram <= offsets[text + 1]  # places of another text with the same id may not fit
+                place, text = place[inside], text[inside]
                 value = hash_spans(data, place, place + gram)
                 low, high = _owned(place, value, width)
                 low, high = np.maximum(low, offsets[text]), np.minimum(high, offsets[text + 1] - length)
@@ -166,28 +167,29 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
                 covered = np.zeros(len(order), bool)
                 covered[order] = ids[text][order] > least
                 bucket = np.where(covered, -1 - (text % buckets), (value % np.uint64(buckets)).astype(np.int64))
-                row, columns, order, at = _lists(bucket, [ids[text], keys[text], low - offsets[text],
-                                                          (high - low).astype(np.int32), content.view(np.int64)])
+                row, columns, order, at = _lists(bucket, [ids[text], keys[text], (low - offsets[text]).astype(np.int32),
+                                                          (high - low).astype(np.int32)])
                 low, size = low[order], np.where(bucket[order] < 0, 0, (high - low)[order])
                 ends = np.concatenate([[0], np.cumsum(size)])
                 pieces = data[np.repeat(low - ends[:-1], size) + np.arange(ends[-1])].tobytes()
                 blobs = [pieces[i:j] for i, j in zip(ends[at[:-1]], ends[at[1:]])]
                 yield pa.RecordBatch.from_arrays([row, *columns, pa.array(blobs, pa.binary())],
-                                                 names=["bucket", "doc_id", "text_key", "start", "size", "hash", "bytes"])
+                                                 names=["bucket", *_SPAN, "bytes"])
 
     def resolve(rows: pa.Table) -> pa.Table:
-        ids, keys, start, size, content = (_flat(rows, c) for c in ("doc_id", "text_key", "start", "size", "hash"))
+        ids, keys, start, size = (_flat(rows, c) for c in _SPAN)
         if rows["bucket"][0].as_py() < 0:
             return pa.table([ids, keys, start, size], names=_SPAN)
+        data, ends = text_bytes(rows["bytes"])[0], np.cumsum(size.astype(np.int64))
+        content = hash_spans(data, ends - size, ends)
         order = np.lexsort((ids, content))
         new = np.ones(len(order), bool)
         new[1:] = content[order[1:]] != content[order[:-1]]
         group, piece = np.cumsum(new) - 1, order[np.flatnonzero(new)]  # each distinct piece once, with its smallest id
         covered = ids[order] > ids[piece][group]
-        ends = np.cumsum(size.astype(np.int64))
         offsets = np.concatenate([[0], np.cumsum(size[piece].astype(np.int64))])
         within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], size[piece])
-        texts = text_bytes(rows["bytes"])[0][np.repeat(ends[piece] - size[piece], size[piece]) + within]
+        texts = data[np.repeat(ends[piece] - size[piece], size[piece]) + within]
         earlier = least_owner(texts, offsets, ids[piece], length) < np.repeat(ids[piece], size[piece])
         # Runs of starts with an earlier document; none reaches the end of a piece, so runs don't cross pieces.
         edge = np.diff(np.concatenate([[0], earlier.astype(np.int8), [0]]))
@@ -199,12 +201,12 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
         run = np.repeat(runs[of] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
         own, covered = np.repeat(own, n), order[covered]
         return pa.table([np.concatenate(x) for x in (
-            (ids[covered], ids[own]), (keys[covered], keys[own]), (start[covered], start[own] + within[begin[run]]),
+            (ids[covered], ids[own]), (keys[covered], keys[own]), (start[covered], (start[own] + within[begin[run]]).astype(np.int32)),
             (size[covered], (end[run] - begin[run] + length - 1).astype(np.int32)))], names=_SPAN)
 
-    spans = (narrow.join(places, ["doc_id", "text_key"], "left").mapInArrow(cut, _PIECES)
-             .groupBy("bucket").applyInArrow(resolve, "doc_id bigint, text_key bigint, start bigint, size int")
-             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "size")).alias("_spans")))
+    spans = (narrow.join(places, "doc_id", "left").mapInArrow(cut, _PIECES)
+             .groupBy("bucket").applyInArrow(resolve, "doc_id bigint, text_key int, start int, size int")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "start", "size")).alias("_spans")))
     others = [c for c in docs.columns if c not in ("text", "text_key")]
     schema = T.StructType([*(docs.schema[c] for c in others), T.StructField(kept, T.BinaryType()),
                            *(T.StructField(c, T.LongType()) for c in added[1:])])
@@ -217,6 +219,8 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
                 lists = part["_spans"].fill_null([])
                 text = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
                 span = lists.flatten()
+                mine = span.field("text_key").to_numpy() == part["text_key"].to_numpy()[text]
+                text, span = text[mine], span.filter(pa.array(mine))
                 start = offsets[text] + span.field("start").to_numpy()
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, start, 1)
@@ -232,7 +236,7 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
                      pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(left)), pa.array(n_spans)],
                     names=[*others, *added])
 
-    return docs.join(spans, ["doc_id", "text_key"], "left").select(*others, "text", "_spans").mapInArrow(remove, schema)
+    return docs.join(spans, "doc_id", "left").select(*others, "text_key", "text", "_spans").mapInArrow(remove, schema)
 
 
 def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
