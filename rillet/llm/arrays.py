@@ -133,3 +133,13 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.n
         taken = k < length
         out[taken] = mix(out[taken] * _BASE + words[first[taken] + k])
     return out, out_offsets
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 as bytes that compress well: all lowest bytes first, then the next ones."""
+    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel().astype(np.int64)

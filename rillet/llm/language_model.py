@@ -15,15 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.arrays import LOWER, mix, text_bytes, word_hashes
+from rillet.llm.arrays import LOWER, mix, pack, text_bytes, unpack, word_hashes
 from rillet.llm.toxicity import is_held_out
 
-_COUNTS = "block int, bucket int, grams array<int>, target array<int>, every array<int>, ids array<bigint>"
-_TOTALS = "block int, bucket int, size int, at array<int>, target array<bigint>, every array<bigint>, ids array<bigint>"
+# Lists of numbers travel packed.  In a bucket below zero, ``ids`` are the block's target documents.
+_COUNTS = "block int, bucket int, grams binary, target binary, every binary, ids array<bigint>"
+_TOTALS = "block int, bucket int, size int, at binary, target binary, every binary, ids array<bigint>"
 _TOTAL = np.uint64(1)  # counts all words
 _SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double"
 
@@ -96,9 +96,9 @@ def losses(block: Block, wanted: np.ndarray, target: np.ndarray, every: np.ndarr
 
 def _table(schema: str, columns: list) -> pa.Table:
     """A table with the columns that a schema names, in its types."""
-    kinds = {"int": pa.int32(), "bigint": pa.int64(), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64())}
+    kinds = {"int": pa.int32(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64())}
     names, types = zip(*(field.split(" ") for field in schema.split(", ")))
-    return pa.table([c if isinstance(c, (pa.ChunkedArray, pa.ListArray)) else pa.array(c, kinds[kind])
+    return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c, kinds[kind])
                      for c, kind in zip(columns, types)], names=names)
 
 
@@ -111,25 +111,29 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
     one by one; null ids are never in the target.  Without target documents the target
     model is the background's word shares alone.
     """
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("block")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(4 * parts)).cast("int").alias("block")
     texts = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), "text").groupBy("block")
     chosen = target.where("doc_id is not null").select(block, F.col("doc_id").cast("long").alias("target_id")).groupBy("block")
 
+    def by_bucket(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Grams in the order of their buckets and names; 32 bits and the bucket name a gram."""
+        bucket = (grams % np.uint64(parts)).astype(np.int64)
+        short = (grams // np.uint64(parts)).astype(np.uint32).astype(np.int64)
+        order = np.argsort(bucket << 32 | short, kind="stable")
+        return order, bucket[order], short[order]
+
     def count(key: tuple, rows: pa.Table, ids: pa.Table) -> pa.Table:
         """The block's grams with their counts, by bucket; and the target's ids in a bucket below zero."""
         wanted = np.unique(ids["target_id"].to_numpy()) if ids.num_rows else np.zeros(0, np.int64)
         if not rows.num_rows:
             return _table(_COUNTS, [[], [], [], [], [], []])
         found = read_block(rows["text"], np.isin(rows["doc_id"].to_numpy(), wanted))
-        bucket = (found.grams % np.uint64(parts)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        # 32 bits and the bucket name a gram.
-        short = (found.grams // np.uint64(parts)).astype(np.uint32).view(np.int32)[order]
-        names, at = np.unique(bucket[order], return_index=True)
-        at = np.append(at, len(order)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(at, pa.array(x.astype(np.int32)))
-                 for x in (short, found.target[order], found.every[order])]
+        order, bucket, short = by_bucket(found.grams)
+        names, at = np.unique(bucket, return_index=True)
+        ends = [*at[1:].tolist(), len(order)]
+        lists = [[pack(x[i:j]) for i, j in zip(at.tolist(), ends)] for x in (found.target[order], found.every[order])]
+        lists.insert(0, [pack(np.diff(short[i:j], prepend=0)) for i, j in zip(at.tolist(), ends)])
         block = key[0].as_py()
         return pa.concat_tables([
             _table(_COUNTS, [[block], [-1 - block], [None], [None], [None], [wanted]]),
@@ -141,18 +145,20 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
         n = rows.num_rows
         if rows["bucket"][0].as_py() < 0:
             return _table(_TOTALS, [rows["block"], rows["bucket"], [0] * n, *[[None] * n] * 3, rows["ids"]])
-        ends = rows["grams"].chunk(0).offsets.to_numpy()
-        _, gram = np.unique(rows["grams"].chunk(0).flatten().to_numpy(), return_inverse=True)
+        grams = [np.cumsum(unpack(x)) for x in rows["grams"].to_pylist()]
+        ends = np.cumsum([0, *map(len, grams)])
+        _, gram = np.unique(np.concatenate(grams), return_inverse=True)
         more = []
         for name in ("target", "every"):
-            own = rows[name].chunk(0).flatten().to_numpy().astype(np.int64)
+            own = np.concatenate([unpack(x) for x in rows[name].to_pylist()])
             sums = np.zeros(gram.max() + 1, np.int64)
             np.add.at(sums, gram, own)
             more.append(sums[gram] - own)
-        some = np.flatnonzero(more[1])
-        cuts = np.searchsorted(some, ends - ends[0]).astype(np.int32)
-        place = some - np.repeat(ends[:-1] - ends[0], np.diff(cuts))
-        lists = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (place.astype(np.int32), *(m[some] for m in more))]
+        lists: list[list[bytes]] = [[], [], []]
+        for i, j in zip(ends[:-1], ends[1:]):
+            some = np.flatnonzero(more[1][i:j])
+            for out, x in zip(lists, (np.diff(some, prepend=0), more[0][i:j][some], more[1][i:j][some])):
+                out.append(pack(x))
         return _table(_TOTALS, [rows["block"], rows["bucket"], np.diff(ends), *lists, [None] * n])
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
@@ -162,13 +168,14 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
         totals = totals.sort_by("bucket").combine_chunks()
         wanted = np.isin(rows["doc_id"].to_numpy(), totals["ids"].chunk(0).flatten().to_numpy())
         found = read_block(rows["text"], wanted)
-        order = np.argsort((found.grams % np.uint64(parts)).astype(np.int32), kind="stable")
-        size, lists = totals["size"].to_numpy(), totals["at"].chunk(0)
-        first = np.repeat(np.cumsum(size) - size, pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        at = order[first + lists.flatten().to_numpy()]
-        target, every = found.target.copy(), found.every.copy()
-        for out, name in ((target, "target"), (every, "every")):
-            out[at] += totals[name].chunk(0).flatten().to_numpy()
+        order, _, _ = by_bucket(found.grams)
+        target, every, first = found.target.copy(), found.every.copy(), 0
+        for total in totals.select(["size", "at", "target", "every"]).to_pylist():
+            if total["size"]:
+                at = order[first + np.cumsum(unpack(total["at"]))]
+                target[at] += unpack(total["target"])
+                every[at] += unpack(total["every"])
+                first += total["size"]
         text = np.repeat(np.arange(rows.num_rows), found.n_words)
         means = [np.bincount(text, loss, rows.num_rows) / np.maximum(found.n_words, 1)
                  for loss in losses(found, wanted, target, every, weight)]
