@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 INTEGER_TOKEN = r"^[+-]?[0-9]+$"
 # A whole line of integer tokens separated by white space, with optional white space around;
-# \z is the very end (a final U+2028 or U+0085 does not end the line early as with $).
-INTEGER_LINE = r"^\s*[+-]?[0-9]+(?:\s+[+-]?[0-9]+)*\s*\z"
+# \z is the very end (a final U+2028 or U+0085 does not end the line early as with $).  The
+# group repeats possessively: otherwise the regular-expression engine recurses once per
+# token, and a hub's line overflows the stack.
+INTEGER_LINE = r"^\s*[+-]?[0-9]+(?:\s+[+-]?[0-9]+)*+\s*\z"
 # A run of digits long enough to overflow a long.
 LONG_DIGIT_RUN = r"[0-9]{19,}"
 

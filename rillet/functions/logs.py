@@ -14,7 +14,7 @@ ACCESS_LINE_PATTERN = (
     r"\[(\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\] "
     r"\"(\S+) (\S+)(?: (\S+))?\" "
     r"(\d{3}) (\d+|-)"
-    r"(?: .*)?$"
+    r"(?: .*)?\z"
 )
 
 # The captured groups, rewritten as one space-separated record.  No group can

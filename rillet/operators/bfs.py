@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.operators.lookup import join_checked
 from rillet.session import checkpoint_dir
 
+_REACHED = ["source", "vertex_id"]
+
 
 def bfs_distances(links: DataFrame, sources: DataFrame, max_hops: int = 10,
                   targets: DataFrame | None = None) -> DataFrame:
     """(source, vertex_id, distance) for every vertex within ``max_hops`` links of each source.
 
     ``links`` holds distinct directed (src, dst) pairs; ``sources`` one column
-    ``source``.  The links are written once to the checkpoint folder, hash
-    partitioned by src.  Each level joins the frontier to them, drops vertices
-    already reached from the same source, and checkpoints the new level to the
-    session's reliable folder, so the plan stays one level deep and a lost
-    executor only recomputes one level.  The search stops early when the
+    ``source``.  The links are written once to the checkpoint folder.  Each level
+    joins the frontier to them, drops vertices already reached from the same
+    source, and checkpoints the new level to the session's reliable folder, so the
+    plan stays one level deep and a lost executor only recomputes one level.  A
+    frontier that a count shows to be small is broadcast: the links are then scanned
+    where they lie, a hub's links by as many tasks as hold them, and only the visited
+    vertices that the level meets are compared with it.  A larger one is joined by a
+    shuffle that splits skewed keys.  The search stops early when the
     frontier is empty or, given ``targets`` (source, target), when every target
     has been reached.
     """
     spark = links.sparkSession
     checkpoint_dir(spark)
-    # Every level joins the frontier to the links: keep them once, partitioned by
-    # their source vertex, so each level shuffles only the frontier.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = links.select("src", "dst").repartition(parts, "src").checkpoint()
+    links = links.select("src", "dst").checkpoint()
     level = sources.select("source", F.col("source").alias("vertex_id"),
                            F.lit(0).alias("distance")).distinct().checkpoint()
     reached = [level]
@@ -38,10 +41,11 @@ def bfs_distances(links: DataFrame, sources: DataFrame, max_hops: int = 10,
     for hop in range(1, max_hops + 1):
         if level.isEmpty() or (pending is not None and pending.isEmpty()):
             break
-        step = (level.join(links, level.vertex_id == links.src)
-                .select("source", F.col("dst").alias("vertex_id")).distinct())
-        level = (step.join(visited, ["source", "vertex_id"], "left_anti")
-                 .withColumn("distance", F.lit(hop))).checkpoint()
+        frontier = level.select("source", F.col("vertex_id").alias("src"))
+        step = (join_checked(links, frontier, "src")
+                .select("source", F.col("dst").alias("vertex_id")).distinct().checkpoint())
+        seen = join_checked(visited.select(*_REACHED), step, _REACHED, "left_semi")
+        level = step.join(seen, _REACHED, "left_anti").withColumn("distance", F.lit(hop)).checkpoint()
         reached.append(level)
         visited = visited.unionByName(level)
         if pending is not None:

@@ -110,14 +110,16 @@ class AdjacencyExpand:
     """
 
     SEPARATOR = re.compile(r"[ \t\n\x0b\f\r]+")
-    INTEGER = re.compile(r"[+-]?[0-9]+")
+    INTEGER = re.compile(r"([+-]?)0*([0-9]+)")
+    LONG_DIGITS = 19
     LONG_RANGE = range(-(1 << 63), 1 << 63)
 
     def eval(self, line_id: int, line: str):
         tokens = [t for t in self.SEPARATOR.split(line or "") if t]
-        if not tokens or not all(self.INTEGER.fullmatch(t) for t in tokens):
+        matches = [self.INTEGER.fullmatch(t) for t in tokens]
+        if not tokens or not all(m and len(m[2]) <= self.LONG_DIGITS for m in matches):
             return
-        values = [int(t) for t in tokens]
+        values = [int(m[1] + m[2]) for m in matches]
         if any(v not in self.LONG_RANGE for v in values):
             return
         if len(values) == 1:
@@ -158,7 +160,7 @@ def run_merged_adjacency(spark: SparkSession, root: str) -> DataFrame:
 
 def run_bfs_distances(spark: SparkSession, root: str, sources: list[int] | None = None,
                       max_hops: int = 10) -> DataFrame:
-    return search(edge_rows(spark, root), sources or [1], max_hops)
+    return search(edge_rows(spark, root), [1] if sources is None else sources, max_hops)
 
 
 def _ranked_ids(spark: SparkSession, root: str, k: int = 20) -> list[int]:
@@ -183,7 +185,7 @@ def run_degrees_of_separation(spark: SparkSession, root: str, source: int | None
 
 def run_pairwise_separation(spark: SparkSession, root: str, ids: list[int] | None = None,
                             max_hops: int = 10) -> DataFrame:
-    ids = ids or _ranked_ids(spark, root)
+    ids = _ranked_ids(spark, root) if ids is None else ids
     return separation_for_pairs(edge_rows(spark, root), pairwise_pairs(ids), max_hops)
 
 
