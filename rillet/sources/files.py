@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +33,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_parquet_if_any(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet rows at ``path``; empty if nothing has been written there yet.
+
+    Only a missing path counts as that: any other failure to read is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, column ``value``."""
     return spark.read.text(path)
@@ -46,9 +60,9 @@ def parse_records(lines: DataFrame, sep: str, schema: str, column: str = "value"
     return lines.select(*[F.get(parts, i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
 
 
-def write_lines(lines: Column, df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def write_lines(lines: Column, df: DataFrame, path: str, mode: str = "errorifexists", line_sep: str = "\n") -> str:
     """Write one text line per row; lines are UTF-8 part files."""
-    df.select(lines.alias("value")).write.mode(mode).text(path)
+    df.select(lines.alias("value")).write.mode(mode).text(path, lineSep=line_sep)
     return path
 
 
@@ -63,21 +77,23 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
               .option("sep", sep).option("header", str(header).lower())
               .option("encoding", encoding).option("lineSep", line_sep)
               .option("quote", "\u0000" if quote is None else quote)
-              .option("quoteAll", str(quote_all).lower()))
+              .option("escape", "\\" if quote is None else quote).option("quoteAll", str(quote_all).lower()))
     writer.csv(path)
     return path
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",",
                    header: bool = False, infer: bool = False, encoding: str = "UTF-8",
-                   quote: str | None = '"', null_value: str = "") -> DataFrame:
+                   quote: str | None = '"', null_value: str = "", multiline: bool = False) -> DataFrame:
     """Read delimited text with a declared schema (possibly covering only the leading
     fields) or with names from the header and inferred types.  Malformed rows keep
     their parsable fields (permissive mode); ``quote=None`` turns quoting off, as a
-    multi-character separator such as "::" needs."""
+    multi-character separator such as "::" needs, and ``multiline`` lets quoted fields hold
+    line breaks.  A quote within a quoted field is doubled."""
     reader = (spark.read.options(**_KEEP_SPACES).option("sep", sep)
               .option("header", str(header).lower()).option("encoding", encoding)
               .option("mode", "PERMISSIVE").option("quote", "" if quote is None else quote)
+              .option("escape", '"').option("multiLine", str(multiline).lower())
               .option("nullValue", null_value))
     if schema:
         reader = reader.schema(schema)

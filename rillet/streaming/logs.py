@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from rillet.functions.logs import PARSED_FIELDS
 from rillet.operators.ranking import with_row_index
 from rillet.plans.logs import window_counts_sql, window_endpoint_counts
 from rillet.session import workspace
+from rillet.sources.files import read_parquet_if_any
 from rillet.sources.ingest import PARSED_ACCESS_LOG_SQL, parse_access_log
 from rillet.sources.tables import ACCESS_LOG_SCHEMA
 
@@ -82,11 +82,8 @@ def latest_epoch(spark: SparkSession, path: str, schema: StructType | str) -> Da
     An attempt that failed before its commit is never read.  A stream that has
     not completed a batch yet has no result, and it is empty (``schema``).
     """
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits")
-        last = commits.agg(F.max(F.struct("epoch", "attempt")).alias("m")).first().m
-    except AnalysisException:
-        last = None
+    commits = read_parquet_if_any(spark, f"{path}/commits", COMMIT_SCHEMA)
+    last = commits.agg(F.max(F.struct("epoch", "attempt")).alias("m")).first().m
     if last is None:
         return spark.createDataFrame([], schema)
     table = spark.read.parquet(f"{path}/results")
@@ -96,10 +93,7 @@ def latest_epoch(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows an append-mode file sink has committed, empty before its first batch."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_parquet_if_any(spark, path, schema)
 
 
 def rank_windows(batch: DataFrame) -> DataFrame:
@@ -173,8 +167,7 @@ def run_stream_top_endpoints(spark: SparkSession, root: str, out: str | None = N
                              glob: str = "access_log.parquet") -> DataFrame:
     sink, ckpt = _paths(spark, "top_endpoints", root, out)
     counts = window_endpoint_counts(parsed_stream(log_stream(spark, root, glob)))
-    ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
-    await_stream(start_complete(ordered, "top_endpoints", sink, ckpt, rank_windows))
+    await_stream(start_complete(counts, "top_endpoints", sink, ckpt, rank_windows))
     return latest_epoch(spark, sink, RANKED_WINDOWS_SCHEMA)
 
 
@@ -184,8 +177,7 @@ def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str, out: st
     sink, ckpt = _paths(spark, "top_endpoints_ingest_time", root, out)
     stamped = stamp_ingest_time(parsed_stream(log_stream(spark, root, glob)))
     counts = window_endpoint_counts(stamped, "ingested_at")
-    ordered = counts.orderBy(F.desc("n"), F.asc("window_start"), F.asc("endpoint"))
-    await_stream(start_complete(ordered, "top_endpoints_ingest_time", sink, ckpt, rank_windows))
+    await_stream(start_complete(counts, "top_endpoints_ingest_time", sink, ckpt, rank_windows))
     return latest_epoch(spark, sink, RANKED_WINDOWS_SCHEMA)
 
 

@@ -109,9 +109,9 @@ def test_current_ratings_do_not_depend_on_batches_or_their_order(spark, rows, cu
     if reverse:
         batches.reverse()
     table = os.path.join(tempfile.mkdtemp(prefix="rillet-merge-"), "t")
-    for batch in batches + batches[:1]:
+    for name, batch in [*enumerate(batches), (0, batches[0])]:
         if batch:
-            current.merge_batch(spark, table, spark.createDataFrame(batch, schema))
+            current.merge_batch(spark, table, spark.createDataFrame(batch, schema), str(name))
     got = sorted(tuple(r) for r in current.current_ratings(spark, table).collect())
     best = {}
     for u, m, r, t in data:

@@ -11,6 +11,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.plans import ratings as current
@@ -146,13 +147,13 @@ def test_current_ratings_merge_is_idempotent_and_order_free(spark):
     df = spark.createDataFrame(events, "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
     one = os.path.join(tempfile.mkdtemp(prefix="rillet-merge-"), "t")
     two = os.path.join(tempfile.mkdtemp(prefix="rillet-merge-"), "t")
-    assert current.merge_batch(spark, one, df)
-    assert not current.merge_batch(spark, one, df)
+    assert current.merge_batch(spark, one, df, "all")
+    assert not current.merge_batch(spark, one, df, "all")
     rows_in_order = spark.createDataFrame(events[:4], df.schema)
     rest = spark.createDataFrame(events[4:], df.schema)
-    current.merge_batch(spark, two, rest)
-    current.merge_batch(spark, two, rows_in_order)
-    current.merge_batch(spark, two, rest)
+    current.merge_batch(spark, two, rest, "rest")
+    current.merge_batch(spark, two, rows_in_order, "first")
+    current.merge_batch(spark, two, rest, "rest")
     a = sorted(map(tuple, current.current_ratings(spark, one).collect()))
     b = sorted(map(tuple, current.current_ratings(spark, two).collect()))
     assert a == b
@@ -167,13 +168,57 @@ def test_an_uncommitted_attempt_is_never_read(spark):
     # A write that died before its commit record: its rows sit in the table uncommitted.
     (current.batch_summary(spark.createDataFrame([(1, 10, 5, base + dt.timedelta(days=1))], schema))
      .withColumn("batch_id", F.lit("b2")).withColumn("attempt", F.lit("lost"))
-     .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{table}/summaries"))
+     .write.mode("append").partitionBy("attempt").parquet(f"{table}/summaries"))
     assert [tuple(r) for r in current.current_ratings(spark, table).collect()] == [(1, 10, 3, base, 1)]
     assert current.merge_batch(spark, table, spark.createDataFrame([(1, 10, 5, base + dt.timedelta(days=1))], schema), "b2")
     assert [tuple(r) for r in current.current_ratings(spark, table).collect()] == \
         [(1, 10, 5, base + dt.timedelta(days=1), 2)]
 
 
+def test_equal_batches_both_count_and_compaction_changes_nothing(spark):
+    base = dt.datetime(2026, 1, 1)
+    schema = "user_id bigint, movie_id bigint, rating int, rated_at timestamp"
+    table = os.path.join(tempfile.mkdtemp(prefix="rillet-merge-"), "t")
+    batch = spark.createDataFrame([(1, 10, 3, base)], schema)  # made-up rows
+    for name in ("a", "b", "a"):
+        current.merge_batch(spark, table, batch, name)
+    current.compact(spark, table)
+    current.compact(spark, table)
+    assert not current.merge_batch(spark, table, batch, "b")
+    assert current.merge_batch(spark, table, spark.createDataFrame([(1, 10, 4, base)], schema), "c")
+    current.compact(spark, table)
+    assert [tuple(r) for r in current.current_ratings(spark, table).collect()] == [(1, 10, 4, base, 3)]
+
+
+def test_a_job_over_a_grown_source_counts_each_row_once(spark):
+    base = dt.datetime(2026, 1, 1)
+    schema = "user_id bigint, movie_id bigint, rating int, rated_at timestamp"
+    root = tempfile.mkdtemp(prefix="rillet-merge-src-")
+    table = os.path.join(tempfile.mkdtemp(prefix="rillet-merge-"), "t")
+
+    def deliver(rows, mode):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).parquet(f"{root}/ratings.parquet")
+        return sorted(map(tuple, current.run_current_ratings(spark, root, table).collect()))
+
+    assert deliver([(1, 10, 3, base)], "append") == [(1, 10, 3, base, 1)]
+    assert deliver([(1, 10, 3, base), (2, 10, 1, base)], "append") == [(1, 10, 3, base, 2), (2, 10, 1, base, 1)]
+    assert sorted(map(tuple, current.run_current_ratings(spark, root, table).collect())) == [
+        (1, 10, 3, base, 2), (2, 10, 1, base, 1)]
+
+
+def test_a_file_written_again_replaces_its_rows(spark):
+    base = dt.datetime(2026, 1, 1)
+    schema = "user_id bigint, movie_id bigint, rating int, rated_at timestamp, batch_id string, version string"
+    table = os.path.join(tempfile.mkdtemp(prefix="rillet-merge-"), "t")
+    for version, rating in (("1", 3), ("2", 5), ("1", 3)):
+        rows = [(1, 10, rating, base, "file", version), (1, 11, 1, base, "other", "1")]
+        current.merge_batches(spark, table, spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, current.current_ratings(spark, table).collect())) == [(1, 10, 5, base, 1), (1, 11, 1, base, 1)]
+    current.compact(spark, table)
+    with pytest.raises(ValueError):
+        current.merge_batches(spark, table, spark.createDataFrame([(1, 10, 2, base, "file", "3")], schema))
+
+
 def test_a_stream_with_a_named_output_resumes_without_counting_twice(spark):
     root = tempfile.mkdtemp(prefix="rillet-stream-src-")
     out = os.path.join(tempfile.mkdtemp(prefix="rillet-stream-out-"), "status")
