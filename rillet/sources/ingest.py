@@ -64,18 +64,19 @@ def triage(raw: DataFrame, rules: Rules) -> DataFrame:
 
     Clean rows carry the clean columns; with ``rules.dedupe`` exact repeats of
     them collapse to one row.  Quarantined rows carry ``reason`` and the
-    delivered row in the struct column ``raw``.  ``copies`` counts the delivered
-    rows each output row stands for, so the copies of all rows add up to the
-    input row count.  With ``rules.dedupe`` repeats are found by one hash
-    aggregate over the raw columns, which combines copies before the shuffle;
-    repeated bad rows are kept as one row with their count rather than
-    expanded again, so a row repeated a great many times never lands on one
-    task.
+    delivered row in the struct column ``raw``, once for every time it was
+    delivered.  ``copies`` counts the delivered rows each output row stands for, so
+    the copies of all rows add up to the input row count.  With ``rules.dedupe``
+    repeats are found by one hash aggregate over the raw columns, which combines
+    copies before the shuffle; a row number keeps bad rows apart in it, so a bad row
+    repeated a great many times is spread over all tasks.
     """
     cols = raw.columns
     tagged = raw.select(*cols, rules.reason.alias("reason"))
     if rules.dedupe:
-        tagged = tagged.groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("copies"))
+        apart = F.when(F.col("reason").isNotNull(), F.monotonically_increasing_id())
+        tagged = tagged.withColumn("_apart", apart).groupBy(*cols, "reason", "_apart").agg(
+            F.count(F.lit(1)).alias("copies"))
     else:
         tagged = tagged.withColumn("copies", F.lit(1).cast("bigint"))
     bad = F.col("reason").isNotNull()
@@ -205,7 +206,7 @@ def triage_access_log(raw: DataFrame) -> DataFrame:
         *[F.col(f"_p.{f}").alias(f) for f in PARSED_FIELDS],
         "received_at", "source_file",
         F.when(bad, F.col("line")).alias("line"),
-        F.to_date(F.col("_p.event_time")).alias("event_date"),
+        F.date_from_unix_date(F.floor(F.unix_seconds("_p.event_time") / 86_400).cast("int")).alias("event_date"),
         "copies",
     )
 

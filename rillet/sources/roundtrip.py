@@ -18,6 +18,10 @@ CATALOGUE_GENRES = [
     "Romance", "SciFi", "Thriller", "War", "Western",
 ]
 
+# As the text that stands for null when reading, this keeps a quoted empty field apart from
+# an empty one, which is always null.
+NEVER = "\u0000"
+
 RATINGS_TEXT_SCHEMA = "user_id bigint, movie_id bigint, rating int, seconds bigint"
 CATALOGUE_TEXT_SCHEMA = "movie_id bigint, title string"
 READINGS_TEXT_SCHEMA = "station_id string, obs_date int, kind string, value float"
@@ -61,14 +65,14 @@ def read_ratings_tab(spark: SparkSession, path: str) -> DataFrame:
 
 def latin1_safe(title: F.Column) -> F.Column:
     """True when a title can be written as one Latin-1 pipe-separated field."""
-    return ~title.rlike(r"[|\r\n]|[^\x{00}-\x{FF}]")
+    return ~title.rlike(r"\||[^\x{00}-\x{FF}]")
 
 
 def write_catalogue_latin1(movies: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """movie_id|title|dd-Mon-yyyy|url|19 genre flags, in ISO-8859-1.
 
-    Titles that the format cannot carry (a pipe, a line break or a character
-    outside Latin-1) are set aside and not written.
+    Titles that the format cannot carry (a pipe or a character outside Latin-1) are
+    set aside and not written.  A title with a line break or a quote is quoted.
     """
     flags = [F.array_contains(F.col("genres"), g).cast("int").alias(f"g{i}")
              for i, g in enumerate(CATALOGUE_GENRES)]
@@ -76,26 +80,32 @@ def write_catalogue_latin1(movies: DataFrame, path: str, mode: str = "errorifexi
         F.col("movie_id"), F.col("title"),
         F.date_format(F.col("released"), "dd-MMM-yyyy").alias("released"),
         F.col("url"), *flags)
-    return write_delimited(out, path, sep="|", encoding="ISO-8859-1", quote=None, mode=mode)
+    return write_delimited(out, path, sep="|", encoding="ISO-8859-1", mode=mode)
 
 
 def read_catalogue_latin1(spark: SparkSession, path: str) -> DataFrame:
     """Only the leading id and title fields; later fields are ignored."""
     return scan_delimited(spark, path, CATALOGUE_TEXT_SCHEMA, sep="|", encoding="ISO-8859-1",
-                          quote=None, null_value="\u0000")
+                          null_value=NEVER, multiline=True)
 
 
 # ---- people as CSV with a header ------------------------------------------------------
 
 def write_people_csv(people: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """person_id,name,age,friends with a header row, CRLF line ends, fields quoted."""
-    cols = people.select("person_id", "name", "age", "friends")
-    return write_delimited(cols, path, header=True, quote_all=True, line_sep="\r\n", mode=mode)
+    """person_id,name,age,friends with a header row and CRLF line ends; names are quoted,
+    and a null is an empty field."""
+    name = F.concat(F.lit('"'), F.replace("name", F.lit('"'), F.lit('""')), F.lit('"'))
+    line = F.concat_ws(",", _text(F.col("person_id")), _text(name), _text(F.col("age")), _text(F.col("friends")))
+    # A row's number within its part is in the low bits of its id: each part begins with the header.
+    header, place = F.lit("person_id,name,age,friends"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    if people.isEmpty():
+        return write_lines(header, people.sparkSession.range(1), path, mode)
+    return write_lines(F.when(place == 0, F.concat_ws("\r\n", header, line)).otherwise(line), people, path, mode, "\r\n")
 
 
 def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
     """Names from the header, types inferred, then widened to the table's types."""
-    raw = scan_delimited(spark, path, header=True, infer=True)
+    raw = scan_delimited(spark, path, header=True, infer=True, null_value=NEVER, multiline=True)
     return raw.select(F.col("person_id").cast("bigint"), F.col("name").cast("string"),
                       F.col("age").cast("int"), F.col("friends").cast("int"))
 
@@ -163,7 +173,7 @@ SELECT user_id, movie_id, rating, CAST(epoch_us(rated_at) // 1000000 AS BIGINT)
 RATINGS_TAB_ROUNDTRIP_SQL = RATINGS_DELIMITED_ROUNDTRIP_SQL
 
 MOVIE_TITLES_LATIN1_ROUNDTRIP_SQL = r"""
-SELECT movie_id, title FROM movies WHERE NOT regexp_matches(title, '[|\r\n]|[^\x00-\xFF]')
+SELECT movie_id, title FROM movies WHERE NOT regexp_matches(title, '\||[^\x00-\xFF]')
 """
 
 PEOPLE_CSV_HEADER_ROUNDTRIP_SQL = "SELECT person_id, name, age, friends FROM people"

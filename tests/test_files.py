@@ -52,25 +52,29 @@ def test_catalogue_round_trip_sets_aside_what_latin1_cannot_carry(spark):
     rows = [(1, "Café, The (1999)  ", dt.date(1999, 1, 2), None, ["Drama", "Noir"]),
             (2, "Pipe | Dream (2001)", None, "http://x", []),
             (3, "Łódź Story (2003)", None, None, ["Comedy"]),
-            (4, "Ordinary (2004)", dt.date(2004, 12, 31), "http://y", ["unknown"])]
+            (4, "Ordinary (2004)", dt.date(2004, 12, 31), "http://y", ["unknown"]),
+            (5, 'Two\nlines, "quoted" (2005)', None, None, [])]
     movies = spark.createDataFrame(rows, "movie_id bigint, title string, released date, url string, genres array<string>")
     out = os.path.join(tempfile.mkdtemp(prefix="rillet-files-"), "items")
     write_catalogue_latin1(movies, out)
     got = sorted(tuple(r) for r in read_catalogue_latin1(spark, out).collect())
-    assert got == [(1, "Café, The (1999)  "), (4, "Ordinary (2004)")]
+    assert got == [(1, "Café, The (1999)  "), (4, "Ordinary (2004)"), (5, 'Two\nlines, "quoted" (2005)')]
     raw = b"".join(open(os.path.join(out, f), "rb").read() for f in os.listdir(out) if f.startswith("part-"))
     assert "Café".encode("iso-8859-1") in raw and b"02-Jan-1999" in raw
 
 
 def test_people_csv_round_trip_keeps_spaces_quotes_and_nulls(spark):
     from rillet.sources.roundtrip import read_people_csv, write_people_csv
-    # Made-up people: spaces around names, a quote and a comma in a name, Latin-1 letters, nulls.
-    rows = [(1, "  Ann  ", 30, 5), (2, 'Bo "B", Jr', None, 7), (3, "Zoë", 41, None), (3, "Zoë", 41, None)]
+    # Made-up people: spaces around names, a quote, a comma and a line break in a name, Latin-1 letters,
+    # an empty name and nulls.
+    rows = [(1, "  Ann  ", 30, 5), (2, 'Bo "B", Jr', None, 7), (3, "Zoë", 41, None), (3, "Zoë", 41, None),
+            (4, "", 50, 1), (5, None, 51, 2), (6, "two\nlines", 52, 3), (7, '"', None, None)]
     people = spark.createDataFrame(rows, "person_id bigint, name string, age int, friends int")
     out = os.path.join(tempfile.mkdtemp(prefix="rillet-files-"), "people")
     write_people_csv(people, out)
     got = sorted((tuple(r) for r in read_people_csv(spark, out).collect()), key=repr)
     assert got == sorted(rows, key=repr)
     text = b"".join(open(os.path.join(out, f), "rb").read() for f in os.listdir(out) if f.startswith("part-"))
-    # Every field is quoted, the header too; lines end in CRLF.
-    assert text.startswith(b'"person_id","name","age","friends"\r\n')
+    # Only names are quoted, a null is an empty field, and lines end in CRLF.
+    assert text.startswith(b"person_id,name,age,friends\r\n")
+    assert b'4,"",50,1\r\n' in text and b"5,,51,2\r\n" in text

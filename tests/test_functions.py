@@ -4,6 +4,7 @@ money, dates and the distributed row index."""
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.functions.adjacency import adjacency_tokens, all_integer_tokens
@@ -114,6 +115,18 @@ def test_row_index_numbers_a_total_order_across_partitions(spark):
     assert {r[3] for r in got} == {500}
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_row_index_is_distinct_with_columns_outside_the_order(spark, reuse):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rows = spark.range(300_000).select((F.col("id") % 1_000).alias("g"), F.xxhash64("id").alias("other"), F.rand(3).alias("r"))
+        got = with_row_index(rows, [F.col("g")], "i").agg(F.countDistinct("i"), F.min("i"), F.max("i")).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert tuple(got) == (300_000, 0, 299_999)
+
+
 def test_top_k_per_group_keeps_k_rows_with_ties_broken(spark):
     rows = [("a", 5, "x"), ("a", 5, "w"), ("a", 3, "z"), ("a", 1, "y"), ("b", 2, "q")]
     df = spark.createDataFrame(rows, "g string, n int, e string")
@@ -134,3 +147,11 @@ def test_ascii_words_split_before_lower_casing(spark):
     df = _one_col(spark, ["Kelvin İstanbul MIXED_Case 42", "", "--- ...", None])
     got = [r.a for r in df.select(ascii_words("v").alias("a")).collect()]
     assert got == [["elvin", "stanbul", "mixed_case", "42"], [], [], None]
+
+
+def test_a_log_line_must_end_where_it_ends(spark):
+    from rillet.functions.logs import parse_access_line
+    # A made-up request line.
+    line = '10.0.0.1 - - [01/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 12'
+    df = _one_col(spark, [line, line + "\n"], "v string")
+    assert [r.p is None for r in df.select(parse_access_line("v").alias("p")).collect()] == [False, True]

@@ -15,18 +15,18 @@ def _outcomes(df):
     return {r.outcome: r.n for r in df.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def test_ratings_triage_counts_bad_copies_and_collapses_good_repeats(spark):
+def test_ratings_triage_keeps_every_bad_row_and_collapses_good_repeats(spark):
     # Made-up rating events with every kind of defect.
     rows = [(1, 10, 4, T), (1, 10, 4, T), (1, 10, 5, T + dt.timedelta(days=1)),  # repeat, re-rating
             (2, 11, None, T), (2, 11, None, T),                                    # null rating twice
             (3, 12, 6, T), (None, 12, 3, T), (4, None, 3, None), (5, 13, 3, None), (6, 14, 0, None)]
     raw = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
     out = ingest.triage(raw, ingest.rating_rules()).cache()
-    assert _outcomes(out) == {"clean": 2, "quarantine": 6}
+    assert _outcomes(out) == {"clean": 2, "quarantine": 7}
     bad = out.where("outcome = 'quarantine'").collect()
-    reasons = sorted(r.reason for r in bad for _ in range(r.copies))
+    reasons = sorted(r.reason for r in bad)
     assert reasons == sorted(["rating not in 1..5"] * 4 + ["user_id missing", "movie_id missing", "rated_at missing"])
-    assert sorted(r.copies for r in bad) == [1, 1, 1, 1, 1, 2]
+    assert {r.copies for r in bad} == {1}
     bad_zero = out.where("raw.rating = 0").first()
     assert bad_zero.reason == "rating not in 1..5" and bad_zero.user_id is None
     clean = sorted(tuple(r) for r in out.where("outcome = 'clean'").select("user_id", "movie_id", "rating", "copies").collect())
