@@ -1,29 +1,28 @@
 """Explicit-feedback matrix factorisation (alternating least squares) for viewers.
 
-MLlib's ALS takes 32-bit ids, while ids in the tables are longs.  When every id
-of the training set is a non-negative 32-bit value (one aggregate tells), the ids
-are used as they are.  Otherwise both id sets are mapped to dense 0-based indexes
-by a distributed row numbering and mapped back after scoring, so ids of any size
-work; those maps cost a distinct pass and a join of the ratings each, which the
-direct path avoids.
+MLlib's ALS takes 32-bit ids, while ids in the tables are longs.  Both id sets are
+therefore mapped to dense 0-based indexes by a distributed row numbering and mapped
+back after scoring, so ids of any size work and all of them the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.lookup import attach_labels
-from rillet.operators.ranking import with_row_index
-from rillet.plans.splits import holdout_assign, split_input
+from rillet.operators.ranking import top_k_per_group, with_row_index
+from rillet.plans.ratings import batch_summary
+from rillet.plans.similarity import movie_neighbours, movie_similarity
+from rillet.plans.splits import holdout_assign, kfold_assign, split_input
 from rillet.session import checkpoint_dir, output
 from rillet.sources.files import write_table
 from rillet.sources.ingest import rating_is_valid
 from rillet.sources.tables import read_table
 
-INT_MAX = 2 ** 31 - 1
-
 
 def dense_index(ids: DataFrame, col: str, index: str) -> DataFrame:
     """(col, index) with index 0..n-1 in id order; fails if n does not fit 32 bits."""
@@ -37,35 +36,17 @@ FACTOR_SCHEMA = "kind string, id bigint, features array<float>"
 
 
 class Factorisation:
-    """A fitted ALS model and how ids map to its 32-bit indexes.
+    """A fitted ALS model and the (id, index) maps to its 32-bit indexes.
 
-    ``users`` and ``items`` are (id, index) maps, or None when the ids are the
-    indexes.  ``model`` is None when there was nothing to train on, and every
-    result is then empty.
+    ``model`` is None when there was nothing to train on, and every result is then empty.
     """
 
-    def __init__(self, spark: SparkSession, model: ALSModel | None,
-                 users: DataFrame | None = None, items: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, model: ALSModel | None, users: DataFrame, items: DataFrame):
         self.spark, self.model, self.users, self.items = spark, model, users, items
 
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
-    @staticmethod
-    def _direct(col: str) -> Column:
-        """The id as a 32-bit index; null for an id no 32-bit index can name."""
-        return F.col(col).try_cast("int")
-
-    def _to_index(self, df: DataFrame, col: str, index: str, idmap: DataFrame | None) -> DataFrame:
-        if idmap is None:
-            return df.withColumn(index, self._direct(col)).where(F.col(index).isNotNull())
-        return df.join(idmap, col)
-
-    def _from_index(self, df: DataFrame, index: str, col: str, idmap: DataFrame | None) -> DataFrame:
-        if idmap is None:
-            return df.withColumn(col, F.col(index).cast("bigint"))
-        return df.join(idmap, index)
-
     def recommend(self, users: DataFrame | None, k: int = 10) -> DataFrame:
         """(user_id, rank, movie_id, predicted) for the given users (all users when None)."""
         if self.model is None:
@@ -73,20 +54,19 @@ class Factorisation:
         if users is None:
             recs = self.model.recommendForAllUsers(k)
         else:
-            wanted = self._to_index(users.select("user_id").distinct(), "user_id", "u", self.users)
+            wanted = users.select("user_id").distinct().join(self.users, "user_id")
             recs = self.model.recommendForUserSubset(wanted.select("u"), k)
         flat = recs.select("u", F.posexplode("recommendations").alias("_p", "_r"))
         flat = flat.select("u", (F.col("_p") + 1).cast("int").alias("rank"),
                            F.col("_r.i").alias("i"), F.col("_r.rating").cast("float").alias("predicted"))
-        flat = self._from_index(self._from_index(flat, "u", "user_id", self.users), "i", "movie_id", self.items)
-        return flat.select("user_id", "rank", "movie_id", "predicted")
+        return flat.join(self.users, "u").join(self.items, "i").select("user_id", "rank", "movie_id", "predicted")
 
     def factors(self) -> DataFrame:
         """(kind, id, features) for users and movies."""
         if self.model is None:
             return self._empty(FACTOR_SCHEMA)
-        u = self._from_index(self.model.userFactors.withColumnRenamed("id", "u"), "u", "user_id", self.users)
-        i = self._from_index(self.model.itemFactors.withColumnRenamed("id", "i"), "i", "movie_id", self.items)
+        u = self.model.userFactors.withColumnRenamed("id", "u").join(self.users, "u")
+        i = self.model.itemFactors.withColumnRenamed("id", "i").join(self.items, "i")
         return (u.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features")
                 .unionByName(i.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "features")))
 
@@ -94,44 +74,50 @@ class Factorisation:
         """rows with a ``prediction`` column; rows with an unknown user or movie are dropped."""
         if self.model is None:
             return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("float"))
-        indexed = self._to_index(self._to_index(rows, "user_id", "u", self.users), "movie_id", "i", self.items)
-        return self.model.transform(indexed).drop("u", "i")
+        return self.model.transform(rows.join(self.users, "user_id").join(self.items, "movie_id")).drop("u", "i")
+
 
+IDS_PER_BLOCK = 200_000
+RATINGS_PER_BLOCK = 5_000_000
 
-RATINGS_PER_BLOCK = 1_000_000
 
+def factor_blocks(ids: int, ratings: int) -> int:
+    """Factor blocks of one side, so that a block's factors and its ratings fit a task.
+
+    The number follows the data alone: the same ratings and seed give the same factors on
+    any cluster.
+    """
+    return max(10, -(-ids // IDS_PER_BLOCK), -(-ratings // RATINGS_PER_BLOCK))
+
+
+def id_maps(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (user_id, u) and (movie_id, i) maps of some ratings.
+
+    They build the training set and map results back; the reliable checkpoint folder keeps
+    them without holding executor memory between jobs.
+    """
+    checkpoint_dir(ratings.sparkSession)
+    known = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    return dense_index(known, "user_id", "u").checkpoint(), dense_index(known, "movie_id", "i").checkpoint()
 
-def factor_blocks(spark: SparkSession, ratings: int) -> int:
-    """Factor blocks per side: one per million ratings, at least MLlib's default of ten and
-    at most the cluster's cores.  Recommending for everyone pairs every user block with
-    every movie block, so blocks follow the data, not the shuffle width."""
-    return max(10, min(spark.sparkContext.defaultParallelism, -(-ratings // RATINGS_PER_BLOCK)))
 
+def fit_factorisation(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 42,
+                      maps: tuple[DataFrame, DataFrame] | None = None) -> Factorisation:
+    """ALS on ratings 1..5 (repeats are separate observations).
 
-def fit_factorisation(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
-                      seed: int = 42) -> Factorisation:
-    """ALS on ratings 1..5 (repeats are separate observations)."""
-    spark = ratings.sparkSession
-    train = ratings.where(rating_is_valid() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    n, lo_u, hi_u, lo_i, hi_i = train.agg(F.count(F.lit(1)), F.min("user_id"), F.max("user_id"),
-                                          F.min("movie_id"), F.max("movie_id")).first()
-    if lo_u is None:
-        return Factorisation(spark, None)
+    ``maps`` from :func:`id_maps` over these or more ratings spares making them again.
+    """
+    train = ratings.where(rating_is_valid())
+    users, items = maps or id_maps(train)
+    data = (train.join(users, "user_id").join(items, "movie_id")
+            .select("u", "i", F.col("rating").cast("float").alias("rating")))
+    n = data.count()
+    if not n:
+        return Factorisation(ratings.sparkSession, None, users, items)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
               ratingCol="rating", implicitPrefs=False, coldStartStrategy="drop", nonnegative=False,
-              numUserBlocks=factor_blocks(spark, n), numItemBlocks=factor_blocks(spark, n))
-    rating = F.col("rating").cast("float").alias("rating")
-    if min(lo_u, lo_i) >= 0 and max(hi_u, hi_i) <= INT_MAX:
-        data = train.select(F.col("user_id").cast("int").alias("u"), F.col("movie_id").cast("int").alias("i"), rating)
-        return Factorisation(spark, als.fit(data))
-    # The id maps are used to build the training set and again to map results back;
-    # keeping them in the reliable checkpoint folder computes each once and holds no
-    # executor memory between jobs.
-    checkpoint_dir(spark)
-    users = dense_index(train, "user_id", "u").checkpoint()
-    items = dense_index(train, "movie_id", "i").checkpoint()
-    data = train.join(users, "user_id").join(items, "movie_id").select("u", "i", rating)
-    return Factorisation(spark, als.fit(data), users, items)
+              numUserBlocks=factor_blocks(users.count(), n), numItemBlocks=factor_blocks(items.count(), n))
+    return Factorisation(ratings.sparkSession, als.fit(data), users, items)
 
 
 def most_active_user(ratings: DataFrame) -> DataFrame:
@@ -143,16 +129,17 @@ def most_active_user(ratings: DataFrame) -> DataFrame:
 def als_recommendations(spark: SparkSession, ratings: DataFrame, movies: DataFrame,
                         users: list[int] | None = None, k: int = 10) -> DataFrame:
     fit = fit_factorisation(ratings)
-    wanted = (spark.createDataFrame([(int(u),) for u in users], "user_id bigint") if users
+    wanted = (spark.createDataFrame([(int(u),) for u in users], "user_id bigint") if users is not None
               else most_active_user(ratings))
     recs = fit.recommend(wanted, k)
-    return (attach_labels(recs, movies, "movie_id", ["title"], bounded=True)
+    return (attach_labels(recs, movies, "movie_id", ["title"])
             .select("user_id", "rank", "movie_id", "title", "predicted").orderBy("user_id", "rank"))
 
 
 def holdout_rmse(ratings: DataFrame) -> DataFrame:
     """Fit on the ua base side, score ua test rows known to the model, compare with the mean."""
-    split = holdout_assign(split_input(ratings), {"ua": (1, 10)})
+    checkpoint_dir(ratings.sparkSession)
+    split = holdout_assign(split_input(ratings), {"ua": (1, 10)}).checkpoint()
     base = split.where(F.col("side") == "base").drop("variant", "side")
     test = split.where(F.col("side") == "test").drop("variant", "side")
     fit = fit_factorisation(base)
@@ -165,6 +152,53 @@ def holdout_rmse(ratings: DataFrame) -> DataFrame:
     )
 
 
+CROSS_VALIDATION_SCHEMA = ("reg_param double, fold int, n_test bigint, rmse double, mean_rmse double, "
+                           "chosen boolean")
+
+
+def cross_validate(folds: DataFrame, regs: Sequence[float] = (0.01, 0.1, 1.0)) -> tuple[DataFrame, float]:
+    """Held-out error of each regularisation on each fold, and the one with the least mean error.
+
+    ``folds`` are ratings with their ``fold``.  Each fold is predicted by a model of all
+    others, as far as that knows the user and the movie, and by their mean rating.  Ties
+    go to the smaller regularisation, and so does a choice without any error to go by.
+    """
+    checkpoint_dir(folds.sparkSession)
+    folds = folds.checkpoint()
+    maps = id_maps(folds)
+    rows, errors = [], {reg: [] for reg in regs}
+    for fold in sorted(r.fold for r in folds.select("fold").distinct().collect()):
+        train, test = folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold)
+        mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
+        for reg in regs:
+            error = lambda guess: F.sqrt(F.avg(F.pow(guess - F.col("rating"), 2)))
+            found = fit_factorisation(train, reg=reg, maps=maps).predict(test).agg(
+                F.count(F.lit(1)), error(F.col("prediction").cast("double")), error(mean)).first()
+            rows.append((float(reg), fold, *found))
+            if found[1] is not None:
+                errors[reg].append(found[1])
+    means = {reg: sum(e) / len(e) for reg, e in errors.items() if e}
+    best = min(sorted(means or regs), key=lambda reg: means.get(reg, 0.0))
+    return folds.sparkSession.createDataFrame([(*r, r[0] == best) for r in rows], CROSS_VALIDATION_SCHEMA), best
+
+
+def neighbour_recommendations(ratings: DataFrame, neighbours: DataFrame, k: int = 10) -> DataFrame:
+    """(user_id, rank, movie_id, predicted, based_on): each viewer's k best unseen movies.
+
+    ``ratings`` holds one rating per viewer and movie.  A candidate is a neighbour of a movie
+    that the viewer rated; its prediction is the mean of those ratings, weighted by similarity.
+    """
+    lists = neighbours.select("movie_id", "other_id", "score")
+    seen = ratings.select("user_id", F.col("movie_id").alias("other_id"))
+    found = (ratings.join(lists, "movie_id").groupBy("user_id", "other_id")
+             .agg((F.sum(F.col("score") * F.col("rating")) / F.sum("score")).alias("predicted"),
+                  F.count(F.lit(1)).alias("based_on"))
+             .join(seen, ["user_id", "other_id"], "left_anti").withColumnRenamed("other_id", "movie_id"))
+    order = [F.desc(F.round("predicted", 6)), F.desc("based_on"), F.asc("movie_id")]
+    return top_k_per_group(found, ["user_id"], order, k).select(
+        "user_id", F.col("rank").cast("int"), "movie_id", "predicted", "based_on")
+
+
 def run_als_recommendations(spark: SparkSession, root: str, users: list[int] | None = None) -> DataFrame:
     """Job taking user ids; by default the most active user."""
     return als_recommendations(spark, read_table(spark, root, "ratings"), read_table(spark, root, "movies"), users)
@@ -190,3 +224,24 @@ def run_als_model_factors(spark: SparkSession, root: str, out: str | None = None
 
 def run_als_holdout_rmse(spark: SparkSession, root: str) -> DataFrame:
     return holdout_rmse(read_table(spark, root, "ratings"))
+
+
+def run_als_cross_validation(spark: SparkSession, root: str, k: int = 5, out: str | None = None) -> DataFrame:
+    """Choose the regularisation by cross-validation, save a model of all ratings with it, return the errors."""
+    folds = kfold_assign(split_input(read_table(spark, root, "ratings")), k)
+    errors, best = cross_validate(folds)
+    path, mode = output(spark, out, "als_chosen_factors")
+    write_table(fit_factorisation(folds, reg=best).factors(), path, ["kind"], mode=mode)
+    return errors
+
+
+def run_viewer_recommendations_from_neighbours(spark: SparkSession, root: str, k: int = 10,
+                                               out: str | None = None) -> DataFrame:
+    """Write every viewer's recommendations from similar movies and return the table as written."""
+    ratings = read_table(spark, root, "ratings")
+    latest = batch_summary(ratings).select("user_id", "movie_id", F.col("latest.rating").alias("rating"))
+    found = neighbour_recommendations(latest, movie_neighbours(movie_similarity(ratings, 50)), k)
+    table = attach_labels(found, read_table(spark, root, "movies"), "movie_id", ["title"]).select(
+        "user_id", "rank", "movie_id", "title", "predicted", "based_on")
+    path, mode = output(spark, out, "neighbour_recommendations")
+    return write_table(table, path, mode=mode)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import ascii_words, strip_non_ascii, unicode_words, whitespace_tokens
+from rillet.operators.ranking import top_k_per_group
 from rillet.sources.tables import read_table
 
 
@@ -60,6 +61,20 @@ def approx_distinct_words(lines: DataFrame, text: str = "text", rsd: float = 0.0
             .agg(F.approx_count_distinct("word", rsd).alias("distinct_words")))
 
 
+def distinctive_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """(book_id, rank, word, n, score): the k words that most set each book apart.
+
+    A word's score is its count in the book times ln((books + 1) / (books with the word + 1)).
+    Words that every book has are left out.
+    """
+    books = counts.agg(F.countDistinct("book_id").alias("_books"))
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_with"))
+    scored = (counts.join(holders, "word").join(F.broadcast(books)).where("_with < _books")
+              .withColumn("score", F.col("n") * F.log((F.col("_books") + 1) / (F.col("_with") + 1))))
+    ranked = top_k_per_group(scored, ["book_id"], [F.desc(F.round("score", 6)), F.asc("word")], k)
+    return ranked.select("book_id", F.col("rank").cast("int"), "word", "n", "score")
+
+
 def _book(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "book_lines")
 
@@ -88,6 +103,10 @@ def run_word_count_by_book(spark: SparkSession, root: str) -> DataFrame:
     return word_count_by_book(_book(spark, root))
 
 
+def run_book_distinctive_words(spark: SparkSession, root: str) -> DataFrame:
+    return distinctive_words(word_count_by_book(_book(spark, root)))
+
+
 def run_approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_words(_book(spark, root))
 
@@ -128,3 +147,12 @@ SELECT (SELECT word FROM c ORDER BY n DESC, word LIMIT 1) AS most_word,
        (SELECT word FROM c ORDER BY n, word LIMIT 1) AS least_word,
        (SELECT n FROM c ORDER BY n, word LIMIT 1) AS least_n
 """
+
+BOOK_DISTINCTIVE_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_BOOK_SQL}), w AS (SELECT word, count(*) AS b FROM c GROUP BY word),
+s AS (SELECT book_id, c.word, n, n * ln(((SELECT count(DISTINCT book_id) FROM c) + 1) / (b + 1)) AS score
+      FROM c JOIN w ON c.word = w.word WHERE b < (SELECT count(DISTINCT book_id) FROM c))
+SELECT book_id, CAST(rank AS INTEGER) AS rank, word, n, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, word) AS rank FROM s)
+WHERE rank <= 10
+"""

@@ -51,6 +51,18 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def escape_line(text: Column | str) -> Column:
+    """Text that fits one line: line breaks and percent signs as %0A, %0D and %25."""
+    out = F.replace(text, F.lit("%"), F.lit("%25"))
+    return F.replace(F.replace(out, F.lit("\n"), F.lit("%0A")), F.lit("\r"), F.lit("%0D"))
+
+
+def unescape_line(text: Column | str) -> Column:
+    """The text that :func:`escape_line` was given."""
+    out = F.replace(F.replace(text, F.lit("%0A"), F.lit("\n")), F.lit("%0D"), F.lit("\r"))
+    return F.replace(out, F.lit("%25"), F.lit("%"))
+
+
 def parse_records(lines: DataFrame, sep: str, schema: str, column: str = "value") -> DataFrame:
     """Split each text line on the literal separator ``sep`` and cast the fields, by
     position, to the declared ``schema`` ("name type, ...").  A missing or

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rillet.functions.logs import PARSED_FIELDS
+from rillet.functions.logs import PARSED_FIELDS, with_parsed_line
 from rillet.operators.ranking import with_row_index
 from rillet.plans.logs import window_counts_sql, window_endpoint_counts
 from rillet.session import workspace
-from rillet.sources.files import read_parquet_if_any
+from rillet.sources.files import read_parquet_if_any, unescape_line
 from rillet.sources.ingest import PARSED_ACCESS_LOG_SQL, parse_access_log
 from rillet.sources.tables import ACCESS_LOG_SCHEMA
 
@@ -39,6 +39,19 @@ def log_stream(spark: SparkSession, folder: str, glob: str = "access_log.parquet
     return reader.parquet(folder)
 
 
+def text_log_stream(spark: SparkSession, folder: str, glob: str = "*", files_per_batch: int | None = None,
+                    escaped: bool = False) -> DataFrame:
+    """The lines of the plain text log files in ``folder`` matching ``glob``, as a stream.
+
+    ``escaped`` says that the files were written with :func:`rillet.sources.files.escape_line`.
+    """
+    reader = spark.readStream.option("pathGlobFilter", glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    line = F.col("value")
+    return reader.text(folder).select((unescape_line(line) if escaped else line).alias("line"))
+
+
 def parsed_stream(raw: DataFrame) -> DataFrame:
     """Every row with its parsed fields; unparsable lines keep null fields."""
     return parse_access_log(raw).select(*STREAM_COLUMNS)
@@ -155,6 +168,20 @@ def run_stream_status_counts(spark: SparkSession, root: str, out: str | None = N
     return latest_epoch(spark, sink, result.schema)
 
 
+def count_text_log_statuses(spark: SparkSession, folder: str, out: str, glob: str = "*",
+                            files_per_batch: int | None = None, escaped: bool = False) -> DataFrame:
+    """Count the statuses of all text log files that have arrived in ``folder``, and stop.
+
+    The sink and the checkpoint lie under ``out``: a later call counts only the files that
+    arrived since, and returns the result over all of them.
+    """
+    sink, ckpt = _paths(spark, "text_status_counts", folder, out)
+    lines = with_parsed_line(text_log_stream(spark, folder, glob, files_per_batch, escaped))
+    result = status_counts(lines.select(F.col("_p.status").alias("status")))
+    await_stream(start_complete(result, "text_status_counts", sink, ckpt))
+    return latest_epoch(spark, sink, result.schema)
+
+
 def run_stream_endpoint_windows(spark: SparkSession, root: str, out: str | None = None,
                                 glob: str = "access_log.parquet") -> DataFrame:
     sink, ckpt = _paths(spark, "endpoint_windows", root, out)
