@@ -56,12 +56,12 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
                          dropped: str | None = None) -> DataFrame:
     """The documents without lines whose template occurs in ``least_documents`` or more of them.
 
-    Lines end at line feeds.  Those with fewer than ``shortest`` words say too little to
+    The document with the smallest doc_id keeps its lines of a template, so that no text is
+    lost from all documents; null ids come last.  Lines end at line feeds.  Those with fewer than ``shortest`` words say too little to
     be boilerplate and stay.  Those with fewer than ``least_words`` have only the template
     in which words with digits are open.  A document of which recurring lines
-    make up ``copy_share`` of the characters or more is a copy of others.  It stays whole,
-    since dropping its lines would lose the text from all copies; telling copies apart
-    from their original is left to document-level de-duplication.
+    make up ``copy_share`` of the characters or more is a copy of others.  It stays whole
+    for document-level de-duplication to find, instead of leaving a few scraps.
 
     Each row is a document; the id column doc_id may be null or repeated.  A null text
     stays null.  ``dropped`` names an added column with the
@@ -90,13 +90,16 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = keyed.select("doc_id", "_key", "text").mapInArrow(
         parse, f"template bigint, doc_id {id_type}, _key bigint, line int, new int")
-    recurring = lines.groupBy("template").agg(F.sum("new").alias("n")).where(F.col("n") >= least_documents)
-    marked = (lines.join(recurring, "template", "left_semi").groupBy(F.col("doc_id").alias("_id"), "_key")
-              .agg(F.collect_set("line").alias("_lines")).withColumnRenamed("_key", "_marked"))
+    recurring = (lines.groupBy("template").agg(F.sum("new").alias("n"), F.min("doc_id").alias("_first"))
+                 .where(F.col("n") >= least_documents).drop("n"))
+    later = F.coalesce(F.col("doc_id") > F.col("_first"), F.col("_first").isNotNull())
+    marked = (lines.join(recurring, "template").groupBy(F.col("doc_id").alias("_id"), F.col("_key").alias("_marked"))
+              .agg(F.collect_set("line").alias("_recurring"), F.collect_set(F.when(later, F.col("line"))).alias("_lines")))
     joined = keyed.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_marked")), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_lines", i)), "\n")
-    is_copy = F.char_length("text") - F.char_length(kept) >= copy_share * F.char_length("text")
-    changes = F.col("_lines").isNotNull() & ~is_copy
+    without = lambda gone: F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains(gone, i)), "\n")
+    kept, size = without("_lines"), F.char_length("text")
+    is_copy = size - F.char_length(without("_recurring")) >= copy_share * size
+    changes = (F.size("_lines") > 0) & ~is_copy
     columns = [F.when(changes, kept).otherwise(F.col("text")).alias(c) if c == text else F.col(f"_row.`{c}`")
                for c in docs.columns if c != dropped]
     if dropped:

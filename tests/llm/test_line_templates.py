@@ -24,8 +24,9 @@ def test_lines_that_differ_in_one_field_are_dropped(spark):
             lines.append("only two documents have this line of text")
         data.append((i, "\n".join(lines), "s"))
     found = kept(spark.createDataFrame(data, DOCS))
-    assert {i: found[i] for i in range(8)} == {i: "\n".join(own[i]) for i in range(8)}
-    assert {i: found[i] for i in range(8, 12)} == {i: data[i][1] for i in range(8, 12)}
+    first = (0, 4)  # the first document with a line keeps it
+    assert {i: found[i] for i in range(8) if i not in first} == {i: "\n".join(own[i]) for i in range(8) if i not in first}
+    assert {i: found[i] for i in (*first, 8, 9, 10, 11)} == {i: data[i][1] for i in (*first, 8, 9, 10, 11)}
 
 
 def test_copies_of_a_document_stay_whole(spark):
