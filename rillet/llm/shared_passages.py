@@ -10,6 +10,7 @@ in a document with a smaller id.
    occurrences of a string meet in one place.  Equal pieces of one batch meet before
    that, and only the one with the smallest id is sent, so that a passage in very many
    documents does not fill a task.
+   A document that equals an earlier one is removed without that.
 3. There, suffix arrays find the smallest document that has each string.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.llm.arrays import hash_spans, mix, powers, spans_of_texts, text_bytes
+from rillet.llm.arrays import hash_spans, mix, pack, powers, spans_of_texts, text_bytes, unpack
 from rillet.llm.suffix_arrays import least_owner
 
 _CHUNK = 1 << 18
@@ -91,7 +92,7 @@ def _flat(rows: pa.Table, name: str) -> np.ndarray:
     return rows[name].combine_chunks().flatten().to_numpy()
 
 
-def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept: str = "kept") -> DataFrame:
+def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 22, kept: str = "kept") -> DataFrame:
     """Replace the text by ``kept``, the bytes left of it, and add n_bytes, n_removed and n_spans.
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts in a
@@ -105,7 +106,9 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
     docs = docs.drop(*added).withColumn("text_key", F.hash("text"))  # tells repeated ids apart
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = length - gram + 1
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text_key", "text")
+    others = [c for c in docs.columns if c not in ("text", "text_key")]
+    docs = docs.select("text", "text_key", *others)
+    narrow = docs.select("text", "text_key", F.col("doc_id").cast("long").alias("doc_id"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,25 +120,38 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
                 inside = place + offsets[first] + gram <= offsets[text + 1]  # not across the end of a text
                 place, value, text = place[inside], value[inside], text[inside]
                 bucket = (value % np.uint64(buckets)).astype(np.int32)
-                # 32 bits and the bucket tell anchors apart well enough to look for company.
-                short = (value // np.uint64(buckets)).astype(np.uint32).view(np.int32)
-                row, columns, _, _ = _lists(bucket, [short, ids[text],
-                                                     (place + offsets[first] - offsets[text]).astype(np.int32)])
-                yield pa.RecordBatch.from_arrays([row, *columns], names=["bucket", "anchor", "doc_id", "place"])
+                order = np.lexsort((place, ids[text], bucket))
+                names, at = np.unique(bucket[order], return_index=True)
+                cuts = list(zip(at.tolist(), [*at[1:].tolist(), len(order)]))
+                # 24 bits and the bucket tell anchors apart well enough to look for company.
+                short = (value // np.uint64(buckets) & np.uint64(0xFFFFFF)).astype(np.int64)[order]
+                where, own = (place + offsets[first] - offsets[text])[order], ids[text][order]
+                least = own[at] if len(order) else own
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), pa.array(least), *(pa.array([pack(x[i:j]) for i, j in cuts], pa.binary()) for x in (short, where)),
+                     pa.array([pack(np.diff(own[i:j], prepend=own[i])) for i, j in cuts], pa.binary())],
+                    names=["bucket", "least", "anchor", "place", "step"])
 
     def shared(rows: pa.Table) -> pa.Table:
-        anchor, ids = _flat(rows, "anchor"), _flat(rows, "doc_id")
+        rows = rows.to_pydict()
+        anchor, place = (np.concatenate([unpack(x) for x in rows[c]]) for c in ("anchor", "place"))
+        ids = np.concatenate([least + np.cumsum(unpack(x)) for least, x in zip(rows["least"], rows["step"])])
         order = np.argsort(anchor, kind="stable")
         new = np.ones(len(order), bool)
         new[1:] = anchor[order[1:]] != anchor[order[:-1]]
         first = np.flatnonzero(new)
         several = np.minimum.reduceat(ids[order], first) != np.maximum.reduceat(ids[order], first)
         at = order[several[np.cumsum(new) - 1]]
-        return pa.table([ids[at], _flat(rows, "place")[at]], names=["doc_id", "place"])
+        return pa.table([ids[at], place[at].astype(np.int32)], names=["doc_id", "place"])
 
+    # An id is marked by a place below zero if all its texts equal a text of a smaller id.
+    digests = narrow.where("doc_id is not null").select("doc_id", F.sha2("text", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = (digests.join(first, "digest").groupBy("doc_id").agg(F.max("first").alias("first"))
+              .where("doc_id > first").select("doc_id", F.lit(-1).alias("place")))
     places = (narrow.where("doc_id is not null").mapInArrow(
-        find, "bucket int, anchor array<int>, doc_id array<bigint>, place array<int>")
-        .groupBy("bucket").applyInArrow(shared, "doc_id bigint, place int")
+        find, "bucket int, least bigint, anchor binary, place binary, step binary")
+        .groupBy("bucket").applyInArrow(shared, "doc_id bigint, place int").union(copies)
         .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,9 +161,17 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
             ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
             for first, last in spans_of_texts(offsets, 2 << 20):
                 lists = batch["places"].slice(first, last - first)
+                marked = np.zeros(last - first, bool)
+                marked[np.repeat(np.arange(last - first), np.diff(lists.offsets.to_numpy()))[lists.flatten().to_numpy() < 0]] = True
+                copy = first + np.flatnonzero(marked & (np.diff(offsets)[first:last] >= length))
+                if len(copy):
+                    row, columns, _, _ = _lists(-1 - copy % buckets, [
+                        ids[copy], keys[copy], np.zeros(len(copy), np.int32), np.diff(offsets)[copy].astype(np.int32)])
+                    yield pa.RecordBatch.from_arrays([row, *columns, pa.array([b""] * len(row), pa.binary())],
+                                                     names=["bucket", *_SPAN, "bytes"])
                 text = np.repeat(np.arange(first, last), np.diff(lists.offsets.to_numpy()))
                 place = lists.flatten().to_numpy()
-                place = np.unique((place + offsets[text])[place < np.diff(offsets)[text]])
+                place = np.unique((place + offsets[text])[~marked[text - first] & (place < np.diff(offsets)[text])])
                 text = np.searchsorted(offsets, place, "right") - 1
                 inside = place + gram <= offsets[text + 1]  # places of another text with the same id may not fit
                 place, text = place[inside], text[inside]
@@ -207,7 +231,6 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 26, kept
     spans = (narrow.join(places, "doc_id", "left").mapInArrow(cut, _PIECES)
              .groupBy("bucket").applyInArrow(resolve, "doc_id bigint, text_key int, start int, size int")
              .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "start", "size")).alias("_spans")))
-    others = [c for c in docs.columns if c not in ("text", "text_key")]
     schema = T.StructType([*(docs.schema[c] for c in others), T.StructField(kept, T.BinaryType()),
                            *(T.StructField(c, T.LongType()) for c in added[1:])])
 
