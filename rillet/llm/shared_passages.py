@@ -29,7 +29,8 @@ from rillet.llm.arrays import hash_spans, mix, pack, powers, spans_of_texts, tex
 from rillet.llm.suffix_arrays import least_owner
 
 _CHUNK = 1 << 18
-_PIECES = "bucket int, doc_id array<bigint>, text_key array<int>, start array<int>, size array<int>, bytes binary"
+_PIECES = ("bucket int, doc_id array<bigint>, text_key array<int>, start array<int>, size array<int>, "
+           "anchor array<int>, bytes binary")
 _SPAN = ["doc_id", "text_key", "start", "size"]
 
 
@@ -166,9 +167,10 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 22, kept
                 copy = first + np.flatnonzero(marked & (np.diff(offsets)[first:last] >= length))
                 if len(copy):
                     row, columns, _, _ = _lists(-1 - copy % buckets, [
-                        ids[copy], keys[copy], np.zeros(len(copy), np.int32), np.diff(offsets)[copy].astype(np.int32)])
+                        ids[copy], keys[copy], np.zeros(len(copy), np.int32), np.diff(offsets)[copy].astype(np.int32),
+                        np.zeros(len(copy), np.int32)])
                     yield pa.RecordBatch.from_arrays([row, *columns, pa.array([b""] * len(row), pa.binary())],
-                                                     names=["bucket", *_SPAN, "bytes"])
+                                                     names=["bucket", *_SPAN, "anchor", "bytes"])
                 text = np.repeat(np.arange(first, last), np.diff(lists.offsets.to_numpy()))
                 place = lists.flatten().to_numpy()
                 place = np.unique((place + offsets[text])[~marked[text - first] & (place < np.diff(offsets)[text])])
@@ -179,7 +181,7 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 22, kept
                 low, high = _owned(place, value, width)
                 low, high = np.maximum(low, offsets[text]), np.minimum(high, offsets[text + 1] - length)
                 some = low <= high
-                low, high, text, value = low[some], high[some] + length, text[some], value[some]
+                low, high, text, value, place = low[some], high[some] + length, text[some], value[some], place[some]
                 if not len(low):
                     continue
                 content = hash_spans(data, low, high)
@@ -192,13 +194,13 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 22, kept
                 covered[order] = ids[text][order] > least
                 bucket = np.where(covered, -1 - (text % buckets), (value % np.uint64(buckets)).astype(np.int64))
                 row, columns, order, at = _lists(bucket, [ids[text], keys[text], (low - offsets[text]).astype(np.int32),
-                                                          (high - low).astype(np.int32)])
+                                                          (high - low).astype(np.int32), (place - low).astype(np.int32)])
                 low, size = low[order], np.where(bucket[order] < 0, 0, (high - low)[order])
                 ends = np.concatenate([[0], np.cumsum(size)])
                 pieces = data[np.repeat(low - ends[:-1], size) + np.arange(ends[-1])].tobytes()
                 blobs = [pieces[i:j] for i, j in zip(ends[at[:-1]], ends[at[1:]])]
                 yield pa.RecordBatch.from_arrays([row, *columns, pa.array(blobs, pa.binary())],
-                                                 names=["bucket", *_SPAN, "bytes"])
+                                                 names=["bucket", *_SPAN, "anchor", "bytes"])
 
     def resolve(rows: pa.Table) -> pa.Table:
         ids, keys, start, size = (_flat(rows, c) for c in _SPAN)
@@ -211,10 +213,21 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 22, kept
         new[1:] = content[order[1:]] != content[order[:-1]]
         group, piece = np.cumsum(new) - 1, order[np.flatnonzero(new)]  # each distinct piece once, with its smallest id
         covered = ids[order] > ids[piece][group]
+        # A piece whose anchor no other distinct piece has shares no string with any other.
+        begin = (ends - size + _flat(rows, "anchor"))[piece]
+        order_ = np.argsort(begin)
+        grams = np.empty(len(piece), np.uint64)
+        grams[order_] = hash_spans(data, begin[order_], begin[order_] + gram)
+        _, same, times = np.unique(grams, return_inverse=True, return_counts=True)
+        contested = times[same] > 1
         offsets = np.concatenate([[0], np.cumsum(size[piece].astype(np.int64))])
         within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], size[piece])
         texts = data[np.repeat(ends[piece] - size[piece], size[piece]) + within]
-        earlier = least_owner(texts, offsets, ids[piece], length) < np.repeat(ids[piece], size[piece])
+        inside = np.repeat(contested, size[piece])
+        earlier = np.zeros(len(texts), bool)
+        earlier[inside] = least_owner(
+            texts[inside], np.concatenate([[0], np.cumsum(size[piece][contested].astype(np.int64))]), ids[piece][contested],
+            length) < np.repeat(ids[piece][contested], size[piece][contested])
         # Runs of starts with an earlier document; none reaches the end of a piece, so runs don't cross pieces.
         edge = np.diff(np.concatenate([[0], earlier.astype(np.int8), [0]]))
         begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
