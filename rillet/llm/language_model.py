@@ -114,7 +114,8 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(4 * parts)).cast("int").alias("block")
     texts = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), "text").groupBy("block")
-    chosen = target.where("doc_id is not null").select(block, F.col("doc_id").cast("long").alias("target_id")).groupBy("block")
+    chosen = target.where("doc_id is not null").select(
+        block, F.col("doc_id").cast("long").alias("target_id")).groupBy("block")
 
     def by_bucket(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Grams in the order of their buckets and names; 32 bits and the bucket name a gram."""

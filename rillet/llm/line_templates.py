@@ -57,11 +57,13 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
     """The documents without lines whose template occurs in ``least_documents`` or more of them.
 
     The document with the smallest doc_id keeps its lines of a template, so that no text is
-    lost from all documents; null ids come last.  Lines end at line feeds.  Those with fewer than ``shortest`` words say too little to
-    be boilerplate and stay.  Those with fewer than ``least_words`` have only the template
-    in which words with digits are open.  A document of which recurring lines
-    make up ``copy_share`` of the characters or more is a copy of others.  It stays whole
-    for document-level de-duplication to find, instead of leaving a few scraps.
+    lost from all documents; null ids come last.
+
+    Lines end at line feeds.  Those with fewer than ``shortest`` words say too little to be
+    boilerplate and stay.  Those with fewer than ``least_words`` have only the template in
+    which words with digits are open.  A document of which recurring lines make up
+    ``copy_share`` of the characters or more is a copy of others.  It stays whole for
+    document-level de-duplication to find, instead of leaving a few scraps.
 
     Each row is a document; the id column doc_id may be null or repeated.  A null text
     stays null.  ``dropped`` names an added column with the

@@ -69,7 +69,8 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents: each row as often as ``copies_to_take`` says, with its own columns."""
     # The row travels as one column, so none of its own can clash with those that are added.
     packed = docs.select("doc_id", "source", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
-    mixed = copies_to_take(packed, **options).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    each = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    mixed = copies_to_take(packed, **options).withColumn("_copy", each)
     return mixed.select(*[F.col(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns])
 
 

@@ -195,7 +195,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.998
               .withColumn("ask_part", F.explode(F.when(F.col("asks"), own("ask_parts")).otherwise(every("ask_parts"))))
               .withColumn("live_part", F.explode(F.when(F.col("asks"), every("live_parts")).otherwise(own("live_parts")))))
     linked = spread.select("label", "cell", "ask_part", "live_part", "asks", "vec_id", "copies", "vector").groupBy(
-        "label", "cell", "ask_part", "live_part").applyInArrow(lambda rows: links_in_cell(rows, cosine), _LINKED).checkpoint()
+        "label", "cell", "ask_part", "live_part").applyInArrow(
+        lambda rows: links_in_cell(rows, cosine), _LINKED).checkpoint()
     component = connected_components(linked, "vec_id", "root").withColumnRenamed("id", "first")
     counts = linked.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n_links").alias("others"))
     found = (groups.join(counts, "first", "left").join(component, "first", "left")

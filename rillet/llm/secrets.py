@@ -122,4 +122,5 @@ def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) ->
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     scanned = scan_versions(docs, ledger or workspace(spark, "blob_ledger", uuid.uuid4().hex))
     spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f.kind, f.start, f.stop)), ",")
-    return scanned.select("doc_id", *[count_of(r.kind).alias(f"n_{r.kind}") for r in RULES], F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"), "blob")
+    counts = [count_of(r.kind).alias(f"n_{r.kind}") for r in RULES]
+    return scanned.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"), "blob")

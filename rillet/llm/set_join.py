@@ -126,7 +126,8 @@ def _summarise(n: int, percent: int, buckets: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.concat_arrays([pa.array([-1], pa.int32()), pa.array(found)]),
                      pa.concat_arrays([none.cast(pa.list_(pa.int32())), pa.ListArray.from_arrays(at, pa.array(key[order]))]),
-                     pa.concat_arrays([pa.array([sets], pa.list_(pa.int64())), pa.ListArray.from_arrays(at, pa.array(owner[order]))]),
+                     pa.concat_arrays([pa.array([sets], pa.list_(pa.int64())),
+                                       pa.ListArray.from_arrays(at, pa.array(owner[order]))]),
                      pa.concat_arrays([pa.array([ids.slice(first, last - first).to_pylist()], pa.list_(pa.int64())),
                                        pa.nulls(len(found), pa.list_(pa.int64()))]),
                      pa.concat_arrays([pa.array([size], pa.list_(pa.int64())), pa.nulls(len(found), pa.list_(pa.int64()))])],
@@ -179,7 +180,8 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
            .applyInArrow(_company, "set_id bigint, met bigint").groupBy("set_id").agg(F.sum("met").alias("met")))
     least = F.lit(100 - percent) * F.col("size")
     enough = F.least("size", F.floor(least / 100) + 1)
-    candidates = sets.join(met.where("met > 0"), "set_id").where(F.col("met") >= enough).select("set_id", "first").checkpoint()
+    candidates = (sets.join(met.where("met > 0"), "set_id").where(F.col("met") >= enough)
+                  .select("set_id", "first").checkpoint())
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,7 +200,8 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     size = F.size("shingles")
     early = F.slice("shingles", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
     postings = texts.select("first", F.explode(early).alias("shingle"))
-    least = postings.groupBy("shingle").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least != most")
+    least = postings.groupBy("shingle").agg(
+        F.min("first").alias("least"), F.max("first").alias("most")).where("least != most")
     clusters = connected_components(postings.join(least, "shingle").where("first != least"), "first", "least")
 
     cells = split_clusters(texts.join(clusters, F.col("first") == F.col("id")).drop("id"), percent)
@@ -212,8 +215,9 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     links = cells.groupBy("component", "cell").applyInArrow(compare, "a bigint, b bigint")
     components = connected_components(links).withColumnRenamed("id", "first")
     found = sets.join(components, "first", "left").select("set_id", F.coalesce("component", "first").alias("component_id"))
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id"))
     return each.join(found, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id"))
 
 
 def split_clusters(sets: DataFrame, percent: int, most_rows: int = 2_048, most_elements: int = 1 << 20) -> DataFrame:
@@ -231,7 +235,8 @@ def split_clusters(sets: DataFrame, percent: int, most_rows: int = 2_048, most_e
     # A cluster has few classes, as their sizes grow by a constant factor.
     cluster = Window.partitionBy("component")
     by_size = cluster.orderBy("class")
-    beside = lambda get, step: F.when(get("class").over(by_size) == F.col("class") + step, get("parts").over(by_size)).otherwise(0)
+    beside = lambda get, step: F.when(
+        get("class").over(by_size) == F.col("class") + step, get("parts").over(by_size)).otherwise(0)
     classes = classes.select(
         "component", "class", "parts", beside(F.lead, 1).alias("larger"), beside(F.lag, -1).alias("smaller"),
         ((F.sum("rows").over(cluster) <= most_rows) & (F.sum("elements").over(cluster) <= most_elements)).alias("small"))

@@ -128,9 +128,10 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 22, kept
                 short = (value // np.uint64(buckets) & np.uint64(0xFFFFFF)).astype(np.int64)[order]
                 where, own = (place + offsets[first] - offsets[text])[order], ids[text][order]
                 least = own[at] if len(order) else own
+                lists = [[pack(x[i:j]) for i, j in cuts] for x in (short, where)]
+                lists.append([pack(np.diff(own[i:j], prepend=own[i])) for i, j in cuts])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array(least), *(pa.array([pack(x[i:j]) for i, j in cuts], pa.binary()) for x in (short, where)),
-                     pa.array([pack(np.diff(own[i:j], prepend=own[i])) for i, j in cuts], pa.binary())],
+                    [pa.array(names), pa.array(least), *(pa.array(x, pa.binary()) for x in lists)],
                     names=["bucket", "least", "anchor", "place", "step"])
 
     def shared(rows: pa.Table) -> pa.Table:
@@ -162,8 +163,8 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 22, kept
             ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
             for first, last in spans_of_texts(offsets, 2 << 20):
                 lists = batch["places"].slice(first, last - first)
-                marked = np.zeros(last - first, bool)
-                marked[np.repeat(np.arange(last - first), np.diff(lists.offsets.to_numpy()))[lists.flatten().to_numpy() < 0]] = True
+                marked, row = np.zeros(last - first, bool), np.repeat(np.arange(last - first), np.diff(lists.offsets.to_numpy()))
+                marked[row[lists.flatten().to_numpy() < 0]] = True
                 copy = first + np.flatnonzero(marked & (np.diff(offsets)[first:last] >= length))
                 if len(copy):
                     row, columns, _, _ = _lists(-1 - copy % buckets, [
@@ -214,10 +215,10 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 22, kept
         group, piece = np.cumsum(new) - 1, order[np.flatnonzero(new)]  # each distinct piece once, with its smallest id
         covered = ids[order] > ids[piece][group]
         # A piece whose anchor no other distinct piece has shares no string with any other.
-        begin = (ends - size + _flat(rows, "anchor"))[piece]
-        order_ = np.argsort(begin)
+        anchor = (ends - size + _flat(rows, "anchor"))[piece]
+        by_place = np.argsort(anchor)
         grams = np.empty(len(piece), np.uint64)
-        grams[order_] = hash_spans(data, begin[order_], begin[order_] + gram)
+        grams[by_place] = hash_spans(data, anchor[by_place], anchor[by_place] + gram)
         _, same, times = np.unique(grams, return_inverse=True, return_counts=True)
         contested = times[same] > 1
         offsets = np.concatenate([[0], np.cumsum(size[piece].astype(np.int64))])
@@ -237,8 +238,9 @@ def drop_shared_passages(docs: DataFrame, length: int = 50, gram: int = 22, kept
         n = np.diff(runs)[of]
         run = np.repeat(runs[of] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
         own, covered = np.repeat(own, n), order[covered]
+        at = (start[own] + within[begin[run]]).astype(np.int32)
         return pa.table([np.concatenate(x) for x in (
-            (ids[covered], ids[own]), (keys[covered], keys[own]), (start[covered], (start[own] + within[begin[run]]).astype(np.int32)),
+            (ids[covered], ids[own]), (keys[covered], keys[own]), (start[covered], at),
             (size[covered], (end[run] - begin[run] + length - 1).astype(np.int32)))], names=_SPAN)
 
     spans = (narrow.join(places, "doc_id", "left").mapInArrow(cut, _PIECES)

@@ -145,7 +145,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000
     n_bad, n_good = (float(n or 0) for n in counts.agg(F.sum("bad"), F.sum("good")).first())
     if not n_bad or not n_good:
         toxic = chosen.agg(F.avg("toxic")).first()[0] or 0.0
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), neutral, 1.0, 0.0, float(np.log((toxic + 1e-3) / (1.001 - toxic))))
+        base = float(np.log((toxic + 1e-3) / (1.001 - toxic)))
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), neutral, 1.0, 0.0, base)
     share = F.lit(prior) * (F.col("bad") + F.col("good"))
     weight = prior * (n_bad + n_good)
     odds = lambda n, total: F.log((n + share) / (F.lit(total + weight) - n - share))
