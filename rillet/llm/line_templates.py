@@ -25,8 +25,8 @@ _PLACE = np.uint64(0xD6E8FEB86659FD93)
 
 
 def templates_of(data: np.ndarray, offsets: np.ndarray, shortest: int, leading: int, fields: int,
-                 least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, line within it, template) for each template that a line of ``shortest`` words or more belongs to."""
+                 least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, line within it, its bytes, template) for each template that a line of ``shortest`` words or more belongs to."""
     breaks = np.flatnonzero(data == 10) + 1
     lines = np.union1d(offsets, breaks)
     starts, stops = word_spans(data, lines)
@@ -41,18 +41,19 @@ def templates_of(data: np.ndarray, offsets: np.ndarray, shortest: int, leading:
     whole = terms[begin + count] - terms[begin] + count.astype(np.uint64) * _PLACE
     text = np.searchsorted(offsets, lines[used], "right") - 1
     line = used - np.searchsorted(lines, offsets[text])
-    out = [(text, line, mix(whole))]
+    length = np.diff(lines)[used]
+    out = [(text, line, length, mix(whole))]
     long = count >= least_words
     begin, count = begin[long], count[long]
     for field in range(fields):
         low, high = (leading + (count - leading) * k // fields for k in (field, field + 1))
         rest = whole[long] - terms[begin + high] + terms[begin + low]
-        out.append((text[long], line[long], mix(rest + np.uint64(field + 1))))
+        out.append((text[long], line[long], length[long], mix(rest + np.uint64(field + 1))))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: int = 4, leading: int = 2,
-                         fields: int = 4, least_words: int = 8, copy_share: float = 0.8, text: str = "text",
+                         fields: int = 4, least_words: int = 8, copy_share: float | None = 0.8, text: str = "text",
                          dropped: str | None = None) -> DataFrame:
     """The documents without lines whose template occurs in ``least_documents`` or more of them.
 
@@ -61,9 +62,12 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
 
     Lines end at line feeds.  Those with fewer than ``shortest`` words say too little to be
     boilerplate and stay.  Those with fewer than ``least_words`` have only the template in
-    which words with digits are open.  A document of which recurring lines make up
-    ``copy_share`` of the characters or more is a copy of others.  It stays whole for
-    document-level de-duplication to find, instead of leaving a few scraps.
+    which words with digits are open.
+
+    A copy loses only the lines that its original loses too, so that document-level
+    de-duplication can still find it.  A document is a copy if recurring lines make up
+    ``copy_share`` of it or more, and those that one earlier document has first make up more
+    than half of both.  With None as ``copy_share``, copies are treated like all others.
 
     Each row is a document; the id column doc_id may be null or repeated.  A null text
     stays null.  ``dropped`` names an added column with the
@@ -77,31 +81,43 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             for first, last in spans_of_texts(offsets):
-                row, line, template = templates_of(data[offsets[first]:offsets[last]],
-                                                   offsets[first:last + 1] - offsets[first], shortest, leading,
-                                                   fields, least_words)
+                row, line, length, template = templates_of(data[offsets[first]:offsets[last]],
+                                                           offsets[first:last + 1] - offsets[first], shortest,
+                                                           leading, fields, least_words)
                 order = np.lexsort((row, template))
                 new = np.ones(len(order), bool)  # a template's first line in a document counts the document
                 new[1:] = (np.diff(row[order]) != 0) | (template[order][1:] != template[order][:-1])
+                size = np.diff(offsets)[row[order] + first]
                 row = pa.array(row[order] + first)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(template[order].view(np.int64)), batch["doc_id"].take(row), batch["_key"].take(row),
-                     pa.array(line[order].astype(np.int32)), pa.array(new.astype(np.int32))],
-                    names=["template", "doc_id", "_key", "line", "new"])
+                     pa.array(line[order].astype(np.int32)), pa.array(length[order]), pa.array(size),
+                     pa.array(new.astype(np.int32))],
+                    names=["template", "doc_id", "_key", "line", "length", "size", "new"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = keyed.select("doc_id", "_key", "text").mapInArrow(
-        parse, f"template bigint, doc_id {id_type}, _key bigint, line int, new int")
-    recurring = (lines.groupBy("template").agg(F.sum("new").alias("n"), F.min("doc_id").alias("_first"))
+        parse, f"template bigint, doc_id {id_type}, _key bigint, line int, length bigint, size bigint, new int")
+    recurring = (lines.groupBy("template").agg(F.sum("new").alias("n"), F.min("doc_id").alias("_first"),
+                                               F.min_by("size", "doc_id").alias("_first_size"))
                  .where(F.col("n") >= least_documents).drop("n"))
-    later = F.coalesce(F.col("doc_id") > F.col("_first"), F.col("_first").isNotNull())
-    marked = (lines.join(recurring, "template").groupBy(F.col("doc_id").alias("_id"), F.col("_key").alias("_marked"))
-              .agg(F.collect_set("line").alias("_recurring"), F.collect_set(F.when(later, F.col("line"))).alias("_lines")))
+    total = lambda found: F.aggregate(found, F.lit(0).cast("long"), lambda sum_, x: sum_ + x["length"])
+    by_first = (lines.join(recurring, "template").groupBy("doc_id", "_key", "size", "_first")
+                .agg(F.collect_set(F.struct("line", "length")).alias("found"), F.max("_first_size").alias("_first_size"))
+                .withColumn("shared", total("found")))
+    original = F.when(2 * F.col("shared") > F.greatest("size", "_first_size"), F.col("shared"))
+    marked = by_first.groupBy(F.col("doc_id").alias("_id"), F.col("_key").alias("_marked"), "size").agg(
+        F.collect_list(F.struct("_first", "found")).alias("groups"), F.max_by("_first", original).alias("original"))
+    limit = F.col("_id")
+    if copy_share is not None:
+        is_copy = total(F.array_distinct(F.flatten("groups.found"))) >= copy_share * F.col("size")
+        limit = F.coalesce(F.when(is_copy, F.col("original")), limit)
+    later = F.filter("groups", lambda x: F.coalesce(x["_first"] < F.col("_limit"), x["_first"].isNotNull()))
+    marked = marked.withColumn("_limit", limit).select(
+        "_id", "_marked", F.array_distinct(F.flatten(F.transform(later, lambda x: x["found"]["line"]))).alias("_lines"))
     joined = keyed.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_marked")), "left")
-    without = lambda gone: F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains(gone, i)), "\n")
-    kept, size = without("_lines"), F.char_length("text")
-    is_copy = size - F.char_length(without("_recurring")) >= copy_share * size
-    changes = (F.size("_lines") > 0) & ~is_copy
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_lines", i)), "\n")
+    changes = F.size("_lines") > 0
     columns = [F.when(changes, kept).otherwise(F.col("text")).alias(c) if c == text else F.col(f"_row.`{c}`")
                for c in docs.columns if c != dropped]
     if dropped:
@@ -112,4 +128,4 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without recurring lines, and how many lines were dropped."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return drop_recurring_lines(docs, dropped="n_dropped")
+    return drop_recurring_lines(docs, copy_share=None, dropped="n_dropped")

@@ -35,6 +35,21 @@ def test_copies_of_a_document_stay_whole(spark):
     assert set(kept(frame).values()) == {text}
 
 
+def test_copies_lose_their_lines_when_they_are_not_spared(spark):
+    text = "\n".join(" ".join(words(random.Random(i), 9, 5_000)) for i in range(5))
+    frame = spark.createDataFrame([(i, text, "s") for i in range(6)], DOCS)
+    assert kept(frame, copy_share=None) == {0: text} | dict.fromkeys(range(1, 6), "")
+
+
+def test_pages_of_boilerplate_are_no_copies(spark):
+    rng, notice = random.Random(4), "this work may be shared by all"
+    own = ["\n".join(" ".join(words(rng, 9, 5_000)) for _ in range(5)) for _ in range(4)]
+    data = [(i, f"{text}\n{notice}", "s") for i, text in enumerate(own)] + [(8, notice, "s")]
+    data += [(i, f"{own[3]}\n{notice}", "s") for i in (5, 6)]  # copies lose what their original loses
+    assert kept(spark.createDataFrame(data, DOCS)) == {
+        0: data[0][1], 1: own[1], 2: own[2], 3: own[3], 5: own[3], 6: own[3], 8: ""}
+
+
 def test_odd_texts_repeated_ids_and_clashing_columns(spark):
     data = [(i, t, "s") for i, t in enumerate(odd_texts())] + [(None, "a line of five words\nx", "s"), (0, "another text of one id", "s")]
     frame = spark.createDataFrame(data, DOCS).withColumn("_key", F.lit("own")).withColumn("line", F.lit(1))
