@@ -2,7 +2,7 @@
 
 A line is parsed down the tree by its number of words and its leading words, to a
 leaf that holds its template: the line with its variable fields open.  Words with a
-digit are always open.  One more field can be, a quarter of the words behind the
+digit are open in all but the shortest lines.  One more field can be, a quarter of the words behind the
 leading ones, so that lines which differ by a name or a date share a template.  The
 template's path is hashed to one number, and counting documents by that number finds
 the templates that recur, with no leaf's lines gathered in one place.
@@ -26,17 +26,18 @@ _PLACE = np.uint64(0xD6E8FEB86659FD93)
 
 def templates_of(data: np.ndarray, offsets: np.ndarray, shortest: int, leading: int, fields: int,
                  least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, line within it, its bytes, template) for each template that a line of ``shortest`` words or more belongs to."""
+    """(text, line within it, its bytes, template) for each template that a line belongs to."""
     breaks = np.flatnonzero(data == 10) + 1
     lines = np.union1d(offsets, breaks)
     starts, stops = word_spans(data, lines)
     words = hash_spans(data, starts, stops)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    words[digits[stops] > digits[starts]] = 0
     first = np.searchsorted(starts, lines)
-    used = np.flatnonzero(np.diff(first) >= shortest)
-    begin, count = first[used], np.diff(first)[used]
-    place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
+    sizes = np.diff(first)
+    words[(digits[stops] > digits[starts]) & (np.repeat(sizes, sizes) >= shortest)] = 0
+    used = np.flatnonzero(sizes)
+    begin, count = first[used], sizes[used]
+    place = np.arange(len(words)) - np.repeat(first[:-1], sizes)
     terms = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words + place.astype(np.uint64) * _PLACE))])
     whole = terms[begin + count] - terms[begin] + count.astype(np.uint64) * _PLACE
     text = np.searchsorted(offsets, lines[used], "right") - 1
@@ -60,8 +61,8 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
     The document with the smallest doc_id keeps its lines of a template, so that no text is
     lost from all documents; null ids come last.
 
-    Lines end at line feeds.  Those with fewer than ``shortest`` words say too little to be
-    boilerplate and stay.  Those with fewer than ``least_words`` have only the template in
+    Lines end at line feeds.  Those with fewer than ``shortest`` words have no open fields: they
+    recur only word for word.  Those with fewer than ``least_words`` have only the template in
     which words with digits are open.
 
     A copy loses only the lines that its original loses too, so that document-level

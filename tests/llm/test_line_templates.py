@@ -29,6 +29,12 @@ def test_lines_that_differ_in_one_field_are_dropped(spark):
     assert {i: found[i] for i in (*first, 8, 9, 10, 11)} == {i: data[i][1] for i in (*first, 8, 9, 10, 11)}
 
 
+def test_short_lines_recur_word_for_word(spark):
+    own = [" ".join(words(random.Random(i), 9, 5_000)) for i in range(4)]
+    frame = spark.createDataFrame([(i, f"All rights reserved.\n{text}\nPage {i}", "s") for i, text in enumerate(own)], DOCS)
+    assert kept(frame) == {i: "All rights reserved.\n" * (i == 0) + f"{text}\nPage {i}" for i, text in enumerate(own)}
+
+
 def test_copies_of_a_document_stay_whole(spark):
     text = "\n".join(" ".join(words(random.Random(i), 9, 5_000)) for i in range(5))
     frame = spark.createDataFrame([(i, text, "s") for i in range(6)], DOCS)
