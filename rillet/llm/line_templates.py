@@ -22,10 +22,11 @@ from rillet.llm.arrays import hash_spans, mix, spans_of_texts, text_bytes, word_
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 _PLACE = np.uint64(0xD6E8FEB86659FD93)
+_PASSAGE = np.uint64(1)  # the lowest bit of a template says whether it is a passage, word for word
 
 
 def templates_of(data: np.ndarray, offsets: np.ndarray, shortest: int, leading: int, fields: int,
-                 least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+                 least_words: int, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, line within it, its bytes, template) for each template that a line belongs to."""
     breaks = np.flatnonzero(data == 10) + 1
     lines = np.union1d(offsets, breaks)
@@ -34,28 +35,31 @@ def templates_of(data: np.ndarray, offsets: np.ndarray, shortest: int, leading:
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
     first = np.searchsorted(starts, lines)
     sizes = np.diff(first)
-    words[(digits[stops] > digits[starts]) & (np.repeat(sizes, sizes) >= shortest)] = 0
+    open_ = (digits[stops] > digits[starts]) & (np.repeat(sizes, sizes) >= shortest)
     used = np.flatnonzero(sizes)
     begin, count = first[used], sizes[used]
-    place = np.arange(len(words)) - np.repeat(first[:-1], sizes)
-    terms = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words + place.astype(np.uint64) * _PLACE))])
-    whole = terms[begin + count] - terms[begin] + count.astype(np.uint64) * _PLACE
+    place = (np.arange(len(words)) - np.repeat(first[:-1], sizes)).astype(np.uint64) * _PLACE
+    sums = lambda words: np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words + place))])
+    exact, terms = sums(words), sums(np.where(open_, np.uint64(0), words))
+    word_for_word, whole = (x[begin + count] - x[begin] + count.astype(np.uint64) * _PLACE for x in (exact, terms))
     text = np.searchsorted(offsets, lines[used], "right") - 1
     line = used - np.searchsorted(lines, offsets[text])
     length = np.diff(lines)[used]
-    out = [(text, line, length, mix(whole))]
+    long = count >= passage
+    out = [(text, line, length, mix(whole) & ~_PASSAGE),
+           (text[long], line[long], length[long], mix(word_for_word[long]) | _PASSAGE)]
     long = count >= least_words
     begin, count = begin[long], count[long]
     for field in range(fields):
         low, high = (leading + (count - leading) * k // fields for k in (field, field + 1))
         rest = whole[long] - terms[begin + high] + terms[begin + low]
-        out.append((text[long], line[long], length[long], mix(rest + np.uint64(field + 1))))
+        out.append((text[long], line[long], length[long], mix(rest + np.uint64(field + 1)) & ~_PASSAGE))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: int = 4, leading: int = 2,
-                         fields: int = 4, least_words: int = 8, copy_share: float | None = 0.8, text: str = "text",
-                         dropped: str | None = None) -> DataFrame:
+                         fields: int = 4, least_words: int = 8, passage: int = 50, copy_share: float | None = 0.8,
+                         text: str = "text", dropped: str | None = None) -> DataFrame:
     """The documents without lines whose template occurs in ``least_documents`` or more of them.
 
     The document with the smallest doc_id keeps its lines of a template, so that no text is
@@ -63,7 +67,8 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
 
     Lines end at line feeds.  Those with fewer than ``shortest`` words have no open fields: they
     recur only word for word.  Those with fewer than ``least_words`` have only the template in
-    which words with digits are open.
+    which words with digits are open.  One of ``passage`` words or more is no chance repeat: it
+    recurs if two documents have it word for word.
 
     A copy loses only the lines that its original loses too, so that document-level
     de-duplication can still find it.  A document is a copy if recurring lines make up
@@ -84,7 +89,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
             for first, last in spans_of_texts(offsets):
                 row, line, length, template = templates_of(data[offsets[first]:offsets[last]],
                                                            offsets[first:last + 1] - offsets[first], shortest,
-                                                           leading, fields, least_words)
+                                                           leading, fields, least_words, passage)
                 order = np.lexsort((row, template))
                 new = np.ones(len(order), bool)  # a template's first line in a document counts the document
                 new[1:] = (np.diff(row[order]) != 0) | (template[order][1:] != template[order][:-1])
@@ -101,7 +106,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
         parse, f"template bigint, doc_id {id_type}, _key bigint, line int, length bigint, size bigint, new int")
     recurring = (lines.groupBy("template").agg(F.sum("new").alias("n"), F.min("doc_id").alias("_first"),
                                                F.min_by("size", "doc_id").alias("_first_size"))
-                 .where(F.col("n") >= least_documents).drop("n"))
+                 .where(F.col("n") >= F.when(F.col("template") % 2 == 0, least_documents).otherwise(2)).drop("n"))
     total = lambda found: F.aggregate(found, F.lit(0).cast("long"), lambda sum_, x: sum_ + x["length"])
     by_first = (lines.join(recurring, "template").groupBy("doc_id", "_key", "size", "_first")
                 .agg(F.collect_set(F.struct("line", "length")).alias("found"), F.max("_first_size").alias("_first_size"))

@@ -35,6 +35,14 @@ def test_short_lines_recur_word_for_word(spark):
     assert kept(frame) == {i: "All rights reserved.\n" * (i == 0) + f"{text}\nPage {i}" for i, text in enumerate(own)}
 
 
+def test_two_documents_suffice_for_a_long_line(spark):
+    rng = random.Random(5)
+    shared, own = " ".join(words(rng, 50, 5_000)), [" ".join(words(rng, 60, 5_000)) for _ in range(4)]
+    data = [(i, f"{text}\n{shared} {i // 2}", "s") for i, text in enumerate(own[:3])]
+    assert kept(spark.createDataFrame(data[:2], DOCS)) == {0: data[0][1], 1: own[1]}
+    assert kept(spark.createDataFrame(data[1:], DOCS)) == {1: data[1][1], 2: data[2][1]}  # they differ in a number
+
+
 def test_copies_of_a_document_stay_whole(spark):
     text = "\n".join(" ".join(words(random.Random(i), 9, 5_000)) for i in range(5))
     frame = spark.createDataFrame([(i, text, "s") for i in range(6)], DOCS)
