@@ -43,6 +43,16 @@ def test_two_documents_suffice_for_a_long_line(spark):
     assert kept(spark.createDataFrame(data[1:], DOCS)) == {1: data[1][1], 2: data[2][1]}  # they differ in a number
 
 
+def test_several_fields_can_vary(spark):
+    rng, fields = random.Random(6), [("Ann", "Sports"), ("Bob", "Music"), ("Cy", "Travel"), ("Di", "Food")]
+    own = [" ".join(words(rng, 9, 5_000)) for _ in fields]
+    short = [f"Posted by {name} in {topic}" for name, topic in fields]
+    long = [f"this page by {name} was first shown to all our readers in the part on {topic} today" for name, topic in fields]
+    for lines in (short, long):
+        data = [(i, f"{line}\n{text}", "s") for i, (line, text) in enumerate(zip(lines, own))]
+        assert kept(spark.createDataFrame(data, DOCS)) == {0: data[0][1]} | {i: own[i] for i in (1, 2, 3)}
+
+
 def test_copies_of_a_document_stay_whole(spark):
     text = "\n".join(" ".join(words(random.Random(i), 9, 5_000)) for i in range(5))
     frame = spark.createDataFrame([(i, text, "s") for i in range(6)], DOCS)
