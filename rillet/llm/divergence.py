@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,13 +90,13 @@ def fold_documents(batches: Iterator[pa.RecordBatch], held_bytes: int = _HELD_BY
         data, offsets = text_bytes(batch["text"])
         for i, (lang, source) in enumerate(zip(batch["lang"].to_pylist(), batch["source"].to_pylist())):
             seen, found, own = docs[lang], counts[lang, source], set()
-            before = len(found)
+            before = len(seen), len(found)
             for terms in letter_runs(data[offsets[i]:offsets[i + 1]].tobytes()):
                 found.update(terms)
                 own.update(terms)
-            new = own - seen.keys()
             seen.update(own)
-            held += sum(map(len, new)) + _ENTRY_BYTES * (len(new) + len(found) - before)
+            new = len(seen) - before[0]
+            held += sum(map(len, islice(reversed(seen), new))) + _ENTRY_BYTES * (new + len(found) - before[1])
             if held > held_bytes:
                 yield from stripes()
                 held = 0
@@ -140,8 +142,8 @@ def starts_of(rows: pa.Table) -> np.ndarray:
     if isinstance(term, pa.ChunkedArray):
         term = pa.concat_arrays(term.chunks)
     if rows.num_rows > 1:
-        same = pa.compute.and_(pa.compute.equal(lang.slice(1), lang.slice(0, len(lang) - 1)),
-                               pa.compute.equal(term.slice(1), term.slice(0, len(term) - 1)))
+        same = pc.and_(pc.equal(lang.slice(1), lang.slice(0, len(lang) - 1)),
+                       pc.equal(term.slice(1), term.slice(0, len(term) - 1)))
         new[1:] = ~same.to_numpy(zero_copy_only=False)
     return new
 
