@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 from rillet.operators.bfs import arrivals, bfs_distances
+from rillet.operators.influence import influence
 from rillet.operators.lookup import attach_labels
+from rillet.operators.triangles import neighbour_triangles, undirected
 from rillet.operators.udfs import expand_rows
 from rillet.sources.ingest import parse_adjacency
 from rillet.sources.tables import read_table
@@ -52,6 +54,35 @@ def degree_histogram(degrees: DataFrame) -> DataFrame:
     return degrees.groupBy("degree").agg(F.count(F.lit(1)).alias("vertices")).orderBy("degree")
 
 
+def hero_influence(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """(vertex_id, name, score): how much influential vertices link to each vertex.
+
+    Each mention of a neighbour is a link, also of a vertex to itself.
+    """
+    weights = edges.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    scores = influence(weights, vertices(edges))
+    return (scores.withColumnRenamed("id", "vertex_id").join(names, "vertex_id", "left")
+            .select("vertex_id", "name", "score"))
+
+
+def hero_clustering(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """(vertex_id, name, neighbours, triangles, clustering): how many of a vertex's neighbours are linked.
+
+    Direction, repeated mentions and links to itself don't matter; with fewer than two neighbours
+    clustering is null.
+    """
+    counted = vertices(edges).join(neighbour_triangles(undirected(edges)), "id", "left").select(
+        F.col("id").alias("vertex_id"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("neighbours", "triangles")])
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return counted.join(names, "vertex_id", "left").select(
+        "vertex_id", "name", "neighbours", "triangles", F.when(pairs > 0, F.col("triangles") / pairs).alias("clustering"))
+
+
+def vertices(edges: DataFrame) -> DataFrame:
+    """Every ``id`` that lists a neighbour, is listed as one, or has a line."""
+    return edges.select(F.col("src").alias("id")).union(edges.select("dst")).where(F.col("id").isNotNull()).distinct()
+
+
 def merged_adjacency(edges: DataFrame) -> DataFrame:
     """One sorted neighbour list per vertex, repeats kept, empty when it lists none."""
     return (edges.groupBy(F.col("src").alias("vertex_id"))
@@ -154,6 +185,14 @@ def run_hero_degree_histogram(spark: SparkSession, root: str) -> DataFrame:
     return degree_histogram(vertex_degree(edge_rows(spark, root)))
 
 
+def run_hero_influence(spark: SparkSession, root: str) -> DataFrame:
+    return hero_influence(edge_rows(spark, root), _names(spark, root))
+
+
+def run_hero_clustering(spark: SparkSession, root: str) -> DataFrame:
+    return hero_clustering(edge_rows(spark, root), _names(spark, root))
+
+
 def run_merged_adjacency(spark: SparkSession, root: str) -> DataFrame:
     return merged_adjacency(edge_rows(spark, root))
 
@@ -234,6 +273,18 @@ HERO_DEGREE_HISTOGRAM_SQL = f"""
 SELECT degree, count(*) AS vertices FROM ({VERTEX_DEGREE_SQL}) GROUP BY degree ORDER BY degree
 """
 
+HERO_CLUSTERING_SQL = f"""
+WITH e AS (SELECT src, dst FROM ({_EDGES_SQL})),
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e WHERE dst IS NOT NULL),
+n AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+t AS (SELECT x.a AS id, count(*) AS triangles FROM n x JOIN n y ON x.b = y.a JOIN n z ON y.b = z.a AND z.b = x.a
+      WHERE x.b < y.b GROUP BY x.a),
+d AS (SELECT a AS id, count(*) AS neighbours FROM n GROUP BY a)
+SELECT v.id AS vertex_id, name, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM v LEFT JOIN d ON d.id = v.id LEFT JOIN t ON t.id = v.id LEFT JOIN graph_names g ON g.vertex_id = v.id
+"""
+
 MERGED_ADJACENCY_SQL = f"""
 SELECT src AS vertex_id, list_sort(coalesce(list(dst) FILTER (WHERE dst IS NOT NULL), []::BIGINT[])) AS neighbours
 FROM ({_EDGES_SQL}) GROUP BY src

@@ -46,7 +46,7 @@ def top_endpoints_per_window(log: DataFrame, size: str = "3 hours", slide: str =
 
 
 def host_sessions(log: DataFrame, gap: int = 1_800) -> DataFrame:
-    """Each host's requests grouped into visits that ``gap`` seconds or more without a request end.
+    """Each host's requests grouped into visits that more than ``gap`` seconds without a request end.
 
     A host's rows are handled hour by hour, so a very busy host is spread over many tasks.
     What an hour needs from earlier ones, the last request and the last start of a visit, is
@@ -125,6 +125,18 @@ GROUP BY ALL
 """
 
 
+def host_sessions_sql(rows: str) -> str:
+    return f"""
+WITH r AS (SELECT * FROM ({rows}) WHERE event_time IS NOT NULL),
+p AS (SELECT *, lag(event_time) OVER (PARTITION BY host ORDER BY event_time) AS before FROM r),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR event_time - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY host ORDER BY event_time) AS visit FROM p)
+SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
+       count(DISTINCT endpoint) AS endpoints, CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes
+FROM s GROUP BY host, visit
+"""
+
+
 ENDPOINT_STATUS_COUNTS_SQL = f"""
 SELECT endpoint, status, count(*) AS n FROM ({INGEST_ACCESS_LOGS_SQL}) GROUP BY endpoint, status
 """
@@ -142,15 +154,7 @@ SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, endpoint, n FROM
 ) WHERE rank <= 5
 """
 
-HOST_SESSIONS_SQL = f"""
-WITH r AS (SELECT * FROM ({INGEST_ACCESS_LOGS_SQL}) WHERE event_time IS NOT NULL),
-p AS (SELECT *, lag(event_time) OVER (PARTITION BY host ORDER BY event_time) AS before FROM r),
-s AS (SELECT *, sum(CASE WHEN before IS NULL OR event_time - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-                OVER (PARTITION BY host ORDER BY event_time) AS visit FROM p)
-SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
-       count(DISTINCT endpoint) AS endpoints, CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes
-FROM s GROUP BY host, visit
-"""
+HOST_SESSIONS_SQL = host_sessions_sql(INGEST_ACCESS_LOGS_SQL)
 
 STREAM_WINDOW_LATE_ROWS_SQL = f"""
 WITH r AS (SELECT received_at, event_time, endpoint FROM ({PARSED_ACCESS_LOG_SQL})

@@ -67,10 +67,10 @@ def distinctive_words(counts: DataFrame, k: int = 10) -> DataFrame:
     A word's score is its count in the book times ln((books + 1) / (books with the word + 1)).
     Words that every book has are left out.
     """
-    books = counts.agg(F.countDistinct("book_id").alias("_books"))
+    books = F.lit(counts.agg(F.countDistinct("book_id")).first()[0])
     holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_with"))
-    scored = (counts.join(holders, "word").join(F.broadcast(books)).where("_with < _books")
-              .withColumn("score", F.col("n") * F.log((F.col("_books") + 1) / (F.col("_with") + 1))))
+    scored = (counts.join(holders, "word").where(F.col("_with") < books)
+              .withColumn("score", F.col("n") * F.log((books + 1) / (F.col("_with") + 1))))
     ranked = top_k_per_group(scored, ["book_id"], [F.desc(F.round("score", 6)), F.asc("word")], k)
     return ranked.select("book_id", F.col("rank").cast("int"), "word", "n", "score")
 

@@ -137,7 +137,7 @@ def start_complete(result: DataFrame, name: str, sink: str, checkpoint: str, tra
 
 # ---- jobs ---------------------------------------------------------------------------
 
-def _paths(spark: SparkSession, name: str, root: str, out: str | None = None) -> tuple[str, str]:
+def stream_paths(spark: SparkSession, name: str, root: str, out: str | None = None) -> tuple[str, str]:
     """Sink and checkpoint of a stream job over ``root``.
 
     Under ``out`` they are stable, so a stream stopped in one process resumes in
@@ -154,7 +154,7 @@ def _paths(spark: SparkSession, name: str, root: str, out: str | None = None) ->
 
 def run_stream_access_log_parse(spark: SparkSession, root: str, out: str | None = None,
                                 glob: str = "access_log.parquet") -> DataFrame:
-    sink, ckpt = _paths(spark, "access_log_parsed", root, out)
+    sink, ckpt = stream_paths(spark, "access_log_parsed", root, out)
     raw = log_stream(spark, root, glob)
     await_stream(start_parse_sink(raw, sink, ckpt))
     return read_sink(spark, sink, parsed_stream(raw).schema).select(*STREAM_COLUMNS)
@@ -162,7 +162,7 @@ def run_stream_access_log_parse(spark: SparkSession, root: str, out: str | None
 
 def run_stream_status_counts(spark: SparkSession, root: str, out: str | None = None,
                              glob: str = "access_log.parquet") -> DataFrame:
-    sink, ckpt = _paths(spark, "status_counts", root, out)
+    sink, ckpt = stream_paths(spark, "status_counts", root, out)
     result = status_counts(parsed_stream(log_stream(spark, root, glob)))
     await_stream(start_complete(result, "status_counts", sink, ckpt))
     return latest_epoch(spark, sink, result.schema)
@@ -175,7 +175,7 @@ def count_text_log_statuses(spark: SparkSession, folder: str, out: str, glob: st
     The sink and the checkpoint lie under ``out``: a later call counts only the files that
     arrived since, and returns the result over all of them.
     """
-    sink, ckpt = _paths(spark, "text_status_counts", folder, out)
+    sink, ckpt = stream_paths(spark, "text_status_counts", folder, out)
     lines = with_parsed_line(text_log_stream(spark, folder, glob, files_per_batch, escaped))
     result = status_counts(lines.select(F.col("_p.status").alias("status")))
     await_stream(start_complete(result, "text_status_counts", sink, ckpt))
@@ -184,7 +184,7 @@ def count_text_log_statuses(spark: SparkSession, folder: str, out: str, glob: st
 
 def run_stream_endpoint_windows(spark: SparkSession, root: str, out: str | None = None,
                                 glob: str = "access_log.parquet") -> DataFrame:
-    sink, ckpt = _paths(spark, "endpoint_windows", root, out)
+    sink, ckpt = stream_paths(spark, "endpoint_windows", root, out)
     result = window_endpoint_counts(parsed_stream(log_stream(spark, root, glob)))
     await_stream(start_complete(result, "endpoint_windows", sink, ckpt))
     return latest_epoch(spark, sink, result.schema)
@@ -192,7 +192,7 @@ def run_stream_endpoint_windows(spark: SparkSession, root: str, out: str | None
 
 def run_stream_top_endpoints(spark: SparkSession, root: str, out: str | None = None,
                              glob: str = "access_log.parquet") -> DataFrame:
-    sink, ckpt = _paths(spark, "top_endpoints", root, out)
+    sink, ckpt = stream_paths(spark, "top_endpoints", root, out)
     counts = window_endpoint_counts(parsed_stream(log_stream(spark, root, glob)))
     await_stream(start_complete(counts, "top_endpoints", sink, ckpt, rank_windows))
     return latest_epoch(spark, sink, RANKED_WINDOWS_SCHEMA)
@@ -201,7 +201,7 @@ def run_stream_top_endpoints(spark: SparkSession, root: str, out: str | None = N
 def run_stream_top_endpoints_ingest_time(spark: SparkSession, root: str, out: str | None = None,
                                          glob: str = "access_log.parquet") -> DataFrame:
     """Windows over the time each row is processed, not the time in the line."""
-    sink, ckpt = _paths(spark, "top_endpoints_ingest_time", root, out)
+    sink, ckpt = stream_paths(spark, "top_endpoints_ingest_time", root, out)
     stamped = stamp_ingest_time(parsed_stream(log_stream(spark, root, glob)))
     counts = window_endpoint_counts(stamped, "ingested_at")
     await_stream(start_complete(counts, "top_endpoints_ingest_time", sink, ckpt, rank_windows))
@@ -212,7 +212,7 @@ def run_stream_endpoint_windows_watermarked(spark: SparkSession, root: str, dela
                                             size: str = "30 seconds", slide: str = "10 seconds",
                                             out: str | None = None, glob: str = "access_log.parquet") -> DataFrame:
     """Append finished windows; rows later than ``delay`` behind the newest event are dropped."""
-    sink, ckpt = _paths(spark, "endpoint_windows_watermarked", root, out)
+    sink, ckpt = stream_paths(spark, "endpoint_windows_watermarked", root, out)
     parsed = parsed_stream(log_stream(spark, root, glob)).withWatermark("event_time", delay)
     result = window_endpoint_counts(parsed, "event_time", size, slide)
     query = (result.writeStream.format("parquet").outputMode("append")

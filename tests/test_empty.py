@@ -10,8 +10,8 @@ import pytest
 from rillet.sources.tables import SCHEMAS
 
 MODULES = ["rillet.plans." + m for m in ["graph", "logs", "movies", "people", "purchases", "ratings", "recommend",
-                                         "regression", "similarity", "splits", "weather", "words"]]
-MODULES += ["rillet.sources.ingest", "rillet.sources.roundtrip", "rillet.streaming.logs"]
+                                         "regression", "similarity", "splits", "traffic", "weather", "words"]]
+MODULES += ["rillet.sources.ingest", "rillet.sources.roundtrip", "rillet.streaming.logs", "rillet.streaming.sessions"]
 
 # Jobs that summarise their input in one row even when it is empty.
 ONE_ROW = {"run_purchases_overview", "run_word_extremes", "run_linear_regression_coefficients",

@@ -6,6 +6,7 @@ include lines that do not parse.
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from rillet.plans import ratings as current
 from rillet.sources.ingest import parse_access_log
 from rillet.sources.tables import ACCESS_LOG_SCHEMA
 from rillet.streaming import logs as stream_logs
+from rillet.streaming import sessions
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0, tzinfo=UTC)
@@ -235,3 +237,46 @@ def test_stream_jobs_read_a_folder_of_rotated_log_files(spark):
     _write_log(spark, root, "access.log.2.parquet", _batch(100, 4) + ODD[:1])
     got = {r.status: r.n for r in stream_logs.run_stream_status_counts(spark, root, glob="access.log.*.parquet").collect()}
     assert got == {200: 9, None: 1}
+
+
+def _sessions(rows, gap=1_800, delay=21_600):
+    """Closed sessions of made-up log rows, read at once."""
+    newest, hosts = max(r[1] for r in rows), {}
+    for _, received, line in set(rows):
+        if " - - [" in line:
+            at = dt.datetime.strptime(line.split("[")[1][:26], "%d/%b/%Y:%H:%M:%S %z")
+            if (received - at).total_seconds() <= delay:
+                hosts.setdefault(line.split()[0], []).append((at, line.split()[6]))
+    out = []
+    for host, found in hosts.items():
+        visit = []
+        for request in [*sorted(found), None]:
+            if visit and (request is None or (request[0] - visit[-1][0]).total_seconds() > gap):
+                if (newest - visit[-1][0]).total_seconds() > gap + delay:
+                    naive = [t.replace(tzinfo=None) for t in (visit[0][0], visit[-1][0])]
+                    out.append((host, *naive, len(visit), len({path for _, path in visit}), 512 * len(visit)))
+                visit = []
+            visit.append(request)
+    return sorted(out)
+
+
+def test_live_sessions_are_written_once_when_they_are_over(spark):
+    rng = random.Random(3)
+    found = []
+    for _ in range(500):  # many pauses of exactly the gap, and rows just on time and just late
+        at = T0 + dt.timedelta(seconds=rng.choice([600, 900, 1_800]) * rng.randrange(300))
+        received = at + dt.timedelta(seconds=rng.choice([0, 1, 1, 5, 600, 21_600, 21_601, 30_000]))
+        found.append(("access.log", received, _line(rng.choice("abcd"), at, rng.choice(["/a", "/b"]))))
+    found = sorted(found, key=lambda r: r[1:]) + [("access.log", T0 + dt.timedelta(days=3), "junk")]
+    root, out = tempfile.mkdtemp(prefix="rillet-live-"), tempfile.mkdtemp(prefix="rillet-live-out-")
+    cuts, paths = [0, 150, 300, 420, len(found)], []
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        # Each file delivers some rows of the one before again.
+        paths.append(_write_log(spark, root, f"log.{i}.parquet", found[max(0, a - 40):b]))
+        _arrive_in_order(paths)
+        if i % 2:
+            got = sessions.run_stream_host_sessions(spark, root, out=out, glob="log.*.parquet", files_per_batch=1)
+            assert sorted(map(tuple, got.collect())) == _sessions(found[:b])
+    _write_log(spark, root, "log.9.parquet", found[:200])
+    again = sessions.run_stream_host_sessions(spark, root, out=out, glob="log.*.parquet")
+    assert sorted(map(tuple, again.collect())) == _sessions(found) != []
