@@ -135,11 +135,14 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.n
     return out, out_offsets
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 as bytes that compress well: all lowest bytes first, then the next ones."""
-    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack(values: np.ndarray, width: int = 8) -> bytes:
+    """Whole numbers of up to ``width`` bytes as bytes that compress well: all lowest bytes first, then the next ones."""
+    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def unpack(data: bytes) -> np.ndarray:
-    """The numbers that ``pack`` was given."""
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel().astype(np.int64)
+def unpack(data: bytes, width: int = 8) -> np.ndarray:
+    """The numbers that ``pack`` was given with this width."""
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :width] = planes.T
+    return out.view("<u8").ravel().astype(np.int64)

@@ -25,6 +25,10 @@ from rillet.llm.toxicity import is_held_out
 _COUNTS = "block int, bucket int, grams binary, target binary, every binary, ids array<bigint>"
 _TOTALS = "block int, bucket int, size int, at binary, target binary, every binary, ids array<bigint>"
 _TOTAL = np.uint64(1)  # counts all words
+# A gram's name in its bucket has 40 bits, so that even among billions of grams next to none share one.
+_NAME_BITS = 40
+_NAME_BYTES, _COUNT_BYTES, _SUM_BYTES = 5, 4, 6
+_STRETCH = 1 << 19  # grams that are added up at once
 _SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double"
 
 
@@ -118,10 +122,10 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
         block, F.col("doc_id").cast("long").alias("target_id")).groupBy("block")
 
     def by_bucket(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Grams in the order of their buckets and names; 32 bits and the bucket name a gram."""
+        """Grams in the order of their buckets and names."""
         bucket = (grams % np.uint64(parts)).astype(np.int64)
-        short = (grams // np.uint64(parts)).astype(np.uint32).astype(np.int64)
-        order = np.argsort(bucket << 32 | short, kind="stable")
+        short = (grams // np.uint64(parts) % np.uint64(1 << _NAME_BITS)).astype(np.int64)
+        order = np.argsort(bucket << _NAME_BITS | short, kind="stable")
         return order, bucket[order], short[order]
 
     def count(key: tuple, rows: pa.Table, ids: pa.Table) -> pa.Table:
@@ -133,8 +137,8 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
         order, bucket, short = by_bucket(found.grams)
         names, at = np.unique(bucket, return_index=True)
         ends = [*at[1:].tolist(), len(order)]
-        lists = [[pack(x[i:j]) for i, j in zip(at.tolist(), ends)] for x in (found.target[order], found.every[order])]
-        lists.insert(0, [pack(np.diff(short[i:j], prepend=0)) for i, j in zip(at.tolist(), ends)])
+        lists = [[pack(x[i:j], _COUNT_BYTES) for i, j in zip(at.tolist(), ends)] for x in (found.target[order], found.every[order])]
+        lists.insert(0, [pack(np.diff(short[i:j], prepend=0), _NAME_BYTES) for i, j in zip(at.tolist(), ends)])
         block = key[0].as_py()
         return pa.concat_tables([
             _table(_COUNTS, [[block], [-1 - block], [None], [None], [None], [wanted]]),
@@ -146,21 +150,29 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
         n = rows.num_rows
         if rows["bucket"][0].as_py() < 0:
             return _table(_TOTALS, [rows["block"], rows["bucket"], [0] * n, *[[None] * n] * 3, rows["ids"]])
-        grams = [np.cumsum(unpack(x)) for x in rows["grams"].to_pylist()]
-        ends = np.cumsum([0, *map(len, grams)])
-        _, gram = np.unique(np.concatenate(grams), return_inverse=True)
-        more = []
-        for name in ("target", "every"):
-            own = np.concatenate([unpack(x) for x in rows[name].to_pylist()])
-            sums = np.zeros(gram.max() + 1, np.int64)
-            np.add.at(sums, gram, own)
-            more.append(sums[gram] - own)
+        grams = [np.cumsum(unpack(x.as_py(), _NAME_BYTES)) for x in rows["grams"]]
+        own = [[unpack(x.as_py(), _COUNT_BYTES).astype(np.uint32) for x in rows[name]] for name in ("target", "every")]
+        # Names are spread evenly, so each stretch of names has about as many grams as the others.
+        stretches = 1 + sum(map(len, grams)) // _STRETCH
+        edges = np.linspace(0, 1 << _NAME_BITS, stretches + 1).astype(np.int64)
+        cuts = np.stack([np.searchsorted(g, edges) for g in grams])
+        found: list[list[list[np.ndarray]]] = [[[], [], []] for _ in grams]
+        for left, right in zip(cuts.T[:-1], cuts.T[1:]):
+            ends = np.cumsum([0, *(right - left)])
+            _, gram = np.unique(np.concatenate([g[i:j] for g, i, j in zip(grams, left, right)]), return_inverse=True)
+            more = []
+            for counts in own:
+                mine = np.concatenate([c[i:j] for c, i, j in zip(counts, left, right)]).astype(np.int64)
+                more.append(np.bincount(gram, mine, 1 + gram.max(initial=-1)).astype(np.int64)[gram] - mine)
+            for out, first, i, j in zip(found, left, ends[:-1], ends[1:]):
+                some = np.flatnonzero(more[1][i:j])
+                for part, x in zip(out, (some + first, more[0][i:j][some], more[1][i:j][some])):
+                    part.append(x)
         lists: list[list[bytes]] = [[], [], []]
-        for i, j in zip(ends[:-1], ends[1:]):
-            some = np.flatnonzero(more[1][i:j])
-            for out, x in zip(lists, (np.diff(some, prepend=0), more[0][i:j][some], more[1][i:j][some])):
-                out.append(pack(x))
-        return _table(_TOTALS, [rows["block"], rows["bucket"], np.diff(ends), *lists, [None] * n])
+        for at, target, every in (map(np.concatenate, parts) for parts in found):
+            for out, x in zip(lists, (np.diff(at, prepend=0), target, every)):
+                out.append(pack(x, _SUM_BYTES))
+        return _table(_TOTALS, [rows["block"], rows["bucket"], [len(g) for g in grams], *lists, [None] * n])
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
         names = ["doc_id", "n_words", "target_loss", "background_loss", "difference"]
@@ -173,9 +185,9 @@ def score_against_target(docs: DataFrame, target: DataFrame, weight: float = 50.
         target, every, first = found.target.copy(), found.every.copy(), 0
         for total in totals.select(["size", "at", "target", "every"]).to_pylist():
             if total["size"]:
-                at = order[first + np.cumsum(unpack(total["at"]))]
-                target[at] += unpack(total["target"])
-                every[at] += unpack(total["every"])
+                at = order[first + np.cumsum(unpack(total["at"], _SUM_BYTES))]
+                target[at] += unpack(total["target"], _SUM_BYTES)
+                every[at] += unpack(total["every"], _SUM_BYTES)
                 first += total["size"]
         text = np.repeat(np.arange(rows.num_rows), found.n_words)
         means = [np.bincount(text, loss, rows.num_rows) / np.maximum(found.n_words, 1)
