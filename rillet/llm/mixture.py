@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.arrays import WORD
+from rillet.operators.lookup import join_checked
 from rillet.operators.ranking import with_row_index
 from rillet.session import checkpoint_dir
 
@@ -41,28 +42,50 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return ranked.select("source", "source_size", "weight", target.alias("target"))
 
 
+def cuts_between_draws(sizes: DataFrame) -> DataFrame:
+    """(source, cut) from the sizes per source and draw: take the documents whose draw is below the cut.
+
+    The cut is where the sizes so far come nearest to ``wanted``.  With draws in random order a document
+    is taken with the probability that ``wanted`` has in the source's size.
+    """
+    sums = sizes.withColumn("so_far", F.sum("size").over(Window.partitionBy("source").orderBy("draw")))
+    off = lambda sum_: F.abs(sum_ - F.col("wanted"))
+    before = F.struct(off(F.col("so_far") - F.col("size")).alias("off"), F.col("draw").alias("at"))
+    after = F.struct(off(F.col("so_far")).alias("off"), (F.col("draw") + 1).alias("at"))
+    return sums.groupBy("source").agg(F.least(F.min(before), F.min(after)).alias("nearest")).select(
+        "source", F.col("nearest.at").alias("cut"))
+
+
 def copies_to_take(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                   seed: int = 17, size: Column | None = None) -> DataFrame:
+                   seed: int = 17, size: Column | None = None, draws: int = 1 << 14) -> DataFrame:
     """Add to each document its size, its source's size and target, and how many copies the mix takes.
 
     A source's repetition rate is its target over its size.  A document is taken
-    floor(rate) times, and once more if a hash of the seed, its id and its text falls
-    below the rate's fraction, so reruns agree.  Size is the number of words unless
-    given as a column.  A null text has size 0; a source without any words is left out
-    of the mix.  Repeated rows are documents of their own that share one decision.
-    Columns named like the added ones are replaced.
+    floor(rate) times, and once more with the rate's fraction as probability.  That is
+    decided by a draw, one of ``draws`` numbers that a hash of the seed, its id and its text gives.  In
+    the order of draws, documents are taken until their sizes come nearest to the fraction of the
+    source's size, so a source misses its target by about half a document, or by
+    one part in ``draws`` if it is large.  Reruns agree.
+
+    Size is the number of words unless given as a column.  A null text has size 0; a
+    source without any words is left out of the mix.  Repeated rows are documents of
+    their own that share one decision.  Columns named like the added ones are replaced.
     """
     checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)) if size is None else size, F.lit(0)).cast("long")
     added = ("size", "source_size", "weight", "target", "copies")
-    sized = docs.drop(*added).withColumn("size", size)
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    targets = targets.withColumnRenamed("source", "_source")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(draws)).cast("int")
+    sized = docs.drop(*added).withColumns({"size": size, "_draw": draw})
+    sizes = sized.groupBy("source", F.col("_draw").alias("draw")).agg(F.sum("size").alias("size")).checkpoint()
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "weight")
-            .withColumn("copies", copies))
+    targets = targets.select(F.col("source").alias("_source"), "source_size", "target", rate.alias("_rate")).checkpoint()
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    wanted = (F.col("_rate") - F.floor("_rate")) * F.col("source_size")
+    cuts = cuts_between_draws(join_checked(sizes, targets, same).select("source", "draw", "size", wanted.alias("wanted")))
+    plan = targets.join(cuts, F.col("source").eqNullSafe(F.col("_source"))).drop("source").checkpoint()
+    copies = F.floor("_rate") + (F.col("_draw") < F.col("cut")).cast("long")
+    return join_checked(sized, plan, same).withColumn("copies", copies).drop("_source", "_draw", "_rate", "cut")
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

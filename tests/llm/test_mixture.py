@@ -44,6 +44,17 @@ def test_sizes_come_near_the_targets_and_reruns_agree(spark):
         assert r.taken == pytest.approx(r.target, rel=0.12) and r.most <= 2
 
 
+def test_few_and_uneven_documents_come_near_their_target(spark):
+    rng = random.Random(9)
+    data = [(i, "w " * int(20 * rng.paretovariate(1.2) % 3_000 + 1), f"s{rng.choice([0, 0, 0, 1, 1, 2, 3, 4])}") for i in range(800)]
+    mixed = copies_to_take(spark.createDataFrame(data, DOCS))
+    taken = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"),
+                                        F.max("size").alias("largest")).collect()
+    assert len(taken) == 5
+    for r in taken:  # the document at the cut is taken or left, whichever is nearer
+        assert abs(r.taken - r.target) <= r.largest / 2 + 1
+
+
 def test_rows_keep_their_own_columns(spark):
     data = [(i, t, s) for i, (t, s) in enumerate(zip(odd_texts(), [None, "a", "b", None, "a", "b", "a", "b", "c", "c"]))]
     docs = spark.createDataFrame(data, DOCS).withColumn("size", F.lit("own")).withColumn("copies", F.lit(-1))
