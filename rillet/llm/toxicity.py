@@ -112,7 +112,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float,
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, prior: float = 0.2, least_z: float = 2.7,
-                 least_odds: float = 1.5, neutral: float = -0.1, max_words: int = 20_000) -> ToxicityModel:
+                 least_odds: float = 1.5, neutral: float = -0.1) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 0 or 1); null labels are passed over.
 
     At most ``max_documents`` labels are used, chosen by a hash of their id; they are few
@@ -120,8 +120,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000
     counted once for each pair of neighbours it has, so copies of a document count no
     more than the document.  The prior gives each word its share in all labelled texts,
     with the weight of ``prior`` times their size.  A word is toxic if its log-odds are at
-    least ``least_odds`` and ``least_z`` standard deviations; the clearest ``max_words``
-    are kept.  Without rows of both labels the model knows no words and scores all alike.
+    least ``least_odds`` and ``least_z`` standard deviations.  Without rows of both labels the model knows no words and scores all alike.
     """
     sample = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
@@ -134,8 +133,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000
             for first, last in spans_of_texts(offsets):
                 words, starts = word_hashes(data[offsets[first]:offsets[last]],
                                             offsets[first:last + 1] - offsets[first], BARE)
-                around = np.concatenate([[0], words, [0]]).astype(np.uint64)
-                context = mix(around[:-2] * np.uint64(3) + around[2:])
+                ahead, behind = np.zeros((2, len(words)), np.uint64)
+                ahead[1:], behind[:-1] = words[:-1], words[1:]
+                full = starts[1:] > starts[:-1]  # no word has a neighbour in another text
+                ahead[starts[:-1][full]], behind[starts[1:][full] - 1] = 0, 0
+                context = mix(ahead * np.uint64(3) + behind)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(words.view(np.int64)), pa.array(context.view(np.int64)),
                      pa.array(np.repeat(toxic[first:last], np.diff(starts)))], names=["word", "context", "toxic"])
@@ -153,7 +155,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000
     difference = odds(F.col("bad"), n_bad) - odds(F.col("good"), n_good)
     z = difference / F.sqrt(1 / (F.col("bad") + share) + 1 / (F.col("good") + share))
     clear = (counts.withColumn("z", z).where((difference >= least_odds) & (F.col("z") >= least_z))
-             .orderBy(F.desc("z"), "word").limit(max_words).select("word", "bad", "good").toArrow())
+             .select("word", "bad", "good").toArrow())
     bad, good = (clear[c].to_numpy().astype(float) + 0.5 for c in ("bad", "good"))
     scores = np.log(bad / n_bad) - np.log(good / n_good)
     words = clear["word"].to_numpy().view(np.uint64)

@@ -63,6 +63,14 @@ def test_held_out_documents_are_told_apart(spark, corpus):
     assert sum(bool(r.passages) for r in found.values()) >= 0.9 * sum(r.score >= 0.3 for r in found.values())
 
 
+def test_scores_do_not_depend_on_the_layout(spark, corpus):
+    docs = spark.createDataFrame([r[:3] for r in corpus], DOCS)
+    labels = spark.createDataFrame([(r[0], r[3]) for r in corpus], "doc_id bigint, toxic int")
+    one, other = ({r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(dealt, labels)).collect()}
+                  for dealt in (docs.coalesce(1), docs.repartition(7)))
+    assert one == pytest.approx(other, rel=1e-9)
+
+
 def test_odd_texts_and_labels_of_one_kind(spark, corpus):
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(odd_texts())], DOCS).withColumn("score", F.lit("own"))
     one_kind = spark.createDataFrame([(0, 0), (3, 0)], "doc_id bigint, toxic int")
