@@ -261,9 +261,11 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
                       F.min_by("size", "doc_id").alias("_first_size"))
                  .where(F.col("n") >= F.when(F.col("template") % 2 == 0, least_documents).otherwise(2)).drop("n").checkpoint())
     lines = texts.mapInArrow(parse(map_of(recurring.select("template"))), schema).union(by_leaf)
-    total = lambda found: F.aggregate(found, F.lit(0).cast("long"), lambda sum_, x: sum_ + x["length"])
+    # A line's place and length as one number, since only sets of plain values are quick to make distinct.
+    found = F.shiftleft(F.col("line").cast("long"), 32) + F.col("length")
+    total = lambda found: F.aggregate(found, F.lit(0).cast("long"), lambda sum_, x: sum_ + x.bitwiseAND((1 << 32) - 1))
     by_first = (lines.join(recurring, "template").groupBy("doc_id", "_key", "size", "_first")
-                .agg(F.collect_set(F.struct("line", "length")).alias("found"), F.max("_first_size").alias("_first_size"))
+                .agg(F.collect_set(found).alias("found"), F.max("_first_size").alias("_first_size"))
                 .withColumn("shared", total("found")))
     original = F.when(2 * F.col("shared") > F.greatest("size", "_first_size"), F.col("shared"))
     marked = by_first.groupBy(F.col("doc_id").alias("_id"), F.col("_key").alias("_marked"), "size").agg(
@@ -273,10 +275,14 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, shortest: in
         is_copy = total(F.array_distinct(F.flatten("groups.found"))) >= copy_share * F.col("size")
         limit = F.coalesce(F.when(is_copy, F.col("original")), limit)
     later = F.filter("groups", lambda x: F.coalesce(x["_first"] < F.col("_limit"), x["_first"].isNotNull()))
-    marked = marked.withColumn("_limit", limit).select(
-        "_id", "_marked", F.array_distinct(F.flatten(F.transform(later, lambda x: x["found"]["line"]))).alias("_lines"))
+    places = F.transform(F.array_distinct(F.flatten(F.transform(later, lambda x: x["found"]))), lambda x: F.shiftright(x, 32))
+    marked = marked.withColumn("_limit", limit).select("_id", "_marked", F.array_sort(places).alias("_lines"))
     joined = keyed.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_marked")), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_lines", i)), "\n")
+    # One flag for each line up to the last dropped one, so that a long text is read once.
+    between = lambda place, i: F.array_repeat(F.lit(False), (place - F.coalesce(F.get("_lines", i - 1), F.lit(-1)) - 1).cast("int"))
+    gone = F.flatten(F.transform("_lines", lambda place, i: F.concat(between(place, i), F.array(F.lit(True)))))
+    kept = F.array_join(F.zip_with(F.split("text", "\n", -1), gone, lambda line, gone: F.when(
+        F.coalesce(gone, F.lit(False)), F.lit(None)).otherwise(line)), "\n")  # nulls are left out
     changes = F.size("_lines") > 0
     columns = [F.when(changes, kept).otherwise(F.col("text")).alias(c) if c == text else F.col(f"_row.`{c}`")
                for c in docs.columns if c != dropped]

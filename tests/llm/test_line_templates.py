@@ -81,3 +81,16 @@ def test_odd_texts_repeated_ids_and_clashing_columns(spark):
     assert sorted((repr(r.doc_id), repr(r.text)) for r in result) == sorted((repr(i), repr(t)) for i, t, _ in data)
     assert {(r._key, r.line, r.n) for r in result} == {("own", 1, 0)}
     assert drop_recurring_lines(frame.limit(0)).count() == 0
+
+
+def test_texts_of_very_many_lines(spark):
+    """Every second line is of the text's own; at 60,000 lines, work per pair of lines would not end in time."""
+    n = 60_000
+    word = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    shared = [f"the shared line {word(i)} stands here" for i in range(n // 2)]
+    texts = ["\n".join(x for i, line in enumerate(shared) for x in (line, f"{own}{word(i)} {own}")) for own in "xyz"]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r for r in drop_recurring_lines(docs, copy_share=None, dropped="n").collect()}
+    assert [found[i].n for i in range(3)] == [0, n // 2, n // 2] and found[0].text == texts[0]
+    for i, own in ((1, "y"), (2, "z")):
+        assert found[i].text == "\n".join(f"{own}{word(j)} {own}" for j in range(n // 2))
