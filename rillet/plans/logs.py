@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.ranking import top_k_per_group
+from rillet.session import checkpoint_dir
 from rillet.sources.ingest import INGEST_ACCESS_LOGS_SQL, PARSED_ACCESS_LOG_SQL, ingest_access_logs, parse_access_log
 from rillet.sources.tables import read_table
 
@@ -53,8 +54,11 @@ def host_sessions(log: DataFrame, gap: int = 1_800) -> DataFrame:
     taken from one summary row per hour.  A pause of exactly ``gap`` continues the visit.
     """
     hour = ["host", "_hour"]
+    checkpoint_dir(log.sparkSession)
+    # Read three times below, so these columns are kept rather than parsed anew each time.
     rows = log.where(F.col("event_time").isNotNull()).select(
-        "host", "event_time", "endpoint", "content_size", F.floor(F.unix_seconds("event_time") / 3600).alias("_hour"))
+        "host", "event_time", "endpoint", "content_size",
+        F.floor(F.unix_seconds("event_time") / 3600).alias("_hour")).checkpoint()
     in_hour, hours = Window.partitionBy(*hour).orderBy("event_time"), Window.partitionBy("host").orderBy("_hour")
     last = rows.groupBy(*hour).agg(F.max("event_time").alias("_last")).select(
         *hour, F.lag("_last").over(hours).alias("_before"))

@@ -156,18 +156,20 @@ CROSS_VALIDATION_SCHEMA = ("reg_param double, fold int, n_test bigint, rmse doub
                            "chosen boolean")
 
 
-def cross_validate(folds: DataFrame, regs: Sequence[float] = (0.01, 0.1, 1.0)) -> tuple[DataFrame, float]:
+def cross_validate(folds: DataFrame, regs: Sequence[float] = (0.01, 0.1, 1.0),
+                   k: int | None = None) -> tuple[DataFrame, float]:
     """Held-out error of each regularisation on each fold, and the one with the least mean error.
 
     ``folds`` are ratings with their ``fold``.  Each fold is predicted by a model of all
     others, as far as that knows the user and the movie, and by their mean rating.  Ties
     go to the smaller regularisation, and so does a choice without any error to go by.
+    Given ``k``, folds 1 to k are listed even if they have no ratings, with null errors.
     """
     checkpoint_dir(folds.sparkSession)
     folds = folds.checkpoint()
     maps = id_maps(folds)
     rows, errors = [], {reg: [] for reg in regs}
-    for fold in sorted(r.fold for r in folds.select("fold").distinct().collect()):
+    for fold in range(1, k + 1) if k else sorted(r.fold for r in folds.select("fold").distinct().collect()):
         train, test = folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold)
         mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
         for reg in regs:
@@ -229,7 +231,7 @@ def run_als_holdout_rmse(spark: SparkSession, root: str) -> DataFrame:
 def run_als_cross_validation(spark: SparkSession, root: str, k: int = 5, out: str | None = None) -> DataFrame:
     """Choose the regularisation by cross-validation, save a model of all ratings with it, return the errors."""
     folds = kfold_assign(split_input(read_table(spark, root, "ratings")), k)
-    errors, best = cross_validate(folds)
+    errors, best = cross_validate(folds, k=k)
     path, mode = output(spark, out, "als_chosen_factors")
     write_table(fit_factorisation(folds, reg=best).factors(), path, ["kind"], mode=mode)
     return errors

@@ -10,7 +10,7 @@ import pytest
 from rillet.sources.tables import SCHEMAS
 
 MODULES = ["rillet.plans." + m for m in ["graph", "logs", "movies", "people", "purchases", "ratings", "recommend",
-                                         "regression", "similarity", "splits", "traffic", "weather", "words"]]
+                                         "regression", "search", "similarity", "splits", "traffic", "weather", "words"]]
 MODULES += ["rillet.sources.ingest", "rillet.sources.roundtrip", "rillet.streaming.logs", "rillet.streaming.sessions"]
 
 # Jobs that summarise their input in one row even when it is empty.
@@ -41,5 +41,8 @@ def test_job_on_empty_tables(spark, empty_root, job):
         assert len(rows) == 1
     elif job.__name__ == "run_regression_test_error":
         assert [(r.model, r.n_test) for r in rows] == [("linear", 0), ("tree", 0)]
+    elif job.__name__ == "run_als_cross_validation":
+        assert [(r.reg_param, r.fold, r.n_test, r.rmse, r.mean_rmse, r.chosen) for r in sorted(rows)] == [
+            (reg, fold, 0, None, None, reg == 0.01) for reg in (0.01, 0.1, 1.0) for fold in range(1, 6)]
     else:
         assert rows == []
