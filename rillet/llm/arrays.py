@@ -14,8 +14,6 @@ import numpy as np
 import pyarrow as pa
 
 WORD = r"[^\x20\x09-\x0D]+"
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Byte tables for word_hashes: fold A-Z to a-z, or also read all other ASCII but digits and a-z as white space.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -23,7 +21,7 @@ BARE = LOWER.copy()
 BARE[[b for b in range(128) if not chr(b).isalnum()]] = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_CHUNK = 1 << 20
+_CHUNK = 1 << 16  # running sums of this many bytes stay in a core's cache
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,10 +51,11 @@ def spans_of_texts(offsets: np.ndarray, most: int = 4 << 20) -> Iterator[tuple[i
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that any of their bits can serve as a hash."""
     x = x ^ (x >> np.uint64(33))
-    x = x * np.uint64(0xFF51AFD7ED558CCD)
-    x = x ^ (x >> np.uint64(33))
-    x = x * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
+    x *= np.uint64(0xFF51AFD7ED558CCD)
+    x ^= x >> np.uint64(33)
+    x *= np.uint64(0xC4CEB9FE1A85EC53)
+    x ^= x >> np.uint64(33)
+    return x
 
 
 @lru_cache(maxsize=4)
@@ -71,7 +70,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     """Where each word begins and ends; no word crosses from one text into the next."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = ~_SPACE[data]
+    inside = (data != 32) & (data - np.uint8(9) > 4)  # bytes below 9 wrap round to high values
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     begins = inside.copy()

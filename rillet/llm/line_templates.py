@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from rillet.llm.arrays import hash_spans, mix, spans_of_texts, text_bytes, word_spans
 from rillet.session import checkpoint_dir
 
-_DIGIT = np.zeros(256, bool)
-_DIGIT[48:58] = True
 _PLACE = np.uint64(0xD6E8FEB86659FD93)
 _PASSAGE = np.uint64(1)  # the lowest bit of a template says whether it is a passage, word for word
 
@@ -59,7 +57,7 @@ def read_lines(data: np.ndarray, offsets: np.ndarray, shortest: int, exact: bool
     starts, stops = word_spans(data, lines)
     words = hash_spans(data, starts, stops)
     digit = np.zeros(len(words), bool)
-    digit[np.searchsorted(starts, np.flatnonzero(_DIGIT[data]), "right") - 1] = True
+    digit[np.searchsorted(starts, np.flatnonzero(data - np.uint8(48) < 10), "right") - 1] = True
     first = np.searchsorted(starts, lines)
     sizes = np.diff(first)
     varies = digit & (np.repeat(sizes, sizes) >= shortest)
