@@ -5,7 +5,9 @@ The join finds groups of linked documents and never lists the pairs of a group.
 1. Every text becomes a set of n-gram hashes.  Equal sets are one set from here on.
    In the order of the hashes, a set that reaches the similarity with another one
    shares most of its first elements with it.  Sets for which that cannot be are done.
-2. The others are gathered into clusters by the first elements they share.
+2. The others are gathered into clusters by two elements that follow each other in both
+   sets.  Elements that many sets have come last in that order, so that a passage common
+   to unlike texts doesn't chain them into one cluster.
 3. Within a cluster, an inverted index lists the sets of each element by size.  A set
    looks only at the stretch of each list where sizes can match, and it takes its counts
    from those of a highly similar set that was counted before: only the lists of elements
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.arrays import LOWER, mix, shingle_hashes, spans_of_texts, text_bytes, word_hashes
 from rillet.llm.components import connected_components
+from rillet.operators.lookup import join_checked
 from rillet.session import checkpoint_dir, workspace
 
 
@@ -194,15 +197,9 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
                 yield pa.RecordBatch.from_arrays([batch["first"].slice(first, last - first), lists],
                                                  names=["first", "shingles"]).filter(pa.array(same))
 
-    texts = (docs.join(candidates, F.col("doc_id") == F.col("first")).select("first", "set_id", "text")
+    texts = (join_checked(docs.withColumnRenamed("doc_id", "first"), candidates, "first").select("first", "set_id", "text")
              .mapInArrow(elements, "first bigint, shingles array<bigint>").dropDuplicates(["first"]).checkpoint())
-    # Shingles are stored in the order of their unsigned hashes, so the first ones are those that must meet.
-    size = F.size("shingles")
-    early = F.slice("shingles", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    postings = texts.select("first", F.explode(early).alias("shingle"))
-    least = postings.groupBy("shingle").agg(
-        F.min("first").alias("least"), F.max("first").alias("most")).where("least != most")
-    clusters = connected_components(postings.join(least, "shingle").where("first != least"), "first", "least")
+    clusters = gather_clusters(texts, percent)
 
     cells = split_clusters(texts.join(clusters, F.col("first") == F.col("id")).drop("id"), percent)
 
@@ -220,6 +217,48 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
         "doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id"))
 
 
+def _meeting_points(percent: int, common: np.ndarray):
+    """Per batch of sets: hashes of which two sets that reach the similarity have at least one in common."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["shingles"]
+            size = np.diff(lists.offsets.to_numpy())
+            shingles = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(size)), size)
+            shingles = shingles[np.lexsort((np.isin(shingles, common), owner))].view(np.uint64)
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(size) - size, size)
+            if percent > 66:
+                # At most d elements are in only one of two similar sets, and they cut the first d + 2
+                # shared ones into at most d + 1 runs: two of those follow each other in both sets.
+                d = size * (100 - percent) // percent
+                use = np.flatnonzero(place < np.repeat(np.minimum(d + 1 + may_miss(size, percent), size - 1), size))
+                points = mix(shingles[use]) + shingles[np.minimum(use + 1, len(shingles) - 1)]
+            else:  # small sets may share too few elements for that
+                use = np.flatnonzero(place < np.repeat(may_miss(size, percent) + 1, size))
+                points = shingles[use]
+            yield pa.RecordBatch.from_arrays([batch["first"].take(pa.array(owner[use])), pa.array(points.view(np.int64))],
+                                             names=["first", "point"])
+
+    return run
+
+
+def gather_clusters(sets: DataFrame, percent: int, many: int = 100, most_common: int = 200_000) -> DataFrame:
+    """(id, component): clusters of the sets (first, shingles) that hold all sets similar to one of theirs.
+
+    ``shingles`` are distinct and in the same order in all sets.  Up to ``most_common`` of the
+    shingles that ``many`` sets have near their beginning are moved to the end; any choice of
+    them gives right clusters.
+    """
+    early = F.slice("shingles", 1, F.ceil(F.size("shingles") * (1.0 - percent / 100) * 3).cast("int") + 1)
+    counts = sets.select(F.explode(early).alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.where(F.col("n") >= many).orderBy(F.desc("n"), "shingle").limit(most_common).select("shingle").toArrow()
+    points = sets.select("first", "shingles").mapInArrow(
+        _meeting_points(percent, common["shingle"].to_numpy()), "first bigint, point bigint")
+    least = points.groupBy("point").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least != most")
+    return connected_components(points.join(least, "point").where("first != least"), "first", "least")
+
+
 def split_clusters(sets: DataFrame, percent: int, most_rows: int = 2_048, most_elements: int = 1 << 20) -> DataFrame:
     """(component, cell, first, shingles): cells of bounded size that bring together all sets that can be similar.
 

@@ -1,11 +1,12 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from rillet.llm.arrays import WORD
-from rillet.llm.set_join import jaccard_components, split_clusters
+from rillet.llm.set_join import gather_clusters, jaccard_components, split_clusters
 from tests.conftest import rows
 from tests.llm.frames import DOCS, odd_texts, words
 
@@ -48,6 +49,24 @@ def test_components_equal_all_comparisons(spark, n, percent):
     assert rows(jaccard_components(frame, n, percent)) == expected(data, n, percent)
 
 
+@pytest.mark.parametrize("percent", [60, 70, 90])
+def test_clusters_hold_similar_sets_and_are_not_chained_by_a_common_passage(spark, percent):
+    rng = random.Random(5)
+    passage = rng.sample(range(1 << 40), 12)
+    data = []
+    for i in range(0, 300, 2):
+        own = rng.sample(range(1 << 40), rng.randint(60, 90))
+        near = own[rng.randint(0, 3):] + rng.sample(range(1 << 40), rng.randint(0, 2))
+        data += [(i, sorted({*own, *passage})), (i + 1, sorted({*near, *passage}))]
+    frame = spark.createDataFrame(data, "first bigint, shingles array<bigint>")
+    cluster = {r.id: r.component for r in gather_clusters(frame, percent, many=50).collect()}
+    sets = {i: set(s) for i, s in data}
+    similar = [(a, b) for a in sets for b in sets
+               if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert len(similar) > 50 and all(cluster[a] == cluster[b] for a, b in similar)
+    assert max(Counter(cluster.values()).values()) == 2
+
+
 def test_split_clusters_bring_similar_sets_together(spark):
     rng = random.Random(11)
     data = [(1, i, [0] * rng.randint(1, 60)) for i in range(150)]
