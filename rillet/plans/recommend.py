@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.lookup import attach_labels
+from rillet.operators.products import best_products
 from rillet.operators.ranking import top_k_per_group, with_row_index
 from rillet.plans.ratings import batch_summary
 from rillet.plans.similarity import movie_neighbours, movie_similarity
@@ -47,19 +48,20 @@ class Factorisation:
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
-    def recommend(self, users: DataFrame | None, k: int = 10) -> DataFrame:
-        """(user_id, rank, movie_id, predicted) for the given users (all users when None)."""
+    def recommend(self, users: DataFrame | None, k: int = 10, seen: DataFrame | None = None) -> DataFrame:
+        """(user_id, rank, movie_id, predicted) for the given users (all users when None).
+
+        Given ``seen`` (user_id, movie_id), a user gets other movies only.
+        """
         if self.model is None:
             return self._empty(RECOMMENDATION_SCHEMA)
-        if users is None:
-            recs = self.model.recommendForAllUsers(k)
-        else:
-            wanted = users.select("user_id").distinct().join(self.users, "user_id")
-            recs = self.model.recommendForUserSubset(wanted.select("u"), k)
-        flat = recs.select("u", F.posexplode("recommendations").alias("_p", "_r"))
-        flat = flat.select("u", (F.col("_p") + 1).cast("int").alias("rank"),
-                           F.col("_r.i").alias("i"), F.col("_r.rating").cast("float").alias("predicted"))
-        return flat.join(self.users, "u").join(self.items, "i").select("user_id", "rank", "movie_id", "predicted")
+        asked = self.model.userFactors.withColumnRenamed("id", "u")
+        if users is not None:
+            asked = asked.join(users.join(self.users, "user_id"), "u", "left_semi")
+        if seen is not None:
+            seen = seen.join(self.users, "user_id").join(self.items, "movie_id").select("u", "i")
+        best = best_products(asked, self.model.itemFactors.withColumnRenamed("id", "i"), k, seen)
+        return best.join(self.users, "u").join(self.items, "i").select("user_id", "rank", "movie_id", "predicted")
 
     def factors(self) -> DataFrame:
         """(kind, id, features) for users and movies."""
