@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillet.operators.lookup import join_checked
 from rillet.operators.ranking import top_k_per_group, with_row_index
 from rillet.plans.ratings import batch_summary
-from rillet.plans.recommend import Factorisation, fit_factorisation, neighbour_recommendations
+from rillet.plans.recommend import fit_factorisation, neighbour_recommendations
 from rillet.plans.similarity import movie_neighbours, movie_similarity
 from rillet.plans.splits import holdout_assign, split_input
 from rillet.session import checkpoint_dir
@@ -32,23 +32,6 @@ def popular_unseen(base: DataFrame, viewers: DataFrame, seen: DataFrame, k: int)
     return top_k_per_group(unseen, ["user_id"], [F.asc("place")], k).select(*PAIR)
 
 
-def predicted_unseen(fit: Factorisation, viewers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Each viewer's k movies with the highest predictions that they haven't seen.
-
-    The model ranks seen movies too.  Viewers are therefore asked for in groups whose
-    numbers of seen movies have the same length in bits, with enough recommendations for each group.
-    """
-    bits = F.length(F.bin("n_seen"))
-    found = []
-    for size in sorted(r.size for r in viewers.select(bits.alias("size")).distinct().collect()):
-        group = fit.recommend(viewers.where(bits == size), k + 2 ** size - 1)
-        found.append(group.select(*PAIR, F.col("rank").alias("place")))
-    if not found:
-        return seen.where(F.lit(False))
-    unseen = functools.reduce(DataFrame.unionByName, found).join(seen, PAIR, "left_anti")
-    return top_k_per_group(unseen, ["user_id"], [F.asc("place")], k).select(*PAIR)
-
-
 def compare_recommenders(ratings: DataFrame, k: int = 10, min_score: float = 0.97, min_support: int = 50) -> DataFrame:
     """(method, viewers, recommended, hits, recall) of popularity, similar movies and factorisation.
 
@@ -70,7 +53,7 @@ def compare_recommenders(ratings: DataFrame, k: int = 10, min_score: float = 0.9
     methods = {
         "popularity": popular_unseen(base, viewers, seen, k),
         "neighbours": neighbour_recommendations(latest.join(viewers, "user_id", "left_semi"), neighbours, k).select(*PAIR),
-        "factorisation": predicted_unseen(fit_factorisation(base), viewers, seen, k),
+        "factorisation": fit_factorisation(base).recommend(viewers, k, seen).select(*PAIR),
     }
     found = functools.reduce(DataFrame.unionByName, [
         recommended.withColumn("method", F.lit(method)) for method, recommended in methods.items()])

@@ -68,6 +68,16 @@ def test_requested_users_match_the_batch_table_and_unknown_users_get_nothing(spa
     assert one.where(F.col("user_id") == unknown).count() == 0
 
 
+def test_movies_seen_are_left_out_and_others_take_their_places(spark, fitted):
+    ratings, fit = fitted
+    users = ratings.select("user_id").distinct().orderBy("user_id").limit(3)
+    seen = fit.recommend(users, 15).where("rank % 2 = 1").select("user_id", "movie_id")
+    left = fit.recommend(users, 15).where("rank % 2 = 0").select("user_id", "rank", "movie_id").collect()
+    got = fit.recommend(users, 7, seen).collect()
+    assert len(got) == 21
+    assert {(r.user_id, r.rank, r.movie_id) for r in got} == {(r.user_id, r.rank // 2, r.movie_id) for r in left}
+
+
 def test_ids_beyond_32_bits_work(spark):
     big = 1 << 40
     # Made-up ratings with 64-bit ids.
