@@ -76,7 +76,9 @@ class Factorisation:
         """rows with a ``prediction`` column; rows with an unknown user or movie are dropped."""
         if self.model is None:
             return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("float"))
-        return self.model.transform(rows.join(self.users, "user_id").join(self.items, "movie_id")).drop("u", "i")
+        if not {"u", "i"} <= set(rows.columns):
+            rows = indexed_ratings(rows, (self.users, self.items))
+        return self.model.transform(rows).drop("u", "i")
 
 
 IDS_PER_BLOCK = 200_000
@@ -103,16 +105,23 @@ def id_maps(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dense_index(known, "user_id", "u").checkpoint(), dense_index(known, "movie_id", "i").checkpoint()
 
 
+def indexed_ratings(ratings: DataFrame, maps: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The ratings with ``u`` and ``i``, the indexes of their known users and movies."""
+    return ratings.join(maps[0], "user_id").join(maps[1], "movie_id")
+
+
 def fit_factorisation(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 42,
                       maps: tuple[DataFrame, DataFrame] | None = None) -> Factorisation:
     """ALS on ratings 1..5 (repeats are separate observations).
 
-    ``maps`` from :func:`id_maps` over these or more ratings spares making them again.
+    ``maps`` from :func:`id_maps` over these or more ratings spares making them again, and
+    ratings that have their indexes already aren't joined with them.
     """
     train = ratings.where(rating_is_valid())
     users, items = maps or id_maps(train)
-    data = (train.join(users, "user_id").join(items, "movie_id")
-            .select("u", "i", F.col("rating").cast("float").alias("rating")))
+    if not {"u", "i"} <= set(train.columns):
+        train = indexed_ratings(train, (users, items))
+    data = train.select("u", "i", F.col("rating").cast("float").alias("rating"))
     n = data.count()
     if not n:
         return Factorisation(ratings.sparkSession, None, users, items)
@@ -170,10 +179,12 @@ def cross_validate(folds: DataFrame, regs: Sequence[float] = (0.01, 0.1, 1.0),
     checkpoint_dir(folds.sparkSession)
     folds = folds.checkpoint()
     maps = id_maps(folds)
+    indexed = indexed_ratings(folds.select("user_id", "movie_id", "rating", "fold"), maps).select(
+        "u", "i", "rating", "fold").checkpoint()
     rows, errors = [], {reg: [] for reg in regs}
     for fold in range(1, k + 1) if k else sorted(r.fold for r in folds.select("fold").distinct().collect()):
-        train, test = folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold)
-        mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
+        train, test = indexed.where(F.col("fold") != fold), indexed.where(F.col("fold") == fold)
+        mean = F.lit(folds.where(F.col("fold") != fold).agg(F.avg("rating")).first()[0]).cast("double")
         for reg in regs:
             error = lambda guess: F.sqrt(F.avg(F.pow(guess - F.col("rating"), 2)))
             found = fit_factorisation(train, reg=reg, maps=maps).predict(test).agg(
@@ -232,10 +243,10 @@ def run_als_holdout_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 def run_als_cross_validation(spark: SparkSession, root: str, k: int = 5, out: str | None = None) -> DataFrame:
     """Choose the regularisation by cross-validation, save a model of all ratings with it, return the errors."""
-    folds = kfold_assign(split_input(read_table(spark, root, "ratings")), k)
-    errors, best = cross_validate(folds, k=k)
+    ratings = split_input(read_table(spark, root, "ratings"))
+    errors, best = cross_validate(kfold_assign(ratings, k), k=k)
     path, mode = output(spark, out, "als_chosen_factors")
-    write_table(fit_factorisation(folds, reg=best).factors(), path, ["kind"], mode=mode)
+    write_table(fit_factorisation(ratings, reg=best).factors(), path, ["kind"], mode=mode)
     return errors
 
 

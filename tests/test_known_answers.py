@@ -110,6 +110,15 @@ def test_cross_validation_prefers_the_least_error(spark):
     assert len({(r.fold, round(r.mean_rmse, 9)) for r in found}) == 3
 
 
+def test_cross_validation_indexes_the_ratings_once(spark, monkeypatch):
+    calls, index = [], recommend.indexed_ratings
+    monkeypatch.setattr(recommend, "indexed_ratings", lambda *args: calls.append(args) or index(*args))
+    rows = [(u, m, 1 + (u * m) % 5, 1 + (u + m) % 2) for u in range(6) for m in range(5)]
+    folds = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int, fold int")
+    errors, _ = recommend.cross_validate(folds, (0.1, 1.0))
+    assert len(calls) == 1 and all(r.n_test == 15 for r in errors.collect())
+
+
 def test_text_logs_are_counted_over_several_stops(spark):
     from rillet.sources.files import escape_line
     from rillet.streaming.logs import count_text_log_statuses
