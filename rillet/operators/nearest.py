@@ -10,6 +10,7 @@ crowded cube is never compared with many of them.
 from __future__ import annotations
 
 import functools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +37,13 @@ def nearest_points(points: DataFrame, key: str, k: int, first_width: float = 16.
         key, *_POSITION, "_nth", (EARTH_RADIUS * F.cos(lat) * F.cos(lon)).alias("x"),
         (EARTH_RADIUS * F.cos(lat) * F.sin(lon)).alias("y"), (EARTH_RADIUS * F.sin(lat)).alias("z")).checkpoint()
     waiting = points.where("_nth = 1").select(*_POSITION, *[F.col(c).alias(f"_{c}") for c in _AXES])
-    # Half the angle from the chords to the point and to its opposite: exact for near and far points.
-    chord = lambda sign: F.sqrt(sum((F.col(c) + sign * F.col(f"_{c}")) * (F.col(c) + sign * F.col(f"_{c}")) for c in _AXES))
-    metres = 2 * EARTH_RADIUS * F.atan2(chord(-1), chord(1))
+    # Differences of angles keep digits that differences of x, y and z lose.  Far points are measured from the opposite.
+    square = lambda x: x * x
+    across = F.cos(lat) * F.cos("_lat")
+    half = square(F.sin((lat - F.col("_lat")) / 2)) + across * square(F.sin((lon - F.col("_lon")) / 2))
+    rest = square(F.sin((lat + F.col("_lat")) / 2)) + across * square(F.cos((lon - F.col("_lon")) / 2))
+    metres = (F.when(half <= 0.5, 2 * EARTH_RADIUS * F.asin(F.sqrt(half)))
+              .otherwise(EARTH_RADIUS * (math.pi - 2 * F.asin(F.sqrt(rest)))))
     found, width = [], first_width
     while True:
         reach, everything = width / 2, width > 4 * EARTH_RADIUS
@@ -46,7 +51,8 @@ def nearest_points(points: DataFrame, key: str, k: int, first_width: float = 16.
         for c in _AXES:
             low, high = (F.floor((F.col(f"_{c}") + side * reach) / width) for side in (-1, 1))
             cubes = cubes.withColumn(f"_cube_{c}", F.explode(F.sequence(low, high)))
-        inside = points.select(key, *_AXES, *[F.floor(F.col(c) / width).alias(f"_cube_{c}") for c in _AXES])
+        inside = points.select(key, lat.alias("_lat"), lon.alias("_lon"), *[
+            F.floor(F.col(c) / width).alias(f"_cube_{c}") for c in _AXES])
         near = join_checked(inside, cubes, [f"_cube_{c}" for c in _AXES]).withColumn("metres", metres)
         best = top_k_per_group(near, _POSITION, [F.round("metres", 3), F.asc(key)], k, "place")
         lists = best.groupBy(*_POSITION).agg(F.sort_array(F.collect_list(F.struct("place", key, "metres"))).alias("near"),
